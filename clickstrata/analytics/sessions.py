@@ -80,7 +80,7 @@ def gap_sensitivity(
     in_order = Window.partitionBy("user_id").orderBy("slot")
 
     def numbering(minutes: int) -> Column:
-        opens = opens_session(F.col("last_seen"), F.col("start_time"), F.lit(minutes * MINUTE))
+        opens = opens_session(F.col("last_seen"), F.col("start_time"), minutes * MINUTE)
         number = F.count_if(opens).over(in_order)
         return F.struct(F.lit(minutes).alias("gap_minutes"), number.alias("session_no"))
 

@@ -1,25 +1,59 @@
 """Frequent baskets and frequent orders of browsing, mined exactly with Spark MLlib."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.analytics.cross_selling import basket_items
-from clickstrata.functions.measures import is_type
+from clickstrata.functions.measures import is_type, sums
+from clickstrata.functions.utc import DAY
 from clickstrata.schema import SESSION_KEY, UNKNOWN, VIEW
+from clickstrata.session import shuffle_partitions
 from clickstrata.sources.scratch import materialize
 
 # The longest browsing pattern. Sequences are shortened in a way that is exact up to this length.
 PATTERN_LENGTH = 4
 
+# A basket with more frequent products than this is kept out of the FP-tree if possible.
+LONG_BASKET = 200
+
 
 def _min_support(needed: int, population: int) -> float:
     """Return the share that MLlib, which rounds up, turns back into the needed count."""
     return min(1.0, (needed - 0.5) / max(population, 1))
 
 
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Return the ``items`` and ``freq`` of every set that is in the needed number of baskets.
+
+    A very long basket makes FP-growth's tree deep enough to overflow the stack. A few such
+    baskets are therefore left out, the threshold is lowered by their number, and the sets found
+    are then looked up in them.
+    """
+    is_long = F.size("items") > LONG_BASKET
+    total, left_out = baskets.agg(F.count("*"), F.count_if(is_long)).first()
+    if left_out > needed / 2:
+        is_long, left_out = F.lit(False), 0
+    miner = FPGrowth(
+        minSupport=_min_support(needed - left_out, total - left_out),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    found = miner.fit(baskets.where(~is_long)).freqItemsets
+    if left_out:
+        found, item = materialize(found), F.explode("items").alias("item")
+        contained = (
+            found.select("items", item)
+            .join(baskets.where(is_long).select(*SESSION_KEY, item), "item")
+            .groupBy("items", *SESSION_KEY)
+            .agg((F.count("*") == F.size("items")).cast("bigint").alias("freq"))
+        )
+        found = found.union(contained.select("items", "freq")).groupBy("items").agg(*sums("freq"))
+    return found.where(F.col("freq") >= needed)
+
+
 def frequent_baskets(events: DataFrame, at_least: int = 3, one_in: int = 2000) -> DataFrame:
     """Find every set of products that is in ``at_least`` baskets, and in one of ``one_in``.
 
@@ -34,18 +68,12 @@ def frequent_baskets(events: DataFrame, at_least: int = 3, one_in: int = 2000) -
         items.join(frequent, "product_id", "left_semi")
         .groupBy(*SESSION_KEY)
         .agg(F.collect_list("product_id").alias("items"))
-        .select("items")
     )
-    miner = FPGrowth(minSupport=_min_support(needed, baskets.count()), numPartitions=8)
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            F.try_divide("freq", F.lit(basket_count)).alias("support"),
-        )
+    return _frequent_sets(baskets, needed).select(
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("baskets"),
+        F.try_divide("freq", F.lit(basket_count)).alias("support"),
     )
 
 
@@ -54,25 +82,39 @@ def browse_sequences(events: DataFrame) -> DataFrame:
 
     A pattern a, b, c, d can always be matched with the first a, the first b after that, the last
     d and the last c before that. So the session is cut wherever a category occurs for the first
-    or last time, and between two cuts only each category's first and last view matter. The length
-    then depends on the number of categories alone, even for a crawler's endless session.
+    or last time, and between two cuts only each category's first and last view matter. Midnight
+    cuts too, which spreads a crawler's endless session over many tasks. What is gathered then
+    depends on the numbers of categories and days, not on the number of views.
     """
     views = events.where(is_type(VIEW) & (F.col("category_code") != UNKNOWN)).select(
         *SESSION_KEY, F.unix_seconds("event_time").alias("second"), "category_code"
     )
+    second, session_day = F.col("second"), [*SESSION_KEY, "day"]
 
-    def firsts_and_lasts(rows: DataFrame, *within: str) -> DataFrame:
-        ends = F.array_distinct(F.array(F.min("second"), F.max("second")))
-        grouped = rows.groupBy(*SESSION_KEY, "category_code", *within).agg(ends.alias("ends"))
+    def with_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.floor(second / DAY))
+
+    def firsts_and_lasts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        ends = F.array_distinct(F.array(F.min(second), F.max(second)))
+        grouped = rows.groupBy(*keys, "category_code").agg(ends.alias("ends"))
         return grouped.withColumn("second", F.explode("ends"))
 
-    cuts = firsts_and_lasts(views).groupBy(*SESSION_KEY).agg(F.collect_set("second").alias("cuts"))
-    # The sum rises at every cut and again after it, so a cut is a stretch of its own.
-    stretch = F.aggregate("cuts", F.lit(0.0), lambda sum_, cut: sum_ + F.signum(F.col("second") - cut))
-    kept = firsts_and_lasts(views.join(cuts, list(SESSION_KEY)).withColumn("stretch", stretch), "stretch")
+    cuts = with_day(firsts_and_lasts(views, SESSION_KEY)).groupBy(session_day)
+    # This sum rises at every cut and again after it, so a cut is a stretch of its own.
+    stretch = F.aggregate("cuts", F.lit(0.0), lambda total, cut: total + F.signum(second - cut))
+    stretches = (
+        with_day(views)
+        .join(cuts.agg(F.collect_set(second).alias("cuts")), session_day, "left")
+        .withColumn("stretch", stretch)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("second", "category_code")))["category_code"]
     changes = F.filter("codes", lambda code, index: ~code.eqNullSafe(F.get("codes", index - 1)))
-    return kept.groupBy(*SESSION_KEY).agg(in_order.alias("codes")).withColumn("codes", changes)
+    return (
+        firsts_and_lasts(stretches, [*session_day, "stretch"])
+        .groupBy(*SESSION_KEY)
+        .agg(in_order.alias("codes"))
+        .withColumn("codes", changes)
+    )
 
 
 def frequent_sequences(events: DataFrame, at_least: int = 5, one_in: int = 500) -> DataFrame:

@@ -4,7 +4,7 @@ No node's neighbours are ever gathered in one row or window, so a hub costs no m
 edges. Each iteration continues from a written table, and so survives lost executors.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import sums
@@ -25,34 +25,37 @@ def pagerank(
 ) -> DataFrame:
     """Return each ``node`` with its ``out_weight`` and its PageRank ``score``; scores add up to 1.
 
-    A walker at a dead end jumps like any other, which only scales all scores. The iteration thus
-    solves mass = 1 + damping * inflow without a global sum, and normalises once at the end. It
-    stops when no mass has changed by more than ``tolerance`` of itself over several steps.
+    A walker at a dead end jumps like any other, which only scales all scores. A step is therefore
+    mass = 1 + damping * inflow and needs no global sum. Between queries the masses are rescaled so
+    that as much jumps as lands, which removes the slowest part of the error. The iteration stops
+    when a query changes no mass by more than ``tolerance`` of itself.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
+    mass, out_weight = F.col("mass"), F.col("out_weight")
     leaving = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
-    nodes = materialize(nodes.join(leaving, "node", "left").fillna(0, ["out_weight"]))
+    snapshots = Snapshots()
+    state = snapshots.advance(nodes.join(leaving, "node", "left").fillna(0, ["out_weight"]))
+    # A link to itself that carries nothing keeps a node without inflow in every step's result.
     links = materialize(
-        edges.join(nodes, F.col("src") == F.col("node")).select(
-            "node", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-        )
+        edges.join(state, F.col("src") == F.col("node"))
+        .select("node", "dst", (damping * F.col("weight") / out_weight).alias("share"))
+        .union(state.select("node", "node", F.lit(0.0)))
     )
-    jumps = nodes.select("node", F.lit(1.0).alias("mass"))
-
-    def step(masses: DataFrame) -> DataFrame:
-        flows = links.join(masses, "node").select("dst", F.col("mass") * F.col("share"))
-        return jumps.union(flows).groupBy("node").agg(*sums("mass"))
+    receiver, received = F.col("dst").alias("node"), 1 + F.sum(mass * F.col("share"))
+    jumping = F.sum(F.when(out_weight > 0, (1 - damping) * mass).otherwise(mass))
 
-    snapshots, change = Snapshots(), float("inf")
-    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
-    while change > tolerance:
-        moved, before = masses, masses.withColumnRenamed("mass", "before")
+    state, change = state.withColumn("mass", F.lit(1 / (1 - damping))), float("inf")
+    while change and change > tolerance:
+        moved = state
         for _ in range(_STEPS_PER_QUERY):
-            moved = step(moved)
-        state = snapshots.advance(moved.join(before, "node"))
-        change = state.agg(F.max(F.abs(F.col("before") / F.col("mass") - 1))).first()[0] or 0.0
-        masses = state.drop("before")
-    score = F.col("mass") / masses.agg(F.sum("mass")).scalar()
-    return nodes.join(masses, "node").select("node", "out_weight", score.alias("score"))
+            moved = links.join(moved, "node").groupBy(receiver).agg(received.alias("mass"))
+        state = snapshots.advance(state.withColumnRenamed("mass", "before").join(moved, "node"))
+        change, balance = state.agg(
+            F.max(F.abs(F.col("before") / mass - 1)), F.count("*") / jumping
+        ).first()
+        state = state.drop("before").withColumn("mass", mass * balance)
+    return state.select("node", out_weight, (mass / state.agg(F.sum(mass)).scalar()).alias("score"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -93,13 +96,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _improve(edges: DataFrame, members: DataFrame, total_degree: int, sweep: int) -> DataFrame:
     """Let nodes move to the neighbouring community that raises modularity most.
 
-    If all moved at once, neighbours would keep swapping places, so a third sit out each sweep.
+    If all moved at once, neighbours would keep swapping places. So the nodes take turns to sit a
+    sweep out, and one that is alone joins another that is alone only if that has a smaller id.
     """
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    volumes = members.groupBy("community").agg(
+        F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone")
+    )
     theirs = members.select(F.col("node").alias("dst"), "community")
     ties = (
         edges.where(F.col("src") != F.col("dst"))
-        .where(F.pmod(F.xxhash64("src", F.lit(sweep)), F.lit(3)) > 0)
+        .where(F.pmod(F.xxhash64("src"), F.lit(3)) != sweep % 3)
         .join(theirs, "dst")
         .select(F.col("src").alias("node"), "community", "weight")
         .unionByName(members.select("node", "community", F.lit(0).alias("weight")))
@@ -109,53 +115,58 @@ def _improve(edges: DataFrame, members: DataFrame, total_degree: int, sweep: int
     stays, degree = F.col("community") == F.col("own"), F.col("degree")
     others = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.col("weight") - degree * (others / total_degree)
+    choice = F.min(F.struct(-gain, ~stays, "community", "alone"))
+    both_alone = choice["alone"] & F.bool_or(stays & F.col("alone"))
+    chosen = F.when(both_alone, F.least(choice["community"], "own")).otherwise(choice["community"])
     return (
         ties.join(volumes, "community")
         .join(members.select("node", "degree", F.col("community").alias("own")), "node")
         .groupBy("node", "degree", "own")
-        .agg(F.min(F.struct(-gain, ~stays, "community"))["community"].alias("community"))
-        .withColumn("moved", ~stays)
+        .agg(chosen.alias("community"))
+    )
+
+
+def _singletons(edges: DataFrame) -> DataFrame:
+    """Put each node into a community of its own, with its ``degree`` and the weight ``inside``."""
+    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
+    return (
+        edges.groupBy(F.col("src").alias("node"))
+        .agg(F.sum("weight").alias("degree"), inside.alias("inside"))
+        .withColumn("community", F.col("node"))
     )
 
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def _merged(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their communities."""
+    targets = members.select(F.col("node").alias(name), F.col("community").alias("target"))
+    return rows.join(targets, name).withColumn(name, F.col("target")).drop("target")
+
+
+def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
     """Map each ``node`` of an undirected graph to a ``community``, by the Louvain method.
 
-    Nodes move between communities for some sweeps; then each community becomes one node of a
-    smaller graph, until that raises modularity by less than ``min_gain``. Every edge must be
-    given in both directions.
+    Nodes move between communities for some sweeps. Then each community becomes one node of a
+    smaller graph, and so on until a level raises modularity by less than ``min_gain``. Every edge
+    must be given in both directions.
     """
     graphs, assignments = Snapshots(), Snapshots()
-    assigned = edges.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
-    best, modularity, sweep = assigned, float("-inf"), 0
+    best = assigned = _singletons(edges).select("node", "community")
+    modularity = float("-inf")
     while True:
-        inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
         states = Snapshots()
-        members = states.advance(
-            edges.groupBy(F.col("src").alias("node"))
-            .agg(F.sum("weight").alias("degree"), inside.alias("inside"))
-            .withColumn("community", F.col("node"))
-        )
-        total, within, squares = members.agg(
+        members = states.advance(_singletons(edges))
+        total, inside, squares = members.agg(
             F.sum("degree"), F.sum("inside"), F.sum(F.pow("degree", 2))
         ).first()
         if not total:
             return best
-        reached = within / total - squares / total**2
-        print("level", reached, members.count())
-        if reached > modularity:
-            best = assignments.advance(assigned)
+        reached = inside / total - squares / total**2
         if reached < modularity + min_gain:
-            return best
-        modularity = reached
-        for sweep in range(sweep + 1, sweep + 1 + sweeps):
-            members = states.advance(_improve(edges, members, total, sweep))
-
-        def merged(rows: DataFrame, name: str) -> DataFrame:
-            target = members.select(F.col("node").alias(name), F.col("community").alias("target"))
-            return rows.join(target, name).withColumn(name, F.col("target")).drop("target")
+            return assigned if reached > modularity else best
+        best, modularity = assignments.advance(assigned), reached
 
-        assigned = merged(best, "community")
-        edges = graphs.advance(
-            merged(merged(edges, "src"), "dst").groupBy("src", "dst").agg(*sums("weight"))
-        )
+        for sweep in range(sweeps):
+            members = states.advance(_improve(edges, members, total, sweep))
+        assigned = _merged(best, "community", members)
+        contracted = _merged(_merged(edges, "src", members), "dst", members)
+        edges = graphs.advance(contracted.groupBy("src", "dst").agg(*sums("weight")))

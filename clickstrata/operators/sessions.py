@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from clickstrata.functions.utc import period_number
 from clickstrata.schema import SESSION_GAP_SECONDS
 
+# A slot with more events than this is too large to send to one task with its repeats.
+CROWDED_SLOT_EVENTS = 100_000
+
+# Up to this many users with a crowded slot are told apart from the rest by their ids.
+_MAX_LISTED_USERS = 1000
+
 
 class Sessionizer:
     """The session rule for a log with the given user and time columns."""
@@ -34,37 +40,53 @@ class Sessionizer:
         ``earlier`` holds events that already have sessions and precede all of these; their
         sessions and numbering are continued. An event without user or time gets no session.
         """
-        slots = self.numbered_slots(events, earlier)
-        return self.look_up(events, slots, "session_id")
+        return self.look_up(events, self.number(self.slots(events), earlier))
+
+    def assign_distinct(self, events: DataFrame, crowded: int = CROWDED_SLOT_EVENTS) -> DataFrame:
+        """Return the rows of ``assign(events.distinct())`` with one shuffle of them, not two.
+
+        Copies of an event share a slot, so the join with the slots has already brought them
+        together. Only users with a crowded slot take the longer way, on which copies are merged
+        before they travel. Finding those users is an extra pass, so the events should be cached.
+        """
+        slots = self.slots(events)
+        busy = slots.where(F.col("events") > crowded).select(self.user).distinct()
+        busy_users = [user for (user,) in busy.take(_MAX_LISTED_USERS + 1)]
+        if len(busy_users) > _MAX_LISTED_USERS:
+            return self.assign(events.distinct())
+        is_busy, numbered = F.col(self.user).isin(busy_users).eqNullSafe(True), self.number(slots)
+        ordinary = self._with_number(events.where(~is_busy), numbered).distinct()
+        exceptional = self._with_number(events.where(is_busy).distinct(), numbered)
+        return ordinary.unionByName(exceptional).select(*events.columns, self.session_id())
 
     def spans(self, events: DataFrame) -> DataFrame:
         """Return one row per session, with its number, id, start, end and number of events."""
         return (
-            self.numbered_slots(events)
+            self.number(self.slots(events))
             .groupBy(self.user, "session_no")
             .agg(
-                self._session_id().alias("session_id"),
+                self.session_id(),
                 F.min("start_time").alias("start_time"),
                 F.max("end_time").alias("end_time"),
                 F.sum("events").alias("events"),
             )
         )
 
-    def slots(self, events: DataFrame) -> DataFrame:
+    def slots(self, events: DataFrame, *more_aggregates: Column) -> DataFrame:
         """Reduce events to ``start_time``, ``end_time`` and ``events`` per user and ``slot``."""
         return (
-            events.dropna(subset=[self.user, self.time])
+            events.where(F.isnotnull(self.user) & F.isnotnull(self.time))
             .groupBy(self.user, self._slot().alias("slot"))
             .agg(
                 F.min(self.time).alias("start_time"),
                 F.max(self.time).alias("end_time"),
                 F.count("*").alias("events"),
+                *more_aggregates,
             )
         )
 
-    def numbered_slots(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """Return the slots of the events, each with its ``session_no``."""
-        slots = self.slots(events)
+    def number(self, slots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Add to each slot the ``session_no`` of the session that it belongs to."""
         in_order = Window.partitionBy(self.user).orderBy("slot")
         last_seen, used = F.lag("end_time").over(in_order), F.lit(0)
         if earlier is not None:
@@ -74,28 +96,30 @@ class Sessionizer:
             )
             slots = slots.join(standing, self.user, "left")
             last_seen, used = F.coalesce(last_seen, "seen_until"), F.zeroifnull("sessions_so_far")
-        opens = opens_session(last_seen, F.col("start_time"), F.lit(self.gap_seconds))
+        opens = opens_session(last_seen, F.col("start_time"), self.gap_seconds)
         return slots.withColumn("opens", opens).withColumn(
             "session_no", used + F.count_if("opens").over(in_order)
         )
 
-    def look_up(self, events: DataFrame, numbered_slots: DataFrame, name: str) -> DataFrame:
-        """Add the session id of each event's slot under this name; null for an unlisted slot."""
-        numbers = numbered_slots.select(self.user, F.col("slot").alias("_slot"), "session_no")
-        return (
-            events.withColumn("_slot", self._slot())
-            .join(numbers, [self.user, "_slot"], "left")
-            .select(*events.columns, self._session_id().alias(name))
-        )
+    def look_up(self, events: DataFrame, numbered: DataFrame, name: str = "session_id") -> DataFrame:
+        """Add the session id of each event's numbered slot; null if the slot isn't listed."""
+        found = self._with_number(events, numbered)
+        return found.select(*events.columns, self.session_id().alias(name))
 
-    def _slot(self) -> Column:
-        return period_number(self.time, self.gap_seconds + 1)
+    def session_id(self) -> Column:
+        """Return the ``session_id`` of a row that has a user and a ``session_no``."""
+        parts = F.col(self.user).cast("string"), F.lit("_"), F.col("session_no").cast("string")
+        return F.concat(*parts).alias("session_id")
+
+    def _with_number(self, events: DataFrame, numbered: DataFrame) -> DataFrame:
+        numbers = numbered.select(self.user, F.col("slot").alias("_slot"), "session_no")
+        return events.withColumn("_slot", self._slot()).join(numbers, [self.user, "_slot"], "left")
 
-    def _session_id(self) -> Column:
-        return F.concat(F.col(self.user).cast("string"), F.lit("_"), F.col("session_no"))
+    def _slot(self) -> Column:
+        return period_number(self.time, max(self.gap_seconds, 1))
 
 
-def opens_session(last_seen: Column, time: Column, gap_seconds: Column) -> Column:
+def opens_session(last_seen: Column, time: Column, gap_seconds: int) -> Column:
     """Test whether activity at a time opens a session for a user who was last seen as given."""
     return last_seen.isNull() | (F.unix_seconds(time) - F.unix_seconds(last_seen) > gap_seconds)
 

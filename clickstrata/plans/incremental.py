@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import names_where
+from clickstrata.functions.utc import day_of
 from clickstrata.operators.cleaning import (
     drop_null_keys,
     drop_repeats,
@@ -75,6 +76,12 @@ def append_newer(
     log.info("appended to %d days of %s", len(days), silver.path)
 
 
+def _common_session_id() -> Column:
+    """Aggregate: ``common_id``, the session id if all rows have the same one, else null."""
+    least, greatest = F.min("session_id"), F.max("session_id")
+    return F.when(F.every(F.isnotnull("session_id")) & (least == greatest), least).alias("common_id")
+
+
 def merge_late(
     silver: PartitionedTable, raw: DataFrame, set_aside_path: str, loaded_at: datetime | None = None
 ) -> list[date]:
@@ -94,9 +101,9 @@ def merge_late(
     sessions = Sessionizer()
     users = unseen.select("user_id").distinct()
     affected = with_unseen(silver.read().join(users, "user_id", "left_semi"))
-    slots = materialize(sessions.numbered_slots(affected))
-    outdated = ~F.col("new_id").eqNullSafe(F.col("session_id"))
-    days = silver.partitions_of(sessions.look_up(affected, slots, "new_id").where(outdated))
+    slots = materialize(sessions.number(sessions.slots(affected, _common_session_id())))
+    outdated = slots.where(~F.col("common_id").eqNullSafe(sessions.session_id()))
+    days = silver.partitions_of(outdated.select(day_of("start_time").alias("event_date")))
     if days:
         rows = sessions.look_up(with_unseen(silver.read(days)), slots, "new_id")
         silver.replace_partitions(rows.withColumn("session_id", F.coalesce("new_id", "session_id")))

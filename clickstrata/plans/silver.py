@@ -1,7 +1,7 @@
 """The silver layer: typed, cleaned, deduplicated events with sessions, stored by day."""
 
 import logging
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,9 @@ from clickstrata.operators.cleaning import (
     fill_unknown,
     type_events,
 )
-from clickstrata.operators.sessions import sessionize
+from clickstrata.operators.sessions import Sessionizer, sessionize
 from clickstrata.plans.stopwatch import Stopwatch
-from clickstrata.session import cached
+from clickstrata.session import cached, settings
 from clickstrata.sources import files
 from clickstrata.sources.exports import read_bronze
 from clickstrata.sources.history import BASELINE
@@ -27,6 +27,13 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "silver_transform"
 
+# Compressing the short-lived cache costs more than parsing the CSV. A hash join spares sorting the
+# events, and Spark picks it only after it has seen that every partition of slots is this small.
+_OPTIMIZED_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def with_load_columns(events: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Add ``ingestion_ts``, one load time for all rows, and ``event_date``, the UTC day."""
@@ -34,8 +41,11 @@ def with_load_columns(events: DataFrame, loaded_at: datetime | None = None) -> D
     return events.withColumns({"ingestion_ts": load_time, "event_date": day_of("event_time")})
 
 
-def _refine(keyed: DataFrame, policy: NullPolicy) -> DataFrame:
-    return with_load_columns(sessionize(drop_repeats(fill_unknown(policy.apply(keyed)))))
+def _refine(keyed: DataFrame, policy: NullPolicy, one_shuffle: bool = False) -> DataFrame:
+    filled = fill_unknown(policy.apply(keyed))
+    if one_shuffle:
+        return with_load_columns(Sessionizer().assign_distinct(filled))
+    return with_load_columns(sessionize(drop_repeats(filled)))
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -55,15 +65,19 @@ def build_silver(
 ) -> NullPolicy:
     """Rebuild silver from bronze, record the timings under a label, and return the price policy.
 
-    With ``optimize`` the CSV is parsed once and the typed rows are kept on the executors for the
-    later passes. Without it every pass reads bronze again, which needs no room for them.
+    With ``optimize`` the CSV is parsed once, the typed rows are kept on the executors for the
+    later passes, and repeats and sessions share a shuffle. Without it every pass reads bronze
+    again, which is slower but needs no room for a copy. The result is the same.
     """
     files.require_apart(spark, bronze_path, silver_path)
     watch = Stopwatch(JOB_NAME, label)
     keyed = drop_null_keys(type_events(read_bronze(spark, bronze_path, multiline)))
     watch.lap("list_bronze")
 
-    with cached(keyed) if optimize else nullcontext():
+    with ExitStack() as tuning:
+        if optimize:
+            tuning.enter_context(settings(spark, _OPTIMIZED_SETTINGS))
+            tuning.enter_context(cached(keyed))
         policy = NullPolicy.measure(keyed)
         log.info(
             "%d rows pass the key check; %.2f%% have no price; action: %s",
@@ -73,7 +87,7 @@ def build_silver(
         )
         watch.lap("check_prices")
 
-        silver_table(spark, silver_path).overwrite(_refine(keyed, policy))
+        silver_table(spark, silver_path).overwrite(_refine(keyed, policy, one_shuffle=optimize))
         watch.lap("write_silver")
 
     watch.record(spark, history_path)

@@ -4,8 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstrata.session import settings
 from clickstrata.sources import files
 
+# Without stage numbers in their names, the repeated steps of an iteration are compiled only once.
+_SHARE_COMPILED_STEPS = {"spark.sql.codegen.useIdInClassName": "false"}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -51,7 +55,8 @@ class Snapshots:
         """Write the next state. The state returned before can't be read afterwards."""
         spark = rows.sparkSession
         outdated, self._folder = self._folder, scratch_folder(spark, "state")
-        state = _store(rows, self._folder)
+        with settings(spark, _SHARE_COMPILED_STEPS):
+            state = _store(rows, self._folder)
         if outdated:
             files.remove_own(spark, outdated)
         return state
