@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickstrata.analytics.products import product_views
 from clickstrata.functions.measures import is_type, sums
 from clickstrata.functions.utc import DAY, HOUR, MINUTE
-from clickstrata.operators.joins import tiled_join
+from clickstrata.operators.joins import lookup, tiled_join
 from clickstrata.operators.ranking import latest_per_key, top_k_per_group
 from clickstrata.schema import PURCHASE, SESSION_KEY
 from clickstrata.sources.scratch import materialize
@@ -35,7 +35,7 @@ def bought_together(events: DataFrame) -> DataFrame:
     """Return the product pairs that share at least two baskets, with confidence and lift."""
     items = materialize(basket_items(events).drop("bought_at"))
     sizes = _basket_sizes(items)
-    sized = items.join(sizes, _SESSION).withColumn("basket", F.struct("basket_size", *_SESSION))
+    sized = lookup(items, sizes, _SESSION).withColumn("basket", F.struct("basket_size", *_SESSION))
     products = materialize(
         sized.groupBy("product_id").agg(
             F.count("*").alias("baskets"), F.max("basket").alias("largest")
@@ -111,8 +111,7 @@ def viewed_then_bought(events: DataFrame, k: int = 5) -> DataFrame:
     items = materialize(basket_items(events))
     bought = items.withColumnRenamed("product_id", "bought_product_id")
     viewed = materialize(
-        product_views(events)
-        .join(_basket_sizes(items), _SESSION)
+        lookup(product_views(events), _basket_sizes(items), _SESSION)
         .groupBy(*_SESSION, "product_id")
         .agg(
             F.max("basket_size").alias("basket_size"),

@@ -72,7 +72,7 @@ def in_order_by_product(events: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("first_view"))
     )
-    carts = steps.where(is_type(CART)).select(*keys, "event_time")
+    carts = steps.where(is_type(CART)).select(*keys, "event_time").distinct()
     after_view = F.when(F.col("event_time") >= F.col("first_view"), F.col("event_time"))
     return (
         bounds.join(carts, keys, "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import count_type, is_type, sums
 from clickstrata.functions.utc import DAY, WEEK, period_number
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_running
 from clickstrata.schema import CART, PURCHASE, SESSION_KEY, VIEW
 
@@ -58,8 +59,7 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
         .agg(F.min("event_time").alias("purchase_time"))
     )
     looks = (
-        events.where(is_type(VIEW))
-        .join(first_purchases, _USER_PRODUCT)
+        lookup(events.where(is_type(VIEW)), first_purchases, _USER_PRODUCT)
         .where(F.col("event_time") <= F.col("purchase_time"))
         .groupBy(*_USER_PRODUCT)
         .agg(

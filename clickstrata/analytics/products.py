@@ -1,14 +1,17 @@
 """What the events tell about each product: its state, prices, momentum and successors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrata.functions.measures import is_finite, is_type
+from clickstrata.functions.measures import is_finite, is_type, sums
 from clickstrata.functions.utc import HOUR, WEEK, period_number, week_start
 from clickstrata.operators.calendar import week_before
-from clickstrata.operators.ordered import with_neighbours, with_running
+from clickstrata.operators.ordered import with_neighbours
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.schema import SESSION_KEY, VIEW
+from clickstrata.sources.scratch import materialize
 
 
 def product_views(events: DataFrame) -> DataFrame:
@@ -39,27 +42,47 @@ def latest_state(events: DataFrame) -> DataFrame:
     )
 
 
+def _merged_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Link each group's periods to their neighbours, and merge neighbours of equal price."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    links = {
+        "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+        "previous_price": F.coalesce("previous_price", F.lag("price").over(in_order)),
+    }
+    change = F.when(~F.col("price").eqNullSafe(F.col("previous_price")), F.col("valid_from"))
+    return (
+        periods.withColumns(links)
+        .withColumn("since", F.max(change).over(in_order))
+        .groupBy(*keys, "since")
+        .agg(
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.max("price").alias("price"),
+            F.min_by("previous_price", "valid_from").alias("previous_price"),
+            *sums("observations"),
+        )
+        .withColumnRenamed("since", "valid_from")
+    )
+
+
 def price_history(events: DataFrame) -> DataFrame:
     """Return the periods in which each product kept one price, without gaps or overlaps.
 
     The price at a time is the highest seen then. ``observations`` counts a period's distinct
     times, and ``valid_to`` is null for the current period.
+
+    Periods are found week by week, so a best seller is spread over many tasks. Only the first and
+    last period of each week then meet, to be merged across the weeks.
     """
-    keys, week, order = ["product_id"], period_number("event_time", WEEK), ["event_time"]
-    seen = validly_priced(events).groupBy(*keys, *order).agg(F.max("price").alias("price"))
-    linked = with_neighbours(seen, keys, week, order, carry=["price"])
-    changes = ~F.col("price").eqNullSafe(F.col("previous.price"))
-    since = {"valid_from": F.when(changes, F.col("event_time"))}
-    return (
-        with_running(linked, keys, week, order, since, F.max)
-        .groupBy("product_id", "valid_from")
-        .agg(
-            F.max_by("next.event_time", "event_time").alias("valid_to"),
-            F.max("price").alias("price"),
-            F.min_by("previous.price", "event_time").alias("previous_price"),
-            F.count("*").alias("observations"),
-        )
+    moments = (
+        validly_priced(events)
+        .groupBy("product_id", F.col("event_time").alias("valid_from"))
+        .agg(F.max("price").alias("price"), F.lit(1).alias("observations"))
+        .withColumn("week", period_number("valid_from", WEEK))
+        .withColumns({"valid_to": F.lit(None), "previous_price": F.lit(None)})
     )
+    weekly = materialize(_merged_periods(moments, ["product_id", "week"]).drop("week"))
+    outer = F.isnull("previous_price") | F.isnull("valid_to")
+    return weekly.where(~outer).unionByName(_merged_periods(weekly.where(outer), ["product_id"]))
 
 
 def trending(events: DataFrame, k: int = 20) -> DataFrame:

@@ -16,6 +16,7 @@ from clickstrata.functions.measures import (
 )
 from clickstrata.functions.utc import MINUTE, week_start
 from clickstrata.operators.calendar import all_days, week_before
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_range_chunks, with_running
 from clickstrata.operators.ranking import top_k, top_k_per_group
 from clickstrata.schema import PURCHASE, VIEW
@@ -145,7 +146,7 @@ def weekly_brand_share(events: DataFrame) -> DataFrame:
         .withColumn("total_before", week_before("total", ["department"]))
     )
     before = F.zeroifnull(week_before("purchases", ["department", "brand"]))
-    return brands.join(departments, ["week_start", "department"]).select(
+    return lookup(brands, departments, ["week_start", "department"]).select(
         *brands.columns,
         (F.col("purchases") / F.col("total")).alias("purchase_share"),
         (before / F.col("total_before")).alias("previous_share"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import department, is_finite, sums
 from clickstrata.functions.utc import week_start
-from clickstrata.operators.ordered import with_range_chunks, with_running
+from clickstrata.operators.ordered import with_position
 from clickstrata.sources.scratch import materialize
 
 # Sketches of 2^14 entries have a standard error of 0.8%, which puts 5% six deviations away.
@@ -107,10 +107,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     audiences = events.groupBy(department()).agg(
         F.theta_sketch_agg("user_id", SKETCH_BITS).alias("audience")
     )
-    chunked = with_range_chunks(audiences, ["department"])
-    numbered = materialize(
-        with_running(chunked, [], F.col("chunk"), ["department"], {"number": F.lit(1)})
-    )
+    numbered = materialize(with_position(audiences, ["department"], "number"))
 
     def side(rows: DataFrame, letter: str, number: Column) -> DataFrame:
         return rows.select(

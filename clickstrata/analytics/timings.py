@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import is_finite, percent
-from clickstrata.operators.joins import join_null_safe
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.quantiles import exact_median
 from clickstrata.operators.ranking import latest_per_key
 from clickstrata.sources.history import BASELINE, OPTIMIZED, TOTAL
@@ -72,7 +72,7 @@ def step_shares(timings: DataFrame) -> DataFrame:
     total = F.when(F.col("step") == TOTAL, F.col("duration_sec")).alias("total_sec")
     run = ["job", "label", "run_ts"]
     latest = latest_per_key(measured.select(*run, total), ["job", "label"], ["run_ts", "total_sec"])
-    return join_null_safe(measured.where(F.col("step") != TOTAL), latest, run).withColumn(
+    return lookup(measured.where(F.col("step") != TOTAL), latest, run).withColumn(
         "share_pct", F.try_divide(100 * F.col("duration_sec"), "total_sec")
     )
 
@@ -85,7 +85,7 @@ def regressions(timings: DataFrame) -> DataFrame:
         F.max_by("duration_sec", "run_ts").alias("latest_sec"),
         (F.count("*") - 1).alias("earlier_runs"),
     )
-    earlier = join_null_safe(measured, latest, _SERIES).where(F.col("run_ts") < F.col("latest_ts"))
+    earlier = lookup(measured, latest, _SERIES).where(F.col("run_ts") < F.col("latest_ts"))
     keys = [*_SERIES, "latest_sec", "earlier_runs"]
     return exact_median(earlier, keys, "duration_sec", "usual_sec").withColumn(
         "slowdown", F.try_divide("latest_sec", "usual_sec")

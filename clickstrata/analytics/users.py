@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.measures import count_type, is_type, money, revenue, sale_amount, sums
 from clickstrata.functions.utc import DAY, HOUR, week_start
 from clickstrata.operators.calendar import all_days, last_day
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_running
 from clickstrata.operators.quantiles import order_statistics, percentile_rank
 from clickstrata.schema import PURCHASE
@@ -169,7 +170,7 @@ def crawlers(events: DataFrame, min_daily_events: int = 50) -> DataFrame:
         .agg(*sums("events", "purchases"), F.max("events").alias("busiest_day_events"))
         .where((F.col("purchases") == 0) & (F.col("busiest_day_events") >= min_daily_events))
     )
-    theirs = events.join(suspects, "user_id", "left_semi")
+    theirs = lookup(events, suspects, ["user_id"], "left_semi")
     products = theirs.groupBy("user_id").agg(F.count_distinct("product_id").alias("products"))
     share = F.col("events") / events.agg(F.count("*")).scalar()
     return (

@@ -107,7 +107,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 
 def _daily_sales(spark: SparkSession, args: Arguments) -> None:
     """Rebuild daily sales per brand from silver, or upsert a late CSV delivery into them."""
-    table = DailyBrandSales(silver_table(spark, args.silver), args.gold)
+    table = DailyBrandSales(silver_table(spark, args.silver).read(), args.gold)
     if args.late:
         table.apply(exports.read_bronze(spark, args.late))
     else:

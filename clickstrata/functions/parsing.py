@@ -1,7 +1,8 @@
 """Strict, tolerant parsers: text that isn't exactly of the expected form becomes null.
 
-Spark's casts alone accept too much (``12f``, ``0x1p3``, tabs, a date without a time), so each
-cast stands behind a pattern. The pattern also spares the JVM an exception for every bad value.
+Spark's casts alone accept too much (``12f``, ``0x1p3``, tabs, a date without a time), so a pattern
+defines each form. Matching costs several times as much as casting, though. Ordinary text, which a
+few of its characters show to be free of the cast's liberties, therefore skips the pattern.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,11 @@ _INTEGER = r"^ *+[+-]?\d++ *+\z"
 _NUMBER = r"^ *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *+\z"
 
 
+def _between_digits(text: Column, last: int = -1) -> Column:
+    """Test that text starts with a digit other than 0 and has a digit at the last position."""
+    return (text >= "1") & (text < ":") & F.lit("0123456789").contains(text.substr(last, 1))
+
+
 def parse_text(text: Column) -> Column:
     """Keep text exactly as it is, except that empty text is null."""
     return F.when(text != "", text)
@@ -21,18 +27,22 @@ def parse_text(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, with or without a trailing `` UTC``, as a UTC instant."""
-    in_utc = F.concat(F.substring(text, 1, 19), F.lit("Z"))
-    return F.when(text.rlike(_TIME), in_utc.try_cast("timestamp"))
+    # With these three separators in place, every field of a time must have its full width.
+    aligned = (text.substr(5, 1) == "-") & (text.substr(11, 1) == " ") & (text.substr(17, 1) == ":")
+    ordinary = (text.substr(20, 5) == " UTC") & aligned & _between_digits(text, last=19)
+    wall_time = text.substr(1, 19).try_cast("timestamp_ntz")
+    seconds = (wall_time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+    return F.when(ordinary | text.rlike(_TIME), F.timestamp_seconds(seconds))
 
 
 def parse_id(text: Column) -> Column:
     """Read a 64-bit integer. A sign, leading zeros and outer spaces are allowed."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(_between_digits(text) | text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def parse_number(text: Column) -> Column:
     """Read a double. An exponent, outer spaces, ``NaN`` and ``Infinity`` are allowed."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(_between_digits(text) | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 # The event fields that aren't text, with their parsers.

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import is_type
 from clickstrata.functions.utc import HOUR, period_number
+from clickstrata.operators.graph import expected_visits
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_neighbours
 from clickstrata.schema import PURCHASE, SESSION_KEY, VIEW
 from clickstrata.sources.scratch import materialize
 
-# The system is solved as a dense matrix, which takes 32 MB at this number of categories.
-MAX_CATEGORIES = 2000
+# Up to this many categories, the system is solved as one dense matrix of at most 8 MB.
+DENSE_CATEGORIES = 1000
 
 
 def transitions(events: DataFrame) -> DataFrame:
@@ -29,8 +31,7 @@ def transitions(events: DataFrame) -> DataFrame:
         events.where(is_type(PURCHASE)).groupBy(*SESSION_KEY).agg(F.min("event_time").alias("end"))
     )
     visits = (
-        events.where(is_type(VIEW))
-        .join(first_purchases, list(SESSION_KEY), "left")
+        lookup(events.where(is_type(VIEW)), first_purchases, SESSION_KEY, "left")
         .where(F.isnull("end") | (F.col("event_time") <= F.col("end")))
         .select(*SESSION_KEY, *order, F.isnotnull("end").alias("buys"))
     )
@@ -82,16 +83,7 @@ def _solve(
     return chances, kept
 
 
-def conversion_chain(events: DataFrame) -> DataFrame:
-    """Return each category's ``visits``, ``buy_probability`` and ``kept_share``.
-
-    ``kept_share`` is the part of all conversion that doesn't pass through the category; one minus
-    it is the category's contribution.
-    """
-    steps = materialize(transitions(events))
-    codes = [code for (code,) in steps.select("category_code").distinct().take(MAX_CATEGORIES + 1)]
-    if len(codes) > MAX_CATEGORIES:
-        raise ValueError(f"over {MAX_CATEGORIES} categories; cut category_code to fewer levels")
+def _solved_in_memory(steps: DataFrame, codes: list[str]) -> DataFrame:
     position = {code: index for index, code in enumerate(sorted(codes))}
     moves = np.zeros((len(codes), len(codes)))
     ends = {kind: np.zeros(len(codes)) for kind in ("start", "buy", "leave")}
@@ -109,4 +101,50 @@ def conversion_chain(events: DataFrame) -> DataFrame:
         "buy_probability": pa.array(chances),
         "kept_share": pa.array(kept, pa.float64()),
     }
-    return events.sparkSession.createDataFrame(pa.table(columns))
+    return steps.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _solved_by_joins(steps: DataFrame) -> DataFrame:
+    """Do what ``_solve`` does with the matrices as tables, for any number of categories."""
+    kind, weight = F.col("kind"), F.col("weight")
+
+    def counted(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("steps")).otherwise(0)).alias(name)
+
+    nodes = materialize(
+        steps.groupBy(F.col("category_code").alias("node")).agg(
+            counted(kind != "start", "visits"),
+            counted(kind == "start", "starts"),
+            counted(kind == "buy", "buys"),
+        )
+    )
+
+    def at(rows: DataFrame, end: str) -> DataFrame:
+        return rows.join(nodes.withColumnRenamed("node", end), end)
+
+    moves = at(steps.where(kind == "move"), "category_code").select(
+        "category_code", "target", F.col("steps") / F.col("visits")
+    )
+    expected = expected_visits(nodes, moves.toDF("src", "dst", "weight"))
+    chance = F.sum(weight * F.col("buys") / F.col("visits"))
+    onwards = at(expected, "dst").groupBy(F.col("src").alias("category_code"))
+    own_visits = F.max(F.when(F.col("src") == F.col("dst"), weight))
+    inwards = at(expected, "src").groupBy(F.col("dst").alias("category_code"))
+    solved = at(onwards.agg(F.least(chance, F.lit(1.0)).alias("buy_probability")), "category_code")
+    entries = inwards.agg((F.sum(weight * F.col("starts")) / own_visits).alias("entered"))
+    overall = nodes.agg(F.sum("buys")).scalar()
+    kept = 1 - F.try_divide(F.col("entered") * F.col("buy_probability"), overall)
+    return solved.join(entries, "category_code").select(
+        "category_code", "visits", "buy_probability", F.round(kept, 12).alias("kept_share")
+    )
+
+
+def conversion_chain(events: DataFrame, dense_up_to: int = DENSE_CATEGORIES) -> DataFrame:
+    """Return each category's ``visits``, ``buy_probability`` and ``kept_share``.
+
+    ``kept_share`` is the part of all conversion that doesn't pass through the category; one minus
+    it is the category's contribution.
+    """
+    steps = materialize(transitions(events))
+    codes = [code for (code,) in steps.select("category_code").distinct().take(dense_up_to + 1)]
+    return _solved_by_joins(steps) if len(codes) > dense_up_to else _solved_in_memory(steps, codes)

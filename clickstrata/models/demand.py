@@ -9,6 +9,7 @@ from clickstrata.analytics.products import validly_priced
 from clickstrata.functions.measures import count_type, department, is_type, sums
 from clickstrata.functions.utc import HOUR, WEEK, period_number
 from clickstrata.models.holdout import Holdout
+from clickstrata.operators.joins import lookup
 from clickstrata.schema import CART, PURCHASE, VIEW
 from clickstrata.sources.scratch import materialize
 
@@ -103,7 +104,7 @@ def price_sensitivity(events: DataFrame) -> DataFrame:
     offset: Column = F.log("price") - F.col("centre")
     slope = F.try_divide(F.sum(offset * F.col("carts")), F.sum(views * offset * offset))
     return (
-        observations.join(centres, product)
+        lookup(observations, centres, product)
         .groupBy("category_code")
         .agg(
             F.count_if(F.col("price") == F.col("lowest")).alias("products"),

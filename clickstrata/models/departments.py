@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import department, sums
+from clickstrata.operators.joins import lookup
 from clickstrata.schema import SESSION_KEY, UNKNOWN
 from clickstrata.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def _votes(events: DataFrame, group: Sequence[str], products: DataFrame, weight:
     vote = weight * F.pow(F.col("count") / (F.col("size") + 0.5), 2)
     ballots = labelled.join(sizes, list(group)).select(*group, "label", vote.alias("vote"))
     unlabelled = members.where(F.isnull("label")).select(*group, "product_id")
-    return unlabelled.join(ballots, list(group)).select("product_id", "label", "vote")
+    return lookup(unlabelled, ballots, group).select("product_id", "label", "vote")
 
 
 def infer_departments(events: DataFrame, hold_out_every: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.models.networks import browse_edges, viewed_nodes
 from clickstrata.operators.graph import undirected
-from clickstrata.operators.ordered import with_neighbours, with_range_chunks, with_running
+from clickstrata.operators.ordered import with_neighbours, with_position
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.sources.scratch import Snapshots, materialize
 
@@ -20,16 +20,14 @@ DIMENSIONS = 16
 
 def _dot(left: str, right: str, dimensions: int) -> Column:
     """Spell out a dot product, which Spark compiles, unlike a loop over the arrays."""
-    return sum(F.get(left, index).cast("double") * F.get(right, index) for index in range(dimensions))
+    return F.expr(" + ".join(f"double({left}[{n}]) * {right}[{n}]" for n in range(dimensions)))
 
 
 def learn_vectors(
     nodes: DataFrame, edges: DataFrame, dimensions: int = DIMENSIONS, iterations: int = 8
 ) -> DataFrame:
     """Return a ``vector`` of unit length for every ``node``; similar contexts give similar ones."""
-    numbered = materialize(
-        with_running(with_range_chunks(nodes, ["node"]), [], F.col("chunk"), ["node"], {"id": F.lit(1)})
-    )
+    numbered = materialize(with_position(nodes, ["node"], "id"))
 
     def ids(end: str) -> DataFrame:
         return numbered.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))
@@ -62,9 +60,8 @@ def learn_vectors(
 
 def _adjacent_by_signs(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Link each vector to the next in the order of their sign bits, which is likely to be close."""
-    bits = range(min(dimensions, 16))
-    signs = sum(F.shiftleft((F.get("vector", bit) > 0).cast("int"), bit) for bit in bits)
-    signed = vectors.select("node", signs.alias("signs"))
+    bits = (f"if(vector[{bit}] > 0, {2**bit}, 0)" for bit in range(min(dimensions, 16)))
+    signed = vectors.select("node", F.expr(" + ".join(bits)).alias("signs"))
     linked = with_neighbours(signed, [], F.col("signs"), ["signs", "node"])
     return linked.select("node", "next.node").toDF("src", "dst")
 

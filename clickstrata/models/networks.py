@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.analytics.products import browse_moves, product_views
 from clickstrata.operators import graph
+from clickstrata.operators.joins import lookup
 from clickstrata.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def product_communities(events: DataFrame) -> DataFrame:
     named = members.groupBy("community").agg(
         F.min("product_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return members.join(named, "community").drop("community")
+    return lookup(members, named, ["community"]).drop("community")
 
 
 def stitch_identities(events: DataFrame) -> DataFrame:
@@ -56,14 +57,15 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         .where(F.col("dst") < F.col("greatest"))
     )
     holders = events.select("user_session", F.col("user_id").alias("src")).distinct()
-    components = graph.connected_components(holders.join(shared_tokens, "user_session"))
+    components = graph.connected_components(lookup(holders, shared_tokens, ["user_session"]))
     followers = components.toDF("user_id", "visitor_id")
     sizes = followers.groupBy("visitor_id").agg(F.count("*").alias("followers"))
-    return (
+    accounts = (
         events.select("user_id")
         .distinct()
         .join(followers, "user_id", "left")
         .withColumn("visitor_id", F.coalesce("visitor_id", "user_id"))
-        .join(sizes, "visitor_id", "left")
-        .select("user_id", "visitor_id", (F.zeroifnull("followers") + 1).alias("accounts"))
+    )
+    return lookup(accounts, sizes, ["visitor_id"], "left").select(
+        "user_id", "visitor_id", (F.zeroifnull("followers") + 1).alias("accounts")
     )

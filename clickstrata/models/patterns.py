@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickstrata.analytics.cross_selling import basket_items
 from clickstrata.functions.measures import is_type, sums
 from clickstrata.functions.utc import DAY
+from clickstrata.operators.joins import lookup
 from clickstrata.schema import SESSION_KEY, UNKNOWN, VIEW
 from clickstrata.session import shuffle_partitions
 from clickstrata.sources.scratch import materialize
@@ -65,7 +66,7 @@ def frequent_baskets(events: DataFrame, at_least: int = 3, one_in: int = 2000) -
     needed = max(at_least, math.ceil(basket_count / one_in))
     frequent = items.groupBy("product_id").count().where(F.col("count") >= needed)
     baskets = materialize(
-        items.join(frequent, "product_id", "left_semi")
+        lookup(items, frequent, ["product_id"], "left_semi")
         .groupBy(*SESSION_KEY)
         .agg(F.collect_list("product_id").alias("items"))
     )
@@ -99,14 +100,14 @@ def browse_sequences(events: DataFrame) -> DataFrame:
         grouped = rows.groupBy(*keys, "category_code").agg(ends.alias("ends"))
         return grouped.withColumn("second", F.explode("ends"))
 
-    cuts = with_day(firsts_and_lasts(views, SESSION_KEY)).groupBy(session_day)
+    cuts = (
+        with_day(firsts_and_lasts(views, SESSION_KEY))
+        .groupBy(*session_day)
+        .agg(F.collect_set(second).alias("cuts"))
+    )
     # This sum rises at every cut and again after it, so a cut is a stretch of its own.
     stretch = F.aggregate("cuts", F.lit(0.0), lambda total, cut: total + F.signum(second - cut))
-    stretches = (
-        with_day(views)
-        .join(cuts.agg(F.collect_set(second).alias("cuts")), session_day, "left")
-        .withColumn("stretch", stretch)
-    )
+    stretches = lookup(with_day(views), cuts, session_day, "left").withColumn("stretch", stretch)
     in_order = F.sort_array(F.collect_list(F.struct("second", "category_code")))["category_code"]
     changes = F.filter("codes", lambda code, index: ~code.eqNullSafe(F.get("codes", index - 1)))
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.measures import count_type, is_finite, is_type
 from clickstrata.functions.utc import DAY, day_of, period_number
 from clickstrata.models.holdout import Holdout
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_running
 from clickstrata.schema import CART, PURCHASE, SESSION_KEY
 from clickstrata.sources.scratch import materialize
@@ -45,7 +46,7 @@ def _with_category_lift(carts: DataFrame, is_training: Column) -> DataFrame:
         F.sum(surplus).alias("surplus"), F.count_if(is_training).alias("examples")
     )
     lift = (F.col("surplus") - surplus) / (F.col("examples") + _PENALTY)
-    return carts.join(categories, "category_code").withColumn("category_lift", lift)
+    return lookup(carts, categories, ["category_code"]).withColumn("category_lift", lift)
 
 
 def _first_carts(events: DataFrame, test_start: date) -> DataFrame:
@@ -73,7 +74,7 @@ def _first_carts(events: DataFrame, test_start: date) -> DataFrame:
     ).where(is_cart)
     valid_price = F.when(is_type(CART) & is_finite("price"), F.greatest("price", F.lit(0.0)))
     leads = (
-        events.join(sessions, list(SESSION_KEY))
+        lookup(events, sessions, SESSION_KEY)
         .where(time <= cart_time)
         .groupBy(*sessions.columns)
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import is_type, sums
 from clickstrata.models.holdout import Holdout
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_range_chunks, with_running
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.schema import FUNNEL_TYPES
@@ -59,12 +60,9 @@ def recommend(events: DataFrame, k: int = 10, test_days: int = 14) -> DataFrame:
     )
     catalogue = _ranked_catalogue(contacts)
     shelves = catalogue.groupBy("shelf").agg(F.sum("users").alias("shelf_contacts"))
-    tastes = materialize(
-        contacts.join(catalogue, "product_id")
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("seen"))
-        .join(shelves, "shelf")
-    )
+    by_user_and_shelf = contacts.join(catalogue, "product_id").groupBy("user_id", "shelf")
+    seen = by_user_and_shelf.agg(F.count("*").alias("seen"))
+    tastes = materialize(lookup(seen, shelves, ["shelf"]))
     users = tastes.groupBy("user_id").agg(*sums("seen"))
 
     by_shelf = catalogue.withColumn("rank", F.col("shelf_rank"))

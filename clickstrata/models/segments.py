@@ -1,8 +1,7 @@
 """Clustering users by how much they visit, browse and buy."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import funnel_counts, sums
 from clickstrata.schema import SESSION_KEY
+from clickstrata.session import side_by_side
 from clickstrata.sources.scratch import materialize
 
 TRAITS = ("sessions", "active_days", "views", "carts", "purchases")
@@ -38,13 +38,12 @@ def _standardized_point(users: DataFrame) -> Column:
 
 def _best_clustering(points: DataFrame, k: int, restarts: int) -> KMeansModel:
     """Run k-means to convergence from several seeds, side by side, and keep the tightest."""
-
-    @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, weightCol="count", maxIter=100, initSteps=3).fit(points)
-
-    with ThreadPoolExecutor(restarts) as pool:
-        return min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    runs = [
+        partial(KMeans(k=k, seed=seed, weightCol="count", maxIter=100, initSteps=3).fit, points)
+        for seed in range(restarts)
+    ]
+    models = side_by_side(points.sparkSession, runs)
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def segment_users(events: DataFrame, k: int = 5, restarts: int = 6) -> DataFrame:

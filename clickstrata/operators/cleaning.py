@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.measures import names_where
 from clickstrata.functions.parsing import PARSERS, parse_field
 from clickstrata.functions.rules import any_null
+from clickstrata.operators.joins import lookup
 from clickstrata.schema import EVENT_COLUMNS, KEY_COLUMNS, UNKNOWN
 
 # Below this share of missing values their rows are dropped; from it on they are filled.
@@ -54,10 +55,15 @@ def drop_repeats(events: DataFrame) -> DataFrame:
 
 
 def without_known(events: DataFrame, known: DataFrame) -> DataFrame:
-    """Keep the events that equal no known event in all nine columns."""
-    other = known.select(*(F.col(name).alias(f"known_{name}") for name in EVENT_COLUMNS))
-    same = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in EVENT_COLUMNS]
-    return events.join(other, same, "left_anti")
+    """Keep the events that equal no known event in all nine columns.
+
+    There are usually far more known events, so these are first narrowed down by a hash of eight
+    bytes, which spares their shuffle. The events are read twice and should be stored or cached.
+    """
+    fingerprint = F.xxhash64(*EVENT_COLUMNS)
+    sought = events.select(fingerprint.alias("sought"))
+    candidates = known.select(*EVENT_COLUMNS).join(sought, fingerprint == F.col("sought"), "semi")
+    return lookup(events, candidates, EVENT_COLUMNS, "anti")
 
 
 @dataclass(frozen=True)

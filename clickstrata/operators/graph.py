@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import sums
+from clickstrata.operators.joins import lookup, tiled_join
 from clickstrata.sources.scratch import Snapshots, materialize
 
 # PageRank takes this many steps in one Spark query before it writes and checks its scores.
@@ -49,7 +50,7 @@ def pagerank(
     while change and change > tolerance:
         moved = state
         for _ in range(_STEPS_PER_QUERY):
-            moved = links.join(moved, "node").groupBy(receiver).agg(received.alias("mass"))
+            moved = lookup(links, moved, ["node"]).groupBy(receiver).agg(received.alias("mass"))
         state = snapshots.advance(state.withColumnRenamed("mass", "before").join(moved, "node"))
         change, balance = state.agg(
             F.max(F.abs(F.col("before") / mass - 1)), F.count("*") / jumping
@@ -58,6 +59,29 @@ def pagerank(
     return state.select("node", out_weight, (mass / state.agg(F.sum(mass)).scalar()).alias("score"))
 
 
+def expected_visits(nodes: DataFrame, moves: DataFrame, tolerance: float = 1e-15) -> DataFrame:
+    """Return, as ``weight``, how often a walk from ``src`` is expected to be at ``dst``.
+
+    The weight of a move is its chance, and every walk must end at some point. The visits are the
+    sum of all powers of the matrix of moves; each iteration doubles the number of powers covered.
+    """
+
+    def chained(first: DataFrame, second: DataFrame) -> DataFrame:
+        legs = tiled_join(first.toDF("src", "via", "a"), second.toDF("via", "dst", "b"), ["via"])
+        return legs.select("src", "dst", (F.col("a") * F.col("b")).alias("weight"))
+
+    def added(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("src", "dst").agg(*sums("weight"))
+
+    totals, powers = Snapshots(), Snapshots()
+    total = nodes.select("node", "node", F.lit(1.0)).toDF("src", "dst", "weight")
+    power = powers.advance(moves)
+    while (power.agg(F.sum("weight")).first()[0] or 0.0) > tolerance:
+        total = totals.advance(added(total.union(chained(total, power))))
+        power = powers.advance(added(chained(power, power)))
+    return total
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked ``node`` to its ``component``, the least node that it can reach.
 
@@ -75,11 +99,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     def large_star(pairs: DataFrame) -> DataFrame:
         least = both_ways(pairs).groupBy(F.col("node").alias("low"))
         least = least.agg(F.min(F.least("node", "neighbour")).alias("least"))
-        return downhill(pairs.join(least, "low").select("high", "least"))
+        return downhill(lookup(pairs, least, ["low"]).select("high", "least"))
 
     def small_star(pairs: DataFrame) -> DataFrame:
         least = pairs.groupBy("high").agg(F.min("low").alias("least"))
-        return downhill(pairs.join(least, "high").select("low", "least").union(least))
+        return downhill(lookup(pairs, least, ["high"]).select("low", "least").union(least))
 
     def only_stars(pairs: DataFrame) -> bool:
         neighbours = both_ways(pairs).groupBy("node")
@@ -118,9 +142,9 @@ def _improve(edges: DataFrame, members: DataFrame, total_degree: int, sweep: int
     choice = F.min(F.struct(-gain, ~stays, "community", "alone"))
     both_alone = choice["alone"] & F.bool_or(stays & F.col("alone"))
     chosen = F.when(both_alone, F.least(choice["community"], "own")).otherwise(choice["community"])
+    homes = members.select("node", "degree", F.col("community").alias("own"))
     return (
-        ties.join(volumes, "community")
-        .join(members.select("node", "degree", F.col("community").alias("own")), "node")
+        lookup(lookup(ties, volumes, ["community"]), homes, ["node"])
         .groupBy("node", "degree", "own")
         .agg(chosen.alias("community"))
     )

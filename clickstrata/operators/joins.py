@@ -1,4 +1,4 @@
-"""Equi-joins for keys that may be null, or hot on both sides."""
+"""Equi-joins for keys that may be hot on one side or on both."""
 
 from collections.abc import Sequence
 
@@ -10,13 +10,17 @@ from clickstrata.session import shuffle_partitions
 TILE_ROWS = 512
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Make an inner or left join in which a null key matches a null key."""
-    twins = {key: f"_right_{key}" for key in keys}
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with few rows per key, so that Spark can split a key with many rows.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step builds on the join's partitioning. A plain join next to an aggregation or window by
+    the same key fails that test, and the whole key goes to one task. Null-safe equality gives the
+    join a partitioning of its own, and also lets a null key match a null key.
+    """
+    twins = {key: f"_looked_up_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
 def tiled_join(
@@ -46,7 +50,7 @@ def tiled_join(
 
     def spread(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         return (
-            side.join(grids, list(keys), "left")
+            lookup(side, grids, keys, "left")
             .withColumn(own_axis, F.pmod(F.xxhash64(*side.columns), tiles(own_axis)))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), tiles(other_axis) - 1)))
             .repartition(shuffle_partitions(side.sparkSession), *tile_keys)

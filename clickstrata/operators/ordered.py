@@ -78,3 +78,9 @@ def with_range_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     The ranges come from a sample, so the result is written down to keep them fixed.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()))
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in an order without ties, and without a single-task sort."""
+    chunked = with_range_chunks(rows, order)
+    return with_running(chunked, [], F.col("chunk"), order, {name: F.lit(1)}).drop("chunk")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrata.operators.joins import join_null_safe
+from clickstrata.operators.joins import lookup
 
 Rank = Callable[[Column], Column]
 
@@ -55,7 +55,7 @@ def order_statistics(
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     return (
-        join_null_safe(counts, wanted_bands, [*keys, "_band"])
+        lookup(counts, wanted_bands, [*keys, "_band"])
         .withColumn("_upto", F.col("_below") + F.sum("_count").over(in_band))
         .groupBy(*keys)
         .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.utc import period_number
+from clickstrata.operators.joins import lookup
 from clickstrata.schema import SESSION_GAP_SECONDS
 
 # A slot with more events than this is too large to send to one task with its repeats.
-CROWDED_SLOT_EVENTS = 100_000
+CROWDED_SLOT_EVENTS = 10_000
 
 # Up to this many users with a crowded slot are told apart from the rest by their ids.
 _MAX_LISTED_USERS = 1000
@@ -34,13 +35,20 @@ class Sessionizer:
             raise ValueError("the gap can't be negative")
         self.gap_seconds, self.user, self.time = gap_seconds, user, time
 
-    def assign(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    def assign(self, events: DataFrame, standing: DataFrame | None = None) -> DataFrame:
         """Add ``session_id`` to every event: the user, ``_`` and the session's number from 1.
 
-        ``earlier`` holds events that already have sessions and precede all of these; their
-        sessions and numbering are continued. An event without user or time gets no session.
+        Given the ``standing`` of earlier events, which must precede all of these, their sessions
+        and numbering are continued. An event without user or time gets no session.
         """
-        return self.look_up(events, self.number(self.slots(events), earlier))
+        return self.look_up(events, self.number(self.slots(events), standing))
+
+    def standing(self, earlier: DataFrame) -> DataFrame:
+        """Reduce events that have sessions to each user's last time and number of sessions."""
+        return earlier.groupBy(self.user).agg(
+            F.max(self.time).alias("seen_until"),
+            F.count_distinct("session_id").alias("sessions_so_far"),
+        )
 
     def assign_distinct(self, events: DataFrame, crowded: int = CROWDED_SLOT_EVENTS) -> DataFrame:
         """Return the rows of ``assign(events.distinct())`` with one shuffle of them, not two.
@@ -55,9 +63,14 @@ class Sessionizer:
         if len(busy_users) > _MAX_LISTED_USERS:
             return self.assign(events.distinct())
         is_busy, numbered = F.col(self.user).isin(busy_users).eqNullSafe(True), self.number(slots)
-        ordinary = self._with_number(events.where(~is_busy), numbered).distinct()
-        exceptional = self._with_number(events.where(is_busy).distinct(), numbered)
-        return ordinary.unionByName(exceptional).select(*events.columns, self.session_id())
+        ordinary = (
+            events.where(~is_busy)
+            .withColumn("_slot", self._slot())
+            .join(self._numbers(numbered), [self.user, "_slot"], "left")
+            .distinct()
+            .select(*events.columns, self.session_id())
+        )
+        return ordinary.unionByName(self.look_up(events.where(is_busy).distinct(), numbered))
 
     def spans(self, events: DataFrame) -> DataFrame:
         """Return one row per session, with its number, id, start, end and number of events."""
@@ -85,15 +98,11 @@ class Sessionizer:
             )
         )
 
-    def number(self, slots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    def number(self, slots: DataFrame, standing: DataFrame | None = None) -> DataFrame:
         """Add to each slot the ``session_no`` of the session that it belongs to."""
         in_order = Window.partitionBy(self.user).orderBy("slot")
         last_seen, used = F.lag("end_time").over(in_order), F.lit(0)
-        if earlier is not None:
-            standing = earlier.groupBy(self.user).agg(
-                F.max(self.time).alias("seen_until"),
-                F.count_distinct("session_id").alias("sessions_so_far"),
-            )
+        if standing is not None:
             slots = slots.join(standing, self.user, "left")
             last_seen, used = F.coalesce(last_seen, "seen_until"), F.zeroifnull("sessions_so_far")
         opens = opens_session(last_seen, F.col("start_time"), self.gap_seconds)
@@ -101,9 +110,12 @@ class Sessionizer:
             "session_no", used + F.count_if("opens").over(in_order)
         )
 
-    def look_up(self, events: DataFrame, numbered: DataFrame, name: str = "session_id") -> DataFrame:
+    def look_up(
+        self, events: DataFrame, numbered: DataFrame, name: str = "session_id"
+    ) -> DataFrame:
         """Add the session id of each event's numbered slot; null if the slot isn't listed."""
-        found = self._with_number(events, numbered)
+        slotted = events.withColumn("_slot", self._slot())
+        found = lookup(slotted, self._numbers(numbered), [self.user, "_slot"], "left")
         return found.select(*events.columns, self.session_id().alias(name))
 
     def session_id(self) -> Column:
@@ -111,9 +123,8 @@ class Sessionizer:
         parts = F.col(self.user).cast("string"), F.lit("_"), F.col("session_no").cast("string")
         return F.concat(*parts).alias("session_id")
 
-    def _with_number(self, events: DataFrame, numbered: DataFrame) -> DataFrame:
-        numbers = numbered.select(self.user, F.col("slot").alias("_slot"), "session_no")
-        return events.withColumn("_slot", self._slot()).join(numbers, [self.user, "_slot"], "left")
+    def _numbers(self, numbered: DataFrame) -> DataFrame:
+        return numbered.select(self.user, F.col("slot").alias("_slot"), "session_no")
 
     def _slot(self) -> Column:
         return period_number(self.time, max(self.gap_seconds, 1))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from clickstrata.functions.measures import is_type, money, sale_amount, sums
 from clickstrata.functions.utc import day_of
@@ -11,13 +11,13 @@ from clickstrata.plans.incremental import complete_events, deliveries
 from clickstrata.schema import EVENT_SCHEMA, PURCHASE
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable
+from clickstrata.sources.scratch import materialize
 
 _KEYS = ("event_date", "brand")
-_COLUMNS = (
+_TOTALS_SCHEMA = (
     "event_date date, brand string, purchases bigint, late_purchases bigint, revenue double, "
-    "on_time_amount double"
+    "on_time_amount double, month date"
 )
-_LEDGER_SCHEMA = StructType([*EVENT_SCHEMA, StructField("event_date", DateType())])
 
 
 class DailyBrandSales:
@@ -26,41 +26,50 @@ class DailyBrandSales:
     Late purchases go into a ledger that takes each event once, and the late part of a total is
     always summed anew from the ledger. A delivery can therefore be repeated, wholly or after a
     stop at any point. Once late events have been merged into silver itself, call ``rebuild``.
+
+    Both tables are stored by month, since a day of totals would make a tiny file.
     """
 
-    def __init__(self, silver: PartitionedTable, root: str) -> None:
-        def by_day(name: str, schema: StructType) -> PartitionedTable:
-            return PartitionedTable(silver.spark, files.join(root, name), schema, "event_date")
+    def __init__(self, silver_events: DataFrame, root: str) -> None:
+        def by_month(name: str, columns: str) -> PartitionedTable:
+            path, schema = files.join(root, name), StructType.fromDDL(columns)
+            return PartitionedTable(silver_events.sparkSession, path, schema, "month")
 
-        self.silver = silver
-        self.totals = by_day("daily_brand_sales", StructType.fromDDL(_COLUMNS))
-        self.ledger = by_day("late_purchases", _LEDGER_SCHEMA)
+        self.stored_purchases = silver_events.where(is_type(PURCHASE))
+        self.totals = by_month("daily_brand_sales", _TOTALS_SCHEMA)
+        self.ledger = by_month("late_sales", f"{EVENT_SCHEMA.toDDL()}, event_date date, month date")
 
     def read(self) -> DataFrame:
         """Return the current totals."""
-        return self.totals.read().drop("on_time_amount")
+        return self.totals.read().drop("on_time_amount", "month")
 
     def rebuild(self) -> None:
         """Start again from the purchases in silver, with an empty ledger."""
         self.totals.recover()
-        self.ledger.overwrite(self.ledger.read([]))
-        purchases = self.silver.read().where(is_type(PURCHASE))
-        self.totals.overwrite(_totals(_parts(purchases, F.lit(1), sale_amount(), late=False)))
+        if self.ledger.partitions():
+            self.ledger.overwrite(self.ledger.read([]))
+        self.totals.overwrite(_totals(_parts(self.stored_purchases, late=False)))
 
     def apply(self, delivery: DataFrame) -> None:
         """Count the purchases of one raw delivery that are neither in silver nor counted yet."""
         self.totals.recover()
-        purchases = complete_events(delivery.where(is_type(PURCHASE)))
-        purchases = purchases.withColumn("event_date", day_of("event_time"))
-        days = self.totals.partitions_of(purchases)
+        typed = complete_events(delivery.where(is_type(PURCHASE)))
+        purchases = materialize(typed.withColumn("event_date", day_of("event_time")))
+        days = purchases.agg(F.collect_set("event_date")).first()[0]
         if not days:
             return
-        known = self.silver.read(days).unionByName(self.ledger.read(days), allowMissingColumns=True)
-        self.ledger.append(without_known(purchases, known))
-
-        on_time_purchases = F.col("purchases") - F.col("late_purchases")
-        on_time = _parts(self.totals.read(days), on_time_purchases, F.col("on_time_amount"), False)
-        late = _parts(self.ledger.read(days), F.lit(1), sale_amount(), late=True)
+        months = {day.replace(day=1) for day in days}
+        stored = self.stored_purchases.where(F.col("event_date").isin(days))
+        known = stored.unionByName(self.ledger.read(months), allowMissingColumns=True)
+        self.ledger.append(without_known(purchases, known).select("*", _month()))
+
+        on_time = self.totals.read(months).select(
+            *_KEYS,
+            (F.col("purchases") - F.col("late_purchases")).alias("purchases"),
+            F.col("on_time_amount").alias("amount"),
+            F.lit(False).alias("late"),
+        )
+        late = _parts(self.ledger.read(months), late=True)
         self.totals.replace_partitions(_totals(on_time.unionByName(late)))
 
     def apply_all(self, late: DataFrame) -> None:
@@ -69,10 +78,13 @@ class DailyBrandSales:
             self.apply(delivery)
 
 
-def _parts(rows: DataFrame, purchases: Column, amount: Column, late: bool) -> DataFrame:
-    return rows.select(
-        *_KEYS, purchases.alias("purchases"), amount.alias("amount"), F.lit(late).alias("late")
-    )
+def _month() -> Column:
+    return F.trunc("event_date", "month").alias("month")
+
+
+def _parts(purchases: DataFrame, late: bool) -> DataFrame:
+    measures = {"purchases": F.lit(1), "amount": sale_amount(), "late": F.lit(late)}
+    return purchases.withColumns(measures).select(*_KEYS, *measures)
 
 
 def _totals(parts: DataFrame) -> DataFrame:
@@ -82,4 +94,5 @@ def _totals(parts: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_purchases"),
         money(F.sum("amount")).alias("revenue"),
         F.sum(F.when(late, 0.0).otherwise(F.col("amount"))).alias("on_time_amount"),
+        _month(),
     )

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.analytics import funnels, sales, traffic
+from clickstrata.session import side_by_side
 from clickstrata.sources.catalog import quoted, register_tables, write_table
 from clickstrata.sources.partitioned import silver_table
 
@@ -54,9 +55,10 @@ def build_gold(
     are the product, so an unreachable catalog is logged and doesn't fail the job.
     """
     events = silver_table(spark, silver_path).read()
-    silver_rows = events.count()
+    writes = [partial(table.write, events, gold_root) for table in TABLES]
+    silver_rows, *paths = side_by_side(spark, [events.count, *writes])
     log.info("%s holds %d rows", silver_path, silver_rows)
-    folders = {table.name: table.write(events, gold_root) for table in TABLES}
+    folders = {table.name: path for table, path in zip(TABLES, paths, strict=True)}
     try:
         listed = register_tables(spark, database, folders)
         log.info("tables in %s: %s", database, ", ".join(listed))

@@ -7,8 +7,9 @@ the one used before, and a resent event could then no longer be recognised.
 import logging
 from collections.abc import Iterator, Mapping
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import names_where
@@ -24,6 +25,7 @@ from clickstrata.operators.cleaning import (
 from clickstrata.operators.sessions import Sessionizer
 from clickstrata.plans.silver import with_load_columns
 from clickstrata.schema import EVENT_COLUMNS, KEY_COLUMNS
+from clickstrata.session import side_by_side
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable, stored_days
 from clickstrata.sources.scratch import materialize
@@ -45,41 +47,55 @@ def deliveries(late: DataFrame) -> Iterator[tuple[date, DataFrame]]:
         yield day, late.where(F.col("delivered_on") == day).drop("delivered_on")
 
 
-def _set_aside(raw: DataFrame, path: str, more_reasons: Mapping[str, Column]) -> None:
+def _admit(
+    raw: DataFrame, set_aside_path: str, more_reasons: Mapping[str, Column]
+) -> tuple[DataFrame, list[date]]:
+    """Write the unusable rows aside with their reasons; return the other events and their days."""
     reasons = {f"no_{name}": F.isnull(name) for name in REQUIRED_COLUMNS} | dict(more_reasons)
-    judged = type_keeping_raw(raw).select("raw.*", names_where(reasons).alias("reason"))
-    judged.where(F.col("reason") != "").write.parquet(path, mode="overwrite")
+    usable, seen = F.col("reason") == "", Observation()
+    refused = (
+        type_keeping_raw(raw)
+        .withColumn("reason", names_where(reasons))
+        .observe(seen, F.collect_set(F.when(usable, day_of("event_time"))).alias("days"))
+        .where(~usable)
+        .select("raw.*", "reason")
+    )
+    admitted = complete_events(raw).where(names_where(more_reasons) == "")
+    set_aside = partial(refused.write.parquet, set_aside_path, mode="overwrite")
+    events, _ = side_by_side(raw.sparkSession, [partial(materialize, admitted), set_aside])
+    return events, sorted(seen.get["days"])
 
 
 def append_newer(
     silver: PartitionedTable, raw: DataFrame, set_aside_path: str, loaded_at: datetime | None = None
-) -> None:
-    """Append the raw events that are later than everything stored, continuing open sessions.
+) -> list[date]:
+    """Append the raw events that are later than everything stored, and return their days.
 
-    Incomplete rows and rows that aren't later are written to ``set_aside_path`` with the reason;
-    ``merge_late`` can take the latter. The append happens wholly or not at all, and a second run
-    finds nothing later to add.
+    Open sessions and their numbering are continued. Incomplete rows and rows that aren't later are
+    written to ``set_aside_path`` with the reason; ``merge_late`` can take the latter. The append
+    happens wholly or not at all, and a second run finds nothing later to add.
     """
     silver.recover()
     last_day = stored_days(silver)[-1:]
     (stored_until,) = silver.read(last_day).agg(F.max(F.unix_micros("event_time"))).first()
     too_old = F.coalesce(F.unix_micros("event_time") <= F.lit(stored_until), F.lit(False))
-    _set_aside(raw, set_aside_path, {"not_after_stored": too_old})
-
-    newer = materialize(complete_events(raw).where(~too_old))
-    earlier = silver.read().join(newer.select("user_id").distinct(), "user_id", "left_semi")
-    appended = with_load_columns(Sessionizer().assign(newer, earlier), loaded_at)
-    days = silver.partitions_of(with_load_columns(newer))
+    newer, days = _admit(raw, set_aside_path, {"not_after_stored": too_old})
     if days:
-        # At most the last stored day is among them, and its rows are carried over as they are.
-        silver.replace_partitions(silver.read(days).unionByName(appended))
+        sessions = Sessionizer()
+        appended = sessions.assign(newer, sessions.standing(silver.read()))
+        # At most the last stored day is among the days, and its rows are carried over as they are.
+        carried = silver.read(days)
+        silver.replace_partitions(carried.unionByName(with_load_columns(appended, loaded_at)))
     log.info("appended to %d days of %s", len(days), silver.path)
+    return days
 
 
-def _common_session_id() -> Column:
-    """Aggregate: ``common_id``, the session id if all rows have the same one, else null."""
-    least, greatest = F.min("session_id"), F.max("session_id")
-    return F.when(F.every(F.isnotnull("session_id")) & (least == greatest), least).alias("common_id")
+def _stored_session_no() -> Column:
+    """Aggregate: ``stored_no``, the session number if all rows have the id made from that one."""
+    number = F.substring_index("session_id", "_", -1).try_cast("bigint")
+    stored = F.when(F.col("session_id") == F.concat_ws("_", "user_id", number), number)
+    agree = (F.count(stored) == F.count("*")) & (F.min(stored) == F.max(stored))
+    return F.when(agree, F.min(stored)).alias("stored_no")
 
 
 def merge_late(
@@ -91,21 +107,21 @@ def merge_late(
     without a new or renumbered row aren't touched. Merging a delivery again changes nothing.
     """
     silver.recover()
-    _set_aside(raw, set_aside_path, {})
-    delivered = with_load_columns(complete_events(raw), loaded_at)
-    unseen = materialize(without_known(delivered, silver.read(silver.partitions_of(delivered))))
+    delivered, delivered_days = _admit(raw, set_aside_path, {})
+    unseen = materialize(without_known(delivered, silver.read(delivered_days)))
 
     def with_unseen(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(unseen, allowMissingColumns=True)
+        return stored.unionByName(with_load_columns(unseen, loaded_at), allowMissingColumns=True)
 
+    # Spark moves this join in front of the aggregation if the delivery is small enough to
+    # broadcast. Otherwise only slots are shuffled by user, never events.
     sessions = Sessionizer()
-    users = unseen.select("user_id").distinct()
-    affected = with_unseen(silver.read().join(users, "user_id", "left_semi"))
-    slots = materialize(sessions.number(sessions.slots(affected, _common_session_id())))
-    outdated = slots.where(~F.col("common_id").eqNullSafe(sessions.session_id()))
+    all_slots = sessions.slots(with_unseen(silver.read()), _stored_session_no())
+    slots = materialize(sessions.number(all_slots.join(unseen, "user_id", "left_semi")))
+    outdated = slots.where(~F.col("stored_no").eqNullSafe(F.col("session_no")))
     days = silver.partitions_of(outdated.select(day_of("start_time").alias("event_date")))
     if days:
-        rows = sessions.look_up(with_unseen(silver.read(days)), slots, "new_id")
+        rows = sessions.look_up(with_unseen(silver.read(days)), outdated, "new_id")
         silver.replace_partitions(rows.withColumn("session_id", F.coalesce("new_id", "session_id")))
     log.info("rewrote %d days of %s", len(days), silver.path)
     return days

@@ -3,6 +3,8 @@
 Each query runs its job in a fresh scratch lake and returns what the job stored there.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from clickstrata.plans.silver import build_silver
 from clickstrata.sources import exports, history
 from clickstrata.sources.history import BASELINE, OPTIMIZED
 from clickstrata.sources.partitioned import PartitionedTable, read_days, silver_table, stored_days
-from clickstrata.sources.scratch import scratch_folder
+from clickstrata.sources.scratch import scratch_folder, temporary_folder
 from clickstrata.sources.tables import load
 
 
@@ -25,10 +27,11 @@ def _lake(spark: SparkSession) -> Lake:
     return Lake.under(scratch_folder(spark, "lake"))
 
 
-def _csv_export(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_folder(spark, "export")
-    exports.write_csv(load(spark, data_dir, "raw_events"), path)
-    return path
+@contextmanager
+def _csv_export(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with temporary_folder(spark, "export") as path:
+        exports.write_csv(load(spark, data_dir, "raw_events"), path)
+        yield path
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> PartitionedTable:
@@ -45,7 +48,8 @@ def _written(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataF
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, landed unchanged in bronze."""
     bronze = _lake(spark).bronze
-    land_export(spark, _csv_export(spark, data_dir), bronze)
+    with _csv_export(spark, data_dir) as source:
+        land_export(spark, source, bronze)
     return exports.read_bronze(spark, bronze)
 
 
@@ -71,16 +75,18 @@ def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table built from the raw export, without its load time."""
-    lake, bronze = _lake(spark), _csv_export(spark, data_dir)
-    build_silver(spark, bronze, lake.silver, lake.history, OPTIMIZED, optimize=True)
+    lake = _lake(spark)
+    with _csv_export(spark, data_dir) as bronze:
+        build_silver(spark, bronze, lake.silver, lake.history, OPTIMIZED, optimize=True)
     return silver_table(spark, lake.silver).read().drop("ingestion_ts")
 
 
 def silver_variant_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured step durations of the silver job without and with its optimization."""
-    lake, bronze = _lake(spark), _csv_export(spark, data_dir)
-    build_silver(spark, bronze, lake.silver, lake.history, BASELINE)
-    build_silver(spark, bronze, lake.silver, lake.history, OPTIMIZED, optimize=True)
+    lake = _lake(spark)
+    with _csv_export(spark, data_dir) as bronze:
+        build_silver(spark, bronze, lake.silver, lake.history, BASELINE)
+        build_silver(spark, bronze, lake.silver, lake.history, OPTIMIZED, optimize=True)
     return timings.compare_runs(history.read_history(spark, lake.history))
 
 
@@ -88,8 +94,8 @@ def silver_month_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that appending the raw export adds to stored silver."""
     silver, now = _stored_silver(spark, data_dir), datetime.now(UTC)
     raw = load(spark, data_dir, "raw_events")
-    incremental.append_newer(silver, raw, scratch_folder(spark, "set-aside"), now)
-    return silver.read().where(F.col("ingestion_ts") == now).drop("ingestion_ts")
+    days = incremental.append_newer(silver, raw, scratch_folder(spark, "set-aside"), now)
+    return silver.read(days).where(F.col("ingestion_ts") == now).drop("ingestion_ts")
 
 
 def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +137,7 @@ def gold_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per brand after the purchases of all late deliveries are upserted."""
-    sales = DailyBrandSales(_stored_silver(spark, data_dir), scratch_folder(spark, "gold"))
+    sales = DailyBrandSales(load(spark, data_dir, "silver_events"), scratch_folder(spark, "gold"))
     sales.rebuild()
     sales.apply_all(load(spark, data_dir, "late_events"))
     return sales.read()
@@ -140,7 +146,8 @@ def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold funnel after the raw export has gone through all three layers."""
     lake = _lake(spark)
-    run_daily(spark, _csv_export(spark, data_dir), lake, retry_delay_seconds=0)
+    with _csv_export(spark, data_dir) as source:
+        run_daily(spark, source, lake, retry_delay_seconds=0)
     return spark.read.parquet(f"{lake.gold}/{gold.FUNNEL.name}")
 
 

@@ -71,13 +71,15 @@ def build_silver(
     """
     files.require_apart(spark, bronze_path, silver_path)
     watch = Stopwatch(JOB_NAME, label)
-    keyed = drop_null_keys(type_events(read_bronze(spark, bronze_path, multiline)))
+    typed = type_events(read_bronze(spark, bronze_path, multiline))
     watch.lap("list_bronze")
 
     with ExitStack() as tuning:
         if optimize:
             tuning.enter_context(settings(spark, _OPTIMIZED_SETTINGS))
-            tuning.enter_context(cached(keyed))
+            # The key check comes after the cache; before it, Spark would parse the keys twice.
+            tuning.enter_context(cached(typed))
+        keyed = drop_null_keys(typed)
         policy = NullPolicy.measure(keyed)
         log.info(
             "%d rows pass the key check; %.2f%% have no price; action: %s",

@@ -1,10 +1,15 @@
 """Building a Spark session for the command line, and scoped changes to a running one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 def session_options(s3_endpoint: str | None = None, metastore: str | None = None) -> dict[str, str]:
     """Return Spark settings for the jobs, with an optional object store and Hive metastore.
@@ -61,3 +66,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    All of them have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,6 +1,8 @@
 """Working tables in the cluster's shared checkpoint folder. They outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickstrata-"))
     return context.getCheckpointDir()
@@ -31,6 +33,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.new_folder(spark, checkpoint_root(spark), purpose, until_exit=True)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Create a fresh shared folder that lasts as long as the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files.remove_own(spark, folder)
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

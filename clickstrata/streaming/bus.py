@@ -5,6 +5,7 @@ modification times.
 """
 
 import time
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,28 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def write_topic(messages: DataFrame, folder: str, file_count: int) -> None:
-    """Store archived messages as a topic folder that streams them in the order of arrival."""
+    """Store archived messages in an empty folder, as a topic that streams them as they arrived.
+
+    The order rests on modification times, so the folder must be on a file system that can set them.
+    """
     spark = messages.sparkSession
     in_order = messages.repartitionByRange(file_count, "received_at", "msg_offset")
-    in_order.write.parquet(folder, mode="overwrite")
-    written = files.data_files(spark, folder)
-    first_ms = (int(time.time()) - len(written)) * 1000
-    for position, entry in enumerate(sorted(written, key=lambda e: int(e.name.split("-")[1]))):
+    in_order.write.parquet(folder, mode="append")
+
+    def by_range() -> list[files.Entry]:
+        return sorted(files.data_files(spark, folder), key=lambda e: int(e.name.split("-")[1]))
+
+    first_ms = (int(time.time()) - file_count) * 1000
+    for position, entry in enumerate(by_range()):
         files.set_modified(spark, entry.path, first_ms + 10 * position)
+    if any(early.modified_ms >= late.modified_ms for early, late in pairwise(by_range())):
+        raise OSError(f"{folder} can't keep files in order by their modification times")
+
+
+def mentioning(messages: DataFrame, word: str) -> DataFrame:
+    """Keep the messages that may hold a word, plainly or escaped, and spare decoding the others."""
+    payload = F.col("payload")
+    return messages.where(payload.contains(word) | payload.contains("\\u"))
 
 
 def bus_events(messages: DataFrame) -> DataFrame:

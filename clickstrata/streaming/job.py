@@ -14,9 +14,6 @@ from clickstrata.session import settings
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable
 
-# Merge a user's sessions in each task before the shuffle, so that a crawler arrives as few rows.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 @dataclass(frozen=True)
 class LiveJob(ABC):
@@ -28,6 +25,9 @@ class LiveJob(ABC):
     spark: SparkSession
     root: str
 
+    # A batch without messages has nothing to store, unless the watermark releases rows.
+    stream_settings: ClassVar = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     @abstractmethod
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Describe the computation and its sink."""
@@ -43,7 +43,7 @@ class LiveJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-        with settings(self.spark, _STREAM_SETTINGS):
+        with settings(self.spark, self.stream_settings):
             return writer.start()
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
@@ -71,6 +71,11 @@ class AppendingJob(LiveJob):
 
     columns: ClassVar[str]
 
+    # Each task merges a user's sessions before the shuffle, so that a crawler arrives as few rows.
+    stream_settings: ClassVar = {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
+
     @abstractmethod
     def final_rows(self, messages: DataFrame) -> DataFrame:
         """Describe the stream of final rows."""

@@ -14,7 +14,7 @@ from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.schema import LATENESS_SECONDS, PURCHASE, VIEW
 from clickstrata.session import cached
 from clickstrata.sources.partitioned import PartitionedTable
-from clickstrata.streaming.bus import bus_events, timely_events
+from clickstrata.streaming.bus import bus_events, mentioning, timely_events
 from clickstrata.streaming.job import LiveJob
 
 
@@ -32,7 +32,7 @@ class SlidingSales(LiveJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Upsert the changed windows."""
-        events = timely_events(messages, self.lateness_seconds)
+        events = timely_events(mentioning(messages, PURCHASE), self.lateness_seconds)
         totals = sliding_sales(events, self.window_seconds, self.slide_seconds)
         by_day = totals.withColumn("day", day_of("window_start"))
         return by_day.writeStream.outputMode("update").foreachBatch(self._store)
@@ -63,9 +63,9 @@ class TopBrands(LiveJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Upsert the changed brand totals and refresh the board."""
-        sales = timely_events(messages, self.lateness_seconds).where(is_type(PURCHASE))
+        events = timely_events(mentioning(messages, PURCHASE), self.lateness_seconds)
         totals = (
-            fill_unknown(sales)
+            fill_unknown(events.where(is_type(PURCHASE)))
             .groupBy(F.window("event_time", "1 hour"), "brand")
             .agg(F.count("*").alias("purchases"), revenue())
             .withColumns({"hour_start": F.col("window.start"), "day": day_of("window.start")})

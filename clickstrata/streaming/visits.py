@@ -87,13 +87,19 @@ class HourlyFunnel(AppendingJob):
         return totals.select(hour, *counts, "users", *view_rates())
 
 
+def _seconds_below(second: Column) -> Column:
+    """Return a mask with one bit set for each second of a minute that lies below this one."""
+    within = F.greatest(F.least(second, F.lit(MINUTE)), F.lit(0)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), within) - 1
+
+
 @dataclass(frozen=True)
 class AbandonedCarts(AppendingJob):
     """An alert for each carted product that the user doesn't buy within the waiting time.
 
-    Carts are outer-joined to purchases, and Spark releases an unmatched cart once the watermark
-    rules out a match. Both sides are deduplicated first, which limits a user's rows for one
-    product to one per second.
+    Carts are never paired with purchases. For each user, product and minute the state holds two
+    bit masks: the seconds with a cart, and the seconds whose carts a purchase settles. Repeats and
+    the order of arrival can't change a mask. A minute's alerts go out when its last cart is due.
     """
 
     wait_seconds: int = 30 * MINUTE
@@ -102,30 +108,40 @@ class AbandonedCarts(AppendingJob):
     columns = "user_id bigint, product_id bigint, cart_time timestamp, due_time timestamp"
 
     def final_rows(self, messages: DataFrame) -> DataFrame:
-        """Keep the carts that leave the join without a purchase."""
-        events = timely_events(messages, self.lateness_seconds)
-        identified = F.isnotnull("user_id") & F.isnotnull("product_id")
+        """Aggregate the masks in windows that reach from a minute to the end of its wait."""
+        wanted = is_type(CART, PURCHASE) & F.isnotnull("user_id") & F.isnotnull("product_id")
+        reach = F.window("event_time", f"{MINUTE + self.wait_seconds} seconds", "1 minute")
+        second = F.unix_seconds("event_time") - F.unix_seconds("window.start")
 
-        def distinct_of(event_type: str) -> DataFrame:
-            wanted = events.where(after_watermark(is_type(event_type) & identified))
-            return wanted.select("user_id", "product_id", "event_time").dropDuplicates()
+        def mask(event_type: str, seconds_back: int) -> Column:
+            covered = _seconds_below(second + 1) - _seconds_below(second - seconds_back)
+            return F.bit_or(F.when(is_type(event_type), covered).otherwise(0))
 
-        carts = distinct_of(CART).withColumnRenamed("event_time", "cart_time")
-        purchases = distinct_of(PURCHASE).toDF("buyer_id", "bought_id", "bought_at")
-        settles = [
-            F.col("buyer_id") == F.col("user_id"),
-            F.col("bought_id") == F.col("product_id"),
-            F.col("bought_at").between(F.col("cart_time"), self._due_time()),
-        ]
-        return self._alerts(carts.join(purchases, settles, "left").where(F.isnull("bought_at")))
+        return self._alerts(
+            timely_events(messages, self.lateness_seconds)
+            .where(after_watermark(wanted))
+            .select("user_id", "product_id", "event_type", "event_time", reach)
+            .where(is_type(PURCHASE) | (second < MINUTE))
+            .groupBy("window", "user_id", "product_id")
+            .agg(mask(CART, 0).alias("carted"), mask(PURCHASE, self.wait_seconds).alias("settled"))
+        )
 
     def from_state(self, read_state: Callable[..., DataFrame]) -> DataFrame:
-        """Return the carts in the join's state that no purchase has matched so far."""
-        carts = read_state(storeName="left-keyWithIndexToValue").select("value.*")
-        return self._alerts(carts.where(~F.col("matched")))
+        """Return the waiting carts that no purchase has settled so far."""
+        state = _named_value(read_state(), "carted bigint, settled bigint")
+        return self._alerts(state.select("key.*", "value.*"))
 
-    def _due_time(self) -> Column:
-        return F.col("cart_time") + F.expr(f"INTERVAL {self.wait_seconds:d} SECONDS")
-
-    def _alerts(self, carts: DataFrame) -> DataFrame:
-        return carts.select("user_id", "product_id", "cart_time", self._due_time().alias("due_time"))
+    def _alerts(self, minutes: DataFrame) -> DataFrame:
+        unsettled = F.col("carted").bitwiseAND(F.bitwise_not("settled"))
+        cart_second = F.unix_seconds("window.start") + F.col("second")
+        return (
+            minutes.where(unsettled != 0)
+            .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(MINUTE - 1))))
+            .where(F.bit_get(unsettled, F.col("second")) == 1)
+            .select(
+                "user_id",
+                "product_id",
+                F.timestamp_seconds(cart_second).alias("cart_time"),
+                F.timestamp_seconds(cart_second + self.wait_seconds).alias("due_time"),
+            )
+        )
