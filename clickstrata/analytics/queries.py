@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.analytics import (
+    audits,
     cross_selling,
     funnels,
     journeys,
@@ -75,6 +76,26 @@ def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.message_delays(load(spark, data_dir, "bus_messages"))
 
 
+def silver_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events whose session isn't the one that the 30-minute rule gives, by day."""
+    return audits.session_audit(_silver(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices ten times off their product's median, with the revenue that they add."""
+    return audits.price_outliers(_silver(spark, data_dir))
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of brands, with the usual one and the revenue that they split off."""
+    return audits.brand_spellings(_silver(spark, data_dir))
+
+
+def funnel_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold funnel over the accounts that aren't crawlers."""
+    return funnels.funnel(users.without_crawlers(_silver(spark, data_dir)))
+
+
 def funnel_step_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall conversion between views, carts and purchases."""
     return funnels.step_rates(_silver(spark, data_dir))

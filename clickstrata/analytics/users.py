@@ -15,6 +15,9 @@ from clickstrata.sources.scratch import materialize
 # The lengths, in days, of the periods over which active users are counted.
 ACTIVITY_SPANS = (1, 7, 30)
 
+# An account that never buys is taken for a crawler from this many events on one day.
+CRAWLER_DAILY_EVENTS = 50
+
 
 def rfm_scores(events: DataFrame) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend.
@@ -161,15 +164,25 @@ def _busiest_hours(events: DataFrame) -> DataFrame:
     return levels.groupBy("user_id").agg(F.max("level").alias("busiest_hour_events"))
 
 
-def crawlers(events: DataFrame, min_daily_events: int = 50) -> DataFrame:
-    """List the accounts that never buy but reach the given number of events on some day."""
-    suspects = materialize(
+def crawler_accounts(events: DataFrame, min_daily_events: int = CRAWLER_DAILY_EVENTS) -> DataFrame:
+    """Find the accounts that never buy but reach the given number of events on some day."""
+    return materialize(
         events.groupBy("user_id", "event_date")
         .agg(F.count("*").alias("events"), count_type(PURCHASE).alias("purchases"))
         .groupBy("user_id")
         .agg(*sums("events", "purchases"), F.max("events").alias("busiest_day_events"))
         .where((F.col("purchases") == 0) & (F.col("busiest_day_events") >= min_daily_events))
     )
+
+
+def without_crawlers(events: DataFrame, min_daily_events: int = CRAWLER_DAILY_EVENTS) -> DataFrame:
+    """Keep the events of all other accounts."""
+    return lookup(events, crawler_accounts(events, min_daily_events), ["user_id"], "left_anti")
+
+
+def crawlers(events: DataFrame, min_daily_events: int = CRAWLER_DAILY_EVENTS) -> DataFrame:
+    """Describe each crawler: its share of the events, its products and its busiest day and hour."""
+    suspects = crawler_accounts(events, min_daily_events)
     theirs = lookup(events, suspects, ["user_id"], "left_semi")
     products = theirs.groupBy("user_id").agg(F.count_distinct("product_id").alias("products"))
     share = F.col("events") / events.agg(F.count("*")).scalar()

@@ -15,6 +15,7 @@ from clickstrata.models import queries as model_queries
 from clickstrata.plans import bronze, compaction, gates, gold, incremental, medallion, silver
 from clickstrata.plans import queries as job_queries
 from clickstrata.plans.daily_sales import DailyBrandSales
+from clickstrata.plans.erasure import erase_users
 from clickstrata.session import build_session
 from clickstrata.sources import exports, history
 from clickstrata.sources.partitioned import read_days, silver_table
@@ -89,6 +90,11 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     incremental.merge_late(silver_table(spark, args.silver), raw, args.set_aside)
 
 
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove from silver the accounts in a Parquet table with the column user_id."""
+    erase_users(silver_table(spark, args.silver), spark.read.parquet(args.users))
+
+
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite the fragmented days of silver into large files."""
     return compaction.compact(silver_table(spark, args.silver), args.target_mb * 2**20)
@@ -188,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--multiline", **multiline)
     command("append", _append, "source", "silver", "set_aside")
     command("merge", _merge, "source", "silver", "set_aside")
+    command("erase", _erase, "silver", "users")
     option = command("compact", _compact, "silver")
     option("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
     option = command("activity", _activity, "silver")

@@ -163,7 +163,7 @@ def _singletons(edges: DataFrame) -> DataFrame:
 def _merged(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their communities."""
     targets = members.select(F.col("node").alias(name), F.col("community").alias("target"))
-    return rows.join(targets, name).withColumn(name, F.col("target")).drop("target")
+    return rows.join(targets, name).withColumn(name, F.col("target")).select(*rows.columns)
 
 
 def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:

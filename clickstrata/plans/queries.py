@@ -10,10 +10,11 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.analytics import funnels, timings
+from clickstrata.analytics import funnels, timings, users
 from clickstrata.plans import gates, gold, incremental
 from clickstrata.plans.bronze import land_export
 from clickstrata.plans.daily_sales import DailyBrandSales
+from clickstrata.plans.erasure import erase_users
 from clickstrata.plans.medallion import Lake, run_daily
 from clickstrata.plans.silver import build_silver
 from clickstrata.sources import exports, history
@@ -45,6 +46,13 @@ def _written(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataF
     return spark.read.parquet(table.write(events, scratch_folder(spark, "gold")))
 
 
+def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = scratch_folder(spark, "timings")
+    history.import_history(load(spark, data_dir, "step_timings"), path)
+    # A run always names its job and step, so a null here is an empty name that CSV has blurred.
+    return history.read_history(spark, path).fillna("", ["job", "step"])
+
+
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, landed unchanged in bronze."""
     bronze = _lake(spark).bronze
@@ -106,6 +114,13 @@ def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().withColumn("inserted", F.col("ingestion_ts") == now).drop("ingestion_ts")
 
 
+def silver_crawler_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity in stored silver after the crawlers' accounts have been erased from it."""
+    silver = _stored_silver(spark, data_dir)
+    erase_users(silver, users.crawler_accounts(silver.read()))
+    return funnels.activity(silver.read(), ["event_date"])
+
+
 def silver_date_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity by day and type in the last seven days of stored silver, read from those alone."""
     silver = _stored_silver(spark, data_dir)
@@ -162,7 +177,9 @@ def timing_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest baseline and optimized duration of every step in the history, with the gain."""
-    path = scratch_folder(spark, "timings")
-    history.import_history(load(spark, data_dir, "step_timings"), path)
-    # A run always names its job and step, so a null here is an empty name that CSV has blurred.
-    return timings.compare_runs(history.read_history(spark, path).fillna("", ["job", "step"]))
+    return timings.compare_runs(_stored_history(spark, data_dir))
+
+
+def run_comparison_all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison with a column of durations for every label in the history."""
+    return timings.compare_all_labels(_stored_history(spark, data_dir))

@@ -1,7 +1,7 @@
 """Replaying a CSV export onto the bus at a bounded pace, to feed or backfill the live jobs."""
 
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ class Replay(LiveJob):
         for parcel in files.data_files(self.spark, outbox):
             if parcel.name in sizes:
                 files.move(self.spark, parcel.path, files.join(self.topic, parcel.name))
-                time.sleep(sizes[parcel.name] / self.rows_per_second)
+                sleep(sizes[parcel.name] / self.rows_per_second)
 
     def _pack(self, payloads: DataFrame, earlier_parcels: DataFrame, outbox: str) -> DataFrame:
         sent, next_offset = earlier_parcels.agg(

@@ -1,7 +1,9 @@
 """Comparing results as unordered rows, and running the SQL statements in DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -19,6 +21,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(map(plain, row)) for row in frame.collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
