@@ -28,6 +28,8 @@ def learn_vectors(
 ) -> DataFrame:
     """Return a ``vector`` of unit length for every ``node``; similar contexts give similar ones."""
     numbered = materialize(with_position(nodes, ["node"], "id"))
+    if numbered.isEmpty():
+        return numbered.select("node", F.lit(None).cast("array<float>").alias("vector"))
 
     def ids(end: str) -> DataFrame:
         return numbered.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))

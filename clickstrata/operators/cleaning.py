@@ -2,9 +2,10 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,15 @@ from clickstrata.schema import EVENT_COLUMNS, KEY_COLUMNS, UNKNOWN
 DROP_BELOW = 0.05
 
 
+@lru_cache(maxsize=1)
+def _typed_columns(context: SparkContext) -> dict[str, Column]:
+    """Build the parsers once per application; it takes thousands of calls into the JVM."""
+    return {name: parse_field(name) for name in EVENT_COLUMNS}
+
+
 def type_events(raw: DataFrame) -> DataFrame:
     """Give the nine event columns their types. Unreadable values become null; no row is lost."""
-    return raw.withColumns({name: parse_field(name) for name in EVENT_COLUMNS})
+    return raw.withColumns(_typed_columns(raw.sparkSession.sparkContext))
 
 
 def type_keeping_raw(raw: DataFrame) -> DataFrame:
@@ -89,14 +96,14 @@ class NullPolicy:
         drop_below: float = DROP_BELOW,
         rank_error: float = 0.005,
     ) -> "NullPolicy":
-        """Find the row count, the null count and the approximate median in a single pass."""
+        """Count the rows and the nulls and, only if it will be used, estimate the median."""
+        rows, nulls = events.agg(F.count("*"), F.count_if(F.isnull(column))).first()
+        policy = cls(column, rows, nulls, drop_below=drop_below)
+        if policy.action != "fill":
+            return policy
         known = F.when(~F.isnan(column), F.col(column))
-        rows, nulls, median = events.agg(
-            F.count("*"),
-            F.count_if(F.isnull(column)),
-            F.percentile_approx(known, 0.5, round(1 / rank_error)),
-        ).first()
-        return cls(column, rows, nulls, median, drop_below)
+        (median,) = events.agg(F.percentile_approx(known, 0.5, round(1 / rank_error))).first()
+        return replace(policy, median=median)
 
     @property
     def null_rate(self) -> float:

@@ -11,9 +11,11 @@ Pauses are measured in whole seconds, and one of exactly the gap stays inside th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrata.functions.utc import period_number
+from clickstrata.functions.utc import day_of, period_number
 from clickstrata.operators.joins import lookup
+from clickstrata.operators.layout import DayLanes
 from clickstrata.schema import SESSION_GAP_SECONDS
+from clickstrata.sources.scratch import materialize
 
 # A slot with more events than this is too large to send to one task with its repeats.
 CROWDED_SLOT_EVENTS = 10_000
@@ -34,6 +36,7 @@ class Sessionizer:
         if gap_seconds < 0:
             raise ValueError("the gap can't be negative")
         self.gap_seconds, self.user, self.time = gap_seconds, user, time
+        self._slot_seconds = max(gap_seconds, 1)
 
     def assign(self, events: DataFrame, standing: DataFrame | None = None) -> DataFrame:
         """Add ``session_id`` to every event: the user, ``_`` and the session's number from 1.
@@ -51,26 +54,37 @@ class Sessionizer:
         )
 
     def assign_distinct(self, events: DataFrame, crowded: int = CROWDED_SLOT_EVENTS) -> DataFrame:
-        """Return the rows of ``assign(events.distinct())`` with one shuffle of them, not two.
+        """Return ``assign(events.distinct())``, arranged by day, with one shuffle instead of three.
 
-        Copies of an event share a slot, so the join with the slots has already brought them
-        together. Only users with a crowded slot take the longer way, on which copies are merged
-        before they travel. Finding those users is an extra pass, so the events should be cached.
+        Events and numbered slots travel to the same lanes of days. Copies of an event share a
+        slot, so they meet there as well. Only users with a crowded slot take the longer way, on
+        which copies are merged before they travel. The events are read twice and should be cached.
         """
-        slots = self.slots(events)
-        busy = slots.where(F.col("events") > crowded).select(self.user).distinct()
+        numbered = materialize(
+            self.number(self.slots(events)).select(self.user, "slot", "events", "session_no")
+        )
+        busy = numbered.where(F.col("events") > crowded).select(self.user).distinct()
         busy_users = [user for (user,) in busy.take(_MAX_LISTED_USERS + 1)]
+
+        def longer_way(rows: DataFrame) -> DataFrame:
+            dated = self.look_up(rows.distinct(), numbered).withColumn("_day", day_of(self.time))
+            return dated.hint("rebalance", "_day").drop("_day")
+
         if len(busy_users) > _MAX_LISTED_USERS:
-            return self.assign(events.distinct())
-        is_busy, numbered = F.col(self.user).isin(busy_users).eqNullSafe(True), self.number(slots)
+            return longer_way(events)
+        is_busy, keys = F.col(self.user).isin(busy_users).eqNullSafe(True), [self.user, "_slot"]
+        slots = numbered.where(~is_busy).withColumnRenamed("slot", "_slot")
+        day = day_of(F.timestamp_seconds(F.col("_slot") * self._slot_seconds))
+        lanes = DayLanes(events.sparkSession, dict(slots.groupBy(day).sum("events").collect()))
+        # A lane's size is limited, so its slots fit into a hash table and nothing needs sorting.
+        numbers = lanes.spread(slots.drop("events"), day, keys).hint("shuffle_hash")
         ordinary = (
-            events.where(~is_busy)
-            .withColumn("_slot", self._slot())
-            .join(self._numbers(numbered), [self.user, "_slot"], "left")
+            lanes.spread(events.where(~is_busy).withColumn("_slot", self._slot()), day, keys)
+            .join(numbers, [*keys, "lane"], "left")
             .distinct()
             .select(*events.columns, self.session_id())
         )
-        return ordinary.unionByName(self.look_up(events.where(is_busy).distinct(), numbered))
+        return ordinary.unionByName(longer_way(events.where(is_busy))) if busy_users else ordinary
 
     def spans(self, events: DataFrame) -> DataFrame:
         """Return one row per session, with its number, id, start, end and number of events."""
@@ -115,7 +129,8 @@ class Sessionizer:
     ) -> DataFrame:
         """Add the session id of each event's numbered slot; null if the slot isn't listed."""
         slotted = events.withColumn("_slot", self._slot())
-        found = lookup(slotted, self._numbers(numbered), [self.user, "_slot"], "left")
+        numbers = numbered.select(self.user, F.col("slot").alias("_slot"), "session_no")
+        found = lookup(slotted, numbers, [self.user, "_slot"], "left")
         return found.select(*events.columns, self.session_id().alias(name))
 
     def session_id(self) -> Column:
@@ -123,11 +138,8 @@ class Sessionizer:
         parts = F.col(self.user).cast("string"), F.lit("_"), F.col("session_no").cast("string")
         return F.concat(*parts).alias("session_id")
 
-    def _numbers(self, numbered: DataFrame) -> DataFrame:
-        return numbered.select(self.user, F.col("slot").alias("_slot"), "session_no")
-
     def _slot(self) -> Column:
-        return period_number(self.time, max(self.gap_seconds, 1))
+        return period_number(self.time, self._slot_seconds)
 
 
 def opens_session(last_seen: Column, time: Column, gap_seconds: int) -> Column:

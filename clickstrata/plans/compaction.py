@@ -4,10 +4,10 @@ import logging
 from datetime import date
 from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstrata.operators.layout import day_table
 from clickstrata.schema import EVENT_COLUMNS
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable
@@ -24,11 +24,8 @@ def _file_sizes(silver: PartitionedTable) -> dict[date, list[int]]:
     }
 
 
-def _by_day(spark: SparkSession, days: list[date], **columns: list[int]) -> DataFrame:
-    """Make a table of one row per day, which the calendar keeps small enough to broadcast."""
-    numbers = {name: pa.array(values, pa.int64()) for name, values in columns.items()}
-    table = pa.table({"event_date": pa.array(days, pa.date32()), **numbers})
-    return F.broadcast(spark.createDataFrame(table))
+def _rows_per_day(events: DataFrame) -> dict[date, int]:
+    return dict(events.groupBy("event_date").count().collect())
 
 
 def files_wanted(sizes: list[int], target_bytes: int) -> int | None:
@@ -42,7 +39,9 @@ def files_wanted(sizes: list[int], target_bytes: int) -> int | None:
 
 def _rewrite(silver: PartitionedTable, wanted: dict[date, int]) -> None:
     *first_files, all_files = accumulate(wanted.values(), initial=0)
-    plan = _by_day(silver.spark, list(wanted), files=list(wanted.values()), first_file=first_files)
+    plan = day_table(
+        silver.spark, "event_date", list(wanted), files=[*wanted.values()], first_file=first_files
+    )
     originals = silver.read(wanted)
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
@@ -51,8 +50,7 @@ def _rewrite(silver: PartitionedTable, wanted: dict[date, int]) -> None:
         return spread.sortWithinPartitions("event_date", "event_time")
 
     def check_counts(staged: DataFrame) -> None:
-        before, after = (dict(t.groupBy("event_date").count().collect()) for t in (originals, staged))
-        if before != after:
+        if _rows_per_day(staged) != _rows_per_day(originals):
             raise RuntimeError(f"rows per day changed while {silver.path} was being compacted")
 
     silver.replace_partitions(originals, one_task_per_file, check_counts)
@@ -72,8 +70,9 @@ def compact(silver: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) ->
     log.info("compacted %d of %d days in %s", len(wanted), len(before), silver.path)
 
     after = _file_sizes(silver)
-    file_counts = _by_day(
+    file_counts = day_table(
         silver.spark,
+        "event_date",
         list(before),
         files_before=[len(sizes) for sizes in before.values()],
         files_after=[len(after[day]) for day in before],

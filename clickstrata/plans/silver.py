@@ -27,12 +27,8 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "silver_transform"
 
-# Compressing the short-lived cache costs more than parsing the CSV. A hash join spares sorting the
-# events, and Spark picks it only after it has seen that every partition of slots is this small.
-_OPTIMIZED_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+# Compressing the short-lived cache would cost more than parsing the CSV again.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def with_load_columns(events: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -66,8 +62,8 @@ def build_silver(
     """Rebuild silver from bronze, record the timings under a label, and return the price policy.
 
     With ``optimize`` the CSV is parsed once, the typed rows are kept on the executors for the
-    later passes, and repeats and sessions share a shuffle. Without it every pass reads bronze
-    again, which is slower but needs no room for a copy. The result is the same.
+    later passes, and one shuffle serves repeats, sessions and the layout by day. Without it every
+    pass reads bronze again, which is slower but needs no room for a copy. The result is the same.
     """
     files.require_apart(spark, bronze_path, silver_path)
     watch = Stopwatch(JOB_NAME, label)
@@ -76,7 +72,7 @@ def build_silver(
 
     with ExitStack() as tuning:
         if optimize:
-            tuning.enter_context(settings(spark, _OPTIMIZED_SETTINGS))
+            tuning.enter_context(settings(spark, _PLAIN_CACHE))
             # The key check comes after the cache; before it, Spark would parse the keys twice.
             tuning.enter_context(cached(typed))
         keyed = drop_null_keys(typed)
@@ -89,7 +85,8 @@ def build_silver(
         )
         watch.lap("check_prices")
 
-        silver_table(spark, silver_path).overwrite(_refine(keyed, policy, one_shuffle=optimize))
+        refined = _refine(keyed, policy, one_shuffle=optimize)
+        silver_table(spark, silver_path).overwrite(refined, arranged=optimize)
         watch.lap("write_silver")
 
     watch.record(spark, history_path)

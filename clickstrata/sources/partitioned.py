@@ -61,9 +61,9 @@ class PartitionedTable:
         """Make the table readable before its first rows arrive."""
         files.ensure_folder(self.spark, self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(self._balanced(rows), "overwrite", "static")
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the whole table. Rows that are ``arranged`` by partition need no shuffle."""
+        self._write(rows if arranged else self._balanced(rows), "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""

@@ -1,9 +1,7 @@
 """Comparing results as unordered rows, and running the SQL statements in DuckDB."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -22,10 +20,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """Return the physical plan with the details of every operator."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """Return the text that ``explain("formatted")`` would print."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -16,7 +16,9 @@ TEST_OPTIONS = {
     # A zone 5:45 hours off UTC shows any result that leans on the session's zone.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     # The tests run many small queries, so quick compilation beats fast code.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+    ),
     "spark.driver.memory": "4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -37,7 +39,7 @@ def spark(spark_options, tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    builder = SparkSession.builder.master("local[4]")
+    builder = SparkSession.builder.master("local[8]")
     session = builder.config(map=TEST_OPTIONS | folders | spark_options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
