@@ -10,7 +10,14 @@ from clickstrata.functions.parsing import PARSERS, parse_text, parse_time
 from clickstrata.functions.payloads import decode_payload
 from clickstrata.functions.rules import any_null, bad_price, bad_type, funnel_narrows
 from clickstrata.functions.utc import HOUR, day_of, period_start
-from clickstrata.operators.cleaning import NullPolicy, drop_null_keys, fill_unknown, type_events
+from clickstrata.operators.cleaning import (
+    NullPolicy,
+    drop_null_keys,
+    fill_unknown,
+    type_events,
+    type_keeping_raw,
+)
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.quantiles import order_statistics, percentile_rank
 from clickstrata.schema import EVENT_COLUMNS, FUNNEL_TYPES, KEY_COLUMNS, LATENESS_SECONDS
 from clickstrata.sources.scratch import materialize
@@ -86,8 +93,18 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def duplicates(raw: DataFrame) -> DataFrame:
-    """List the events that an export holds several times, and in how many ``spellings``."""
-    spellings = raw.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    """List the events that an export holds several times, and in how many ``spellings``.
+
+    Most events occur once. Counting their hashes rules those out before whole rows are grouped.
+    """
+    hashed = (
+        fill_unknown(type_keeping_raw(raw))
+        .withColumn("fingerprint", F.xxhash64(*EVENT_COLUMNS))
+        .select("raw.*", "fingerprint")
+    )
+    repeated = hashed.groupBy("fingerprint").count().where(F.col("count") > 1)
+    suspects = lookup(hashed, materialize(repeated.drop("count")), ["fingerprint"], "left_semi")
+    spellings = suspects.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     return (
         fill_unknown(drop_null_keys(type_events(spellings)))
         .groupBy(*EVENT_COLUMNS)

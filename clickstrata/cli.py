@@ -15,7 +15,7 @@ from clickstrata.models import queries as model_queries
 from clickstrata.plans import bronze, compaction, gates, gold, incremental, medallion, silver
 from clickstrata.plans import queries as job_queries
 from clickstrata.plans.daily_sales import DailyBrandSales
-from clickstrata.plans.erasure import erase_users
+from clickstrata.plans.erasure import copy_without_users
 from clickstrata.session import build_session
 from clickstrata.sources import exports, history
 from clickstrata.sources.partitioned import read_days, silver_table
@@ -91,8 +91,9 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
-    """Remove from silver the accounts in a Parquet table with the column user_id."""
-    erase_users(silver_table(spark, args.silver), spark.read.parquet(args.users))
+    """Copy silver without the accounts in a Parquet table with the column user_id."""
+    events = silver_table(spark, args.silver).read()
+    copy_without_users(events, spark.read.parquet(args.users), args.target)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -123,7 +124,8 @@ def _daily_sales(spark: SparkSession, args: Arguments) -> None:
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Take a CSV export through bronze, silver and gold inside one lake folder."""
     lake = medallion.Lake.under(args.lake)
-    medallion.run_daily(spark, args.source, lake, args.database, args.retry_delay_seconds)
+    options = args.database, args.retry_delay_seconds, args.multiline
+    medallion.run_daily(spark, args.source, lake, *options)
 
 
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -194,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--multiline", **multiline)
     command("append", _append, "source", "silver", "set_aside")
     command("merge", _merge, "source", "silver", "set_aside")
-    command("erase", _erase, "silver", "users")
+    command("erase", _erase, "silver", "users", "target")
     option = command("compact", _compact, "silver")
     option("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
     option = command("activity", _activity, "silver")
@@ -206,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("daily", _daily, "source", "lake")
     option("--database", default=gold.DATABASE)
     option("--retry-delay-seconds", type=float, default=medallion.RETRY_DELAY_SECONDS)
+    option("--multiline", **multiline)
     command("compare", _compare, "history")
 
     option = command("replay", _replay, "source", "root")

@@ -53,16 +53,20 @@ class Sessionizer:
             F.count_distinct("session_id").alias("sessions_so_far"),
         )
 
-    def assign_distinct(self, events: DataFrame, crowded: int = CROWDED_SLOT_EVENTS) -> DataFrame:
+    def assign_distinct(
+        self,
+        events: DataFrame,
+        standing: DataFrame | None = None,
+        crowded: int = CROWDED_SLOT_EVENTS,
+    ) -> DataFrame:
         """Return ``assign(events.distinct())``, arranged by day, with one shuffle instead of three.
 
         Events and numbered slots travel to the same lanes of days. Copies of an event share a
         slot, so they meet there as well. Only users with a crowded slot take the longer way, on
         which copies are merged before they travel. The events are read twice and should be cached.
         """
-        numbered = materialize(
-            self.number(self.slots(events)).select(self.user, "slot", "events", "session_no")
-        )
+        numbered = self.number(self.slots(events), standing)
+        numbered = materialize(numbered.select(self.user, "slot", "events", "session_no"))
         busy = numbered.where(F.col("events") > crowded).select(self.user).distinct()
         busy_users = [user for (user,) in busy.take(_MAX_LISTED_USERS + 1)]
 

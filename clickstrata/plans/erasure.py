@@ -1,31 +1,26 @@
-"""Removing accounts from stored silver, at their owners' request or because they are robots."""
+"""Leaving accounts out of silver, at their owners' request or because they are robots."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from clickstrata.operators.joins import lookup
-from clickstrata.sources.partitioned import PartitionedTable
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources import files
+from clickstrata.sources.partitioned import PartitionedTable, silver_table
 
 log = logging.getLogger(__name__)
 
 
-def erase_users(silver: PartitionedTable, users: DataFrame) -> list[date]:
-    """Remove every event of the listed ``user_id`` values, and return the days rewritten.
+def copy_without_users(events: DataFrame, users: DataFrame, target_path: str) -> PartitionedTable:
+    """Write a new silver table that lacks every event of the listed ``user_id`` values.
 
-    Only days on which one of them was active are touched. Sessions never span users, so all others
-    keep theirs. After a stop, running again with the same list finishes the job.
+    Sessions never span users, so all others keep theirs. The original stays as it is: retiring it
+    can't be undone, and is left to whoever has checked the copy.
     """
-    silver.recover()
-    listed = materialize(users.select("user_id").distinct())
-    days = silver.partitions_of(lookup(silver.read(), listed, ["user_id"], "left_semi"))
-    if days:
-        others = lookup(silver.read(days), listed, ["user_id"], "left_anti")
-        shared_days = silver.partitions_of(others)
-        silver.replace_partitions(others)
-        for day in set(days) - set(shared_days):
-            silver.overwrite_partition(day, silver.read([]))
-    log.info("erased users from %d days of %s", len(days), silver.path)
-    return days
+    spark = events.sparkSession
+    if files.names(spark, target_path):
+        raise FileExistsError(f"{target_path} isn't empty")
+    copy = silver_table(spark, target_path)
+    copy.append(lookup(events, users.select("user_id").distinct(), ["user_id"], "left_anti"))
+    log.info("wrote silver without the listed users to %s", target_path)
+    return copy

@@ -6,10 +6,10 @@ the one used before, and a resent event could then no longer be recognised.
 
 import logging
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import names_where
@@ -25,7 +25,7 @@ from clickstrata.operators.cleaning import (
 from clickstrata.operators.sessions import Sessionizer
 from clickstrata.plans.silver import with_load_columns
 from clickstrata.schema import EVENT_COLUMNS, KEY_COLUMNS
-from clickstrata.session import side_by_side
+from clickstrata.session import cached
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable, stored_days
 from clickstrata.sources.scratch import materialize
@@ -47,23 +47,21 @@ def deliveries(late: DataFrame) -> Iterator[tuple[date, DataFrame]]:
         yield day, late.where(F.col("delivered_on") == day).drop("delivered_on")
 
 
-def _admit(
+@contextmanager
+def _admitted(
     raw: DataFrame, set_aside_path: str, more_reasons: Mapping[str, Column]
-) -> tuple[DataFrame, list[date]]:
-    """Write the unusable rows aside with their reasons; return the other events and their days."""
+) -> Iterator[DataFrame]:
+    """Write the unusable rows aside with their reasons, and cache the others for the block."""
     reasons = {f"no_{name}": F.isnull(name) for name in REQUIRED_COLUMNS} | dict(more_reasons)
-    usable, seen = F.col("reason") == "", Observation()
-    refused = (
+    usable = F.col("reason") == ""
+    judged = (
         type_keeping_raw(raw)
         .withColumn("reason", names_where(reasons))
-        .observe(seen, F.collect_set(F.when(usable, day_of("event_time"))).alias("days"))
-        .where(~usable)
-        .select("raw.*", "reason")
+        .withColumn("raw", F.when(~usable, F.col("raw")))
     )
-    admitted = complete_events(raw).where(names_where(more_reasons) == "")
-    set_aside = partial(refused.write.parquet, set_aside_path, mode="overwrite")
-    events, _ = side_by_side(raw.sparkSession, [partial(materialize, admitted), set_aside])
-    return events, sorted(seen.get["days"])
+    with cached(judged):
+        judged.where(~usable).select("raw.*", "reason").write.parquet(set_aside_path, "overwrite")
+        yield fill_unknown(judged.where(usable).select(*EVENT_COLUMNS))
 
 
 def append_newer(
@@ -79,15 +77,12 @@ def append_newer(
     last_day = stored_days(silver)[-1:]
     (stored_until,) = silver.read(last_day).agg(F.max(F.unix_micros("event_time"))).first()
     too_old = F.coalesce(F.unix_micros("event_time") <= F.lit(stored_until), F.lit(False))
-    newer, days = _admit(raw, set_aside_path, {"not_after_stored": too_old})
-    if days:
-        sessions = Sessionizer()
-        appended = sessions.assign(newer, sessions.standing(silver.read()))
-        # At most the last stored day is among the days, and its rows are carried over as they are.
-        carried = silver.read(days)
-        silver.replace_partitions(carried.unionByName(with_load_columns(appended, loaded_at)))
+    sessions = Sessionizer()
+    with _admitted(raw, set_aside_path, {"not_after_stored": too_old}) as newer:
+        appended = sessions.assign_distinct(newer, sessions.standing(silver.read()))
+        days = silver.append_whole(with_load_columns(appended, loaded_at))
     log.info("appended to %d days of %s", len(days), silver.path)
-    return days
+    return [date.fromisoformat(day) for day in days]
 
 
 def _stored_session_no() -> Column:
@@ -107,8 +102,9 @@ def merge_late(
     without a new or renumbered row aren't touched. Merging a delivery again changes nothing.
     """
     silver.recover()
-    delivered, delivered_days = _admit(raw, set_aside_path, {})
-    unseen = materialize(without_known(delivered, silver.read(delivered_days)))
+    with _admitted(raw, set_aside_path, {}) as delivered:
+        same_days = silver.read(silver.partitions_of(with_load_columns(delivered)))
+        unseen = materialize(without_known(drop_repeats(delivered), same_days))
 
     def with_unseen(stored: DataFrame) -> DataFrame:
         return stored.unionByName(with_load_columns(unseen, loaded_at), allowMissingColumns=True)

@@ -47,6 +47,7 @@ def run_daily(
     lake: Lake,
     database: str = gold.DATABASE,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    multiline: bool = False,
 ) -> None:
     """Rebuild the three layers in order, each from the one written before it.
 
@@ -54,10 +55,11 @@ def run_daily(
     run. Every stage overwrites its layer, so running again after a stop leaves nothing partial or
     doubled. Only one run per lake can be active.
     """
+    silver_paths = lake.bronze, lake.silver, lake.history
     stages = {
-        "bronze": lambda: bronze.land_export(spark, source, lake.bronze),
+        "bronze": lambda: bronze.land_export(spark, source, lake.bronze, multiline),
         "silver": lambda: silver.build_silver(
-            spark, lake.bronze, lake.silver, lake.history, OPTIMIZED, optimize=True
+            spark, *silver_paths, OPTIMIZED, optimize=True, multiline=multiline
         ),
         "gold": lambda: gold.build_gold(spark, lake.silver, lake.gold, database),
     }

@@ -14,7 +14,7 @@ from clickstrata.analytics import funnels, timings, users
 from clickstrata.plans import gates, gold, incremental
 from clickstrata.plans.bronze import land_export
 from clickstrata.plans.daily_sales import DailyBrandSales
-from clickstrata.plans.erasure import erase_users
+from clickstrata.plans.erasure import copy_without_users
 from clickstrata.plans.medallion import Lake, run_daily
 from clickstrata.plans.silver import build_silver
 from clickstrata.sources import exports, history
@@ -29,10 +29,9 @@ def _lake(spark: SparkSession) -> Lake:
 
 
 @contextmanager
-def _csv_export(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def _csv_export(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, bool]]:
     with temporary_folder(spark, "export") as path:
-        exports.write_csv(load(spark, data_dir, "raw_events"), path)
-        yield path
+        yield path, exports.write_export(load(spark, data_dir, "raw_events"), path)
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> PartitionedTable:
@@ -56,9 +55,9 @@ def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, landed unchanged in bronze."""
     bronze = _lake(spark).bronze
-    with _csv_export(spark, data_dir) as source:
-        land_export(spark, source, bronze)
-    return exports.read_bronze(spark, bronze)
+    with _csv_export(spark, data_dir) as (source, multiline):
+        land_export(spark, source, bronze, multiline)
+    return exports.read_bronze(spark, bronze, multiline)
 
 
 def bronze_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +83,19 @@ def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table built from the raw export, without its load time."""
     lake = _lake(spark)
-    with _csv_export(spark, data_dir) as bronze:
-        build_silver(spark, bronze, lake.silver, lake.history, OPTIMIZED, optimize=True)
+    with _csv_export(spark, data_dir) as (bronze, multiline):
+        paths = bronze, lake.silver, lake.history
+        build_silver(spark, *paths, OPTIMIZED, optimize=True, multiline=multiline)
     return silver_table(spark, lake.silver).read().drop("ingestion_ts")
 
 
 def silver_variant_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured step durations of the silver job without and with its optimization."""
     lake = _lake(spark)
-    with _csv_export(spark, data_dir) as bronze:
-        build_silver(spark, bronze, lake.silver, lake.history, BASELINE)
-        build_silver(spark, bronze, lake.silver, lake.history, OPTIMIZED, optimize=True)
+    with _csv_export(spark, data_dir) as (bronze, multiline):
+        paths = bronze, lake.silver, lake.history
+        build_silver(spark, *paths, BASELINE, multiline=multiline)
+        build_silver(spark, *paths, OPTIMIZED, optimize=True, multiline=multiline)
     return timings.compare_runs(history.read_history(spark, lake.history))
 
 
@@ -115,10 +116,10 @@ def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_crawler_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily activity in stored silver after the crawlers' accounts have been erased from it."""
-    silver = _stored_silver(spark, data_dir)
-    erase_users(silver, users.crawler_accounts(silver.read()))
-    return funnels.activity(silver.read(), ["event_date"])
+    """Daily activity in a stored copy of silver that leaves out the crawlers' accounts."""
+    events, target = load(spark, data_dir, "silver_events"), scratch_folder(spark, "silver")
+    copy = copy_without_users(events, users.crawler_accounts(events), target)
+    return funnels.activity(copy.read(), ["event_date"])
 
 
 def silver_date_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +162,8 @@ def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold funnel after the raw export has gone through all three layers."""
     lake = _lake(spark)
-    with _csv_export(spark, data_dir) as source:
-        run_daily(spark, source, lake, retry_delay_seconds=0)
+    with _csv_export(spark, data_dir) as (source, multiline):
+        run_daily(spark, source, lake, retry_delay_seconds=0, multiline=multiline)
     return spark.read.parquet(f"{lake.gold}/{gold.FUNNEL.name}")
 
 

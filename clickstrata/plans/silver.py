@@ -1,7 +1,7 @@
 """The silver layer: typed, cleaned, deduplicated events with sessions, stored by day."""
 
 import logging
-from contextlib import ExitStack
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from clickstrata.operators.cleaning import (
 )
 from clickstrata.operators.sessions import Sessionizer, sessionize
 from clickstrata.plans.stopwatch import Stopwatch
-from clickstrata.session import cached, settings
+from clickstrata.session import cached
 from clickstrata.sources import files
 from clickstrata.sources.exports import read_bronze
 from clickstrata.sources.history import BASELINE
@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "silver_transform"
 
-# Compressing the short-lived cache would cost more than parsing the CSV again.
-_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
 
 def with_load_columns(events: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Add ``ingestion_ts``, one load time for all rows, and ``event_date``, the UTC day."""
@@ -70,11 +67,8 @@ def build_silver(
     typed = type_events(read_bronze(spark, bronze_path, multiline))
     watch.lap("list_bronze")
 
-    with ExitStack() as tuning:
-        if optimize:
-            tuning.enter_context(settings(spark, _PLAIN_CACHE))
-            # The key check comes after the cache; before it, Spark would parse the keys twice.
-            tuning.enter_context(cached(typed))
+    with cached(typed) if optimize else nullcontext():
+        # The key check comes after the cache; before it, Spark would parse the keys twice.
         keyed = drop_null_keys(typed)
         policy = NullPolicy.measure(keyed)
         log.info(

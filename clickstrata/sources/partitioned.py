@@ -1,7 +1,8 @@
 """Partitioned Parquet folders, and changing some of their partitions safely."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ Layout = Callable[[DataFrame], DataFrame]
 _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_ADDITION, _REPLACEMENT = "addition", "replacement"
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,27 @@ class PartitionedTable:
         """Add rows as new files."""
         self._write(self._balanced(rows), "append", "static")
 
+    def append_whole(self, arranged: DataFrame) -> list[str]:
+        """Add all rows or none, leaving stored files alone, and return the partitions added to.
+
+        The rows should be arranged by partition. They are written once, and their files moved in.
+        """
+        stage = self._new_stage(_ADDITION)
+        added = replace(self, path=stage)
+        added._write(arranged, "append", "static")
+        values = list(added.partitions())
+        with self._publishing(stage):
+            self._move_in(stage)
+        return values
+
     def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that the rows fall into, with rows that can be computed again."""
         self._write((layout or self._balanced)(rows), "overwrite", "dynamic")
 
     def overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
         """Replace one partition with these rows, even if there are none."""
-        folder = files.join(self.path, f"{self.partition_column}={value}")
         stored = [name for name in self.schema.names if name != self.partition_column]
-        rows.select(*stored).write.parquet(folder, mode="overwrite")
+        rows.select(*stored).write.parquet(self._folder(value), mode="overwrite")
 
     def replace_partitions(
         self,
@@ -90,16 +104,12 @@ class PartitionedTable:
         ``layout`` decides which rows share a file. ``check`` sees the staged rows and can call the
         change off by raising.
         """
-        stage = files.new_folder(self.spark, files.join(self.path, _STAGING), "change")
+        stage = self._new_stage(_REPLACEMENT)
         rows.select(*self.schema.names).write.mode("append").parquet(stage)
         if check:
             check(self._staged(stage))
-        ready = files.join(stage, _READY)
-        files.claim(self.spark, ready)
-        self.overwrite_partitions(self._staged(stage), layout)
-        # The marker goes first: a half-removed stage must never look ready.
-        files.remove_own(self.spark, ready)
-        files.remove_own(self.spark, stage)
+        with self._publishing(stage):
+            self.overwrite_partitions(self._staged(stage), layout)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list:
         """Replace stored rows by key and insert the others. Return the touched partitions."""
@@ -111,13 +121,41 @@ class PartitionedTable:
         return touched
 
     def recover(self) -> None:
-        """Finish a replacement that a stopped run left behind. Its stage stays, marked as done."""
+        """Finish a change that a stopped run left behind. Its stage stays, marked as done."""
         for stage in files.entries(self.spark, files.join(self.path, _STAGING)):
             ready, published = files.join(stage.path, _READY), files.join(stage.path, _PUBLISHED)
             if files.exists(self.spark, ready) and not files.exists(self.spark, published):
-                self.overwrite_partitions(self._staged(stage.path))
+                if stage.name.startswith(_ADDITION):
+                    self._move_in(stage.path)
+                else:
+                    self.overwrite_partitions(self._staged(stage.path))
                 files.write_text(self.spark, published)
 
+    def _folder(self, value: object) -> str:
+        return files.join(self.path, f"{self.partition_column}={value}")
+
+    def _new_stage(self, kind: str) -> str:
+        return files.new_folder(self.spark, files.join(self.path, _STAGING), kind)
+
+    @contextmanager
+    def _publishing(self, stage: str) -> Iterator[None]:
+        """Mark a stage as ready for the block. If the block fails, it stays for ``recover``."""
+        ready = files.join(stage, _READY)
+        files.claim(self.spark, ready)
+        yield
+        # The marker goes first: a half-removed stage must never look ready.
+        files.remove_own(self.spark, ready)
+        files.remove_own(self.spark, stage)
+
+    def _move_in(self, stage: str) -> None:
+        stored = self.partitions()
+        for value, folder in replace(self, path=stage).partitions().items():
+            if value in stored:
+                for entry in files.data_files(self.spark, folder):
+                    files.move(self.spark, entry.path, files.join(stored[value], entry.name))
+            else:
+                files.move(self.spark, folder, self._folder(value))
+
     def _staged(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(stage)
 

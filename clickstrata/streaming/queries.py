@@ -9,8 +9,8 @@ from clickstrata.functions.payloads import decode_payload
 from clickstrata.schema import EVENT_COLUMNS
 from clickstrata.session import settings, shuffle_partitions
 from clickstrata.sources import files
-from clickstrata.sources.exports import write_csv
-from clickstrata.sources.scratch import scratch_folder
+from clickstrata.sources.exports import write_export
+from clickstrata.sources.scratch import scratch_folder, temporary_folder
 from clickstrata.sources.tables import load
 from clickstrata.streaming.bus import read_topic, write_topic
 from clickstrata.streaming.ingestion import BronzeLanding, CleanEvents
@@ -27,12 +27,13 @@ BACKFILL_ROWS_PER_SECOND = 5_000_000
 
 
 def _catch_up(job: LiveJob, data_dir: str) -> DataFrame:
-    spark, topic = job.spark, scratch_folder(job.spark, "topic")
+    spark = job.spark
     archive = load(spark, data_dir, "bus_messages")
     width = archive.rdd.getNumPartitions()
-    write_topic(archive, topic, BATCHES * width)
     # Adaptive execution can't shrink the partitions of state, so they are sized to the archive.
-    with settings(spark, {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), 2 * width)}):
+    sized = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), 2 * width)}
+    with temporary_folder(spark, "topic") as topic, settings(spark, sized):
+        write_topic(archive, topic, BATCHES * width)
         return job.catch_up(read_topic(spark, topic, files_per_batch=width))
 
 
@@ -80,9 +81,12 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_throttled_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, replayed as JSON messages and decoded again."""
-    raw, source = load(spark, data_dir, "raw_events"), scratch_folder(spark, "export")
-    write_csv(raw if raw.rdd.getNumPartitions() > 2 * BATCHES else raw.repartition(2 * BATCHES), source)
-    files_per_batch = math.ceil(len(files.data_files(spark, source)) / BATCHES)
+    raw = load(spark, data_dir, "raw_events")
+    if raw.rdd.getNumPartitions() <= 2 * BATCHES:
+        raw = raw.repartition(2 * BATCHES)
     job = Replay(spark, scratch_folder(spark, "replay"), BACKFILL_ROWS_PER_SECOND)
-    messages = job.catch_up(read_export(spark, source, files_per_batch))
+    with temporary_folder(spark, "export") as source:
+        multiline = write_export(raw, source)
+        files_per_batch = math.ceil(len(files.data_files(spark, source)) / BATCHES)
+        messages = job.catch_up(read_export(spark, source, files_per_batch, multiline))
     return messages.select(F.inline(decode_payload(F.col("payload")))).select(*EVENT_COLUMNS)

@@ -16,10 +16,12 @@ from clickstrata.streaming.job import LiveJob
 _PARCEL_SCHEMA = "file_name string, messages bigint, last_offset bigint, batch bigint"
 
 
-def read_export(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_export(
+    spark: SparkSession, source: str, files_per_batch: int = 1, multiline: bool = False
+) -> DataFrame:
     """Stream a folder of CSV exports as the nine text columns, a few files at a time."""
     reader = spark.readStream.options(**CSV_DIALECT, maxFilesPerTrigger=files_per_batch)
-    return reader.csv(source, RAW_SCHEMA)
+    return reader.csv(source, RAW_SCHEMA, multiLine=multiline)
 
 
 @dataclass(frozen=True)

@@ -136,8 +136,10 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
     raw = _dirty(rng, _events(rng, latest[0] - timedelta(hours=1), 50, 6) + around_end * 3)
     nearby = [(event[0] + timedelta(seconds=900), *event[1:]) for event in rng.sample(stored, 25)]
     late = _dirty(rng, rng.sample(stored, 15) + nearby + nearby[:5])
+    sound = _as_text(around_end[-1])
+    broken_lines = [[*sound[:5], brand, *sound[6:]] for brand in ("a\nb", "a\r\nb", "a\r")]
     return {
-        "raw_events": raw,
+        "raw_events": raw + broken_lines,
         "csv_lines": _csv_lines(rng, raw),
         "silver_events": [(*event, START, event[0].date()) for event in stored],
         "late_events": [(date(2026, 1, rng.choice([2, 5])), *row) for row in late],

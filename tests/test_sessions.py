@@ -58,7 +58,7 @@ def test_slots_give_the_sessions_of_a_sorted_walk(spark, gap):
 @pytest.mark.parametrize("crowded", [0, 4, 1000])
 def test_one_shuffle_variant_agrees_however_many_users_are_busy(spark, crowded):
     events = random_events(1800)
-    assigned = Sessionizer().assign_distinct(log(spark, events), crowded)
+    assigned = Sessionizer().assign_distinct(log(spark, events), crowded=crowded)
     assert_rows(assigned, walked(set(events), 1800))
 
 

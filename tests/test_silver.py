@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.utc import DAY
 from clickstrata.plans import compaction, incremental
-from clickstrata.plans.erasure import erase_users
+from clickstrata.plans.erasure import copy_without_users
 from clickstrata.plans.silver import build_silver, to_silver
-from clickstrata.sources import exports, history
+from clickstrata.sources import exports, files, history
 from clickstrata.sources.partitioned import PartitionedTable, silver_table
 from clickstrata.sources.tables import load
 from tests.builders import at, export, fields, parquet_files, raw, stopping, stored_silver
@@ -48,15 +48,16 @@ def test_many_missing_prices_are_filled_and_a_broken_history_is_no_failure(spark
     assert "weren't added" in caplog.text
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_a_stopped_append_adds_nothing_twice(spark, tmp_path, after):
+@pytest.mark.parametrize(("move", "after"), [(1, False), (1, True), (2, True)])
+def test_a_stopped_append_adds_nothing_twice(spark, tmp_path, move, after):
     silver, aside = stored_silver(spark, tmp_path, fields(-DAY), fields(0)), f"{tmp_path}/aside"
-    month = raw(spark, fields(1800), fields(DAY), fields(DAY))
-    with stopping(PartitionedTable, "overwrite_partitions", after):
+    month, stored = raw(spark, fields(1800), fields(DAY), fields(DAY)), parquet_files(silver.path)
+    with stopping(files, "move", after, call=move):
         incremental.append_newer(silver, month, aside)
     assert incremental.append_newer(silver, month, aside) == []
     expected = [(at(-DAY), "1_1"), (at(0), "1_2"), (at(1800), "1_2"), (at(DAY), "1_3")]
     assert_rows(sessions_of(silver), expected)
+    assert stored < parquet_files(silver.path)
 
 
 def test_rows_that_cannot_be_appended_are_set_aside_with_reasons(spark, tmp_path):
@@ -87,14 +88,14 @@ def test_a_stopped_merge_is_finished_by_the_next_run(spark, tmp_path):
     assert_rows(sessions_of(silver), [(at(0), "1_1"), (at(DAY), "1_2")])
 
 
-def test_erasure_empties_a_day_that_only_the_user_filled(spark, tmp_path):
-    stored = [fields(0), fields(0, user_id="2"), fields(DAY), fields(2 * DAY, user_id="2")]
-    silver, users = stored_silver(spark, tmp_path, *stored), spark.range(2).toDF("user_id")
-    spared = files_of(silver, THIRD_DAY)
-    assert erase_users(silver, users) == [FIRST_DAY, SECOND_DAY]
-    assert erase_users(silver, users) == []
-    assert_rows(sessions_of(silver), [(at(0), "2_1"), (at(2 * DAY), "2_2")])
-    assert files_of(silver, THIRD_DAY) == spared
+def test_erasure_writes_a_copy_and_never_into_a_used_folder(spark, tmp_path):
+    silver = stored_silver(spark, tmp_path, fields(0), fields(0, user_id="2"), fields(DAY))
+    users = spark.range(2).toDF("user_id")
+    copy = copy_without_users(silver.read(), users, f"{tmp_path}/copy")
+    assert_rows(sessions_of(copy), [(at(0), "2_1")])
+    with pytest.raises(FileExistsError):
+        copy_without_users(silver.read(), users, silver.path)
+    assert silver.read().count() == 3
 
 
 @pytest.fixture
