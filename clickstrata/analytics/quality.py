@@ -10,14 +10,7 @@ from clickstrata.functions.parsing import PARSERS, parse_text, parse_time
 from clickstrata.functions.payloads import decode_payload
 from clickstrata.functions.rules import any_null, bad_price, bad_type, funnel_narrows
 from clickstrata.functions.utc import HOUR, day_of, period_start
-from clickstrata.operators.cleaning import (
-    NullPolicy,
-    drop_null_keys,
-    fill_unknown,
-    type_events,
-    type_keeping_raw,
-)
-from clickstrata.operators.joins import lookup
+from clickstrata.operators.cleaning import NullPolicy, drop_null_keys, fill_unknown, type_events
 from clickstrata.operators.quantiles import order_statistics, percentile_rank
 from clickstrata.schema import EVENT_COLUMNS, FUNNEL_TYPES, KEY_COLUMNS, LATENESS_SECONDS
 from clickstrata.sources.scratch import materialize
@@ -67,7 +60,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     name, value = F.col("column_name"), F.col("value")
     text = parse_text(value)
-    lost = F.coalesce(*(F.when(name == key, parse(value).isNull()) for key, parse in PARSERS.items()))
+    lost = F.coalesce(
+        *(F.when(name == key, parse(value).isNull()) for key, parse in PARSERS.items())
+    )
     counts = {
         "row_count": F.sum("copies"),
         "null_count": _rows_where(value.isNull()),
@@ -93,18 +88,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def duplicates(raw: DataFrame) -> DataFrame:
-    """List the events that an export holds several times, and in how many ``spellings``.
-
-    Most events occur once. Counting their hashes rules those out before whole rows are grouped.
-    """
-    hashed = (
-        fill_unknown(type_keeping_raw(raw))
-        .withColumn("fingerprint", F.xxhash64(*EVENT_COLUMNS))
-        .select("raw.*", "fingerprint")
-    )
-    repeated = hashed.groupBy("fingerprint").count().where(F.col("count") > 1)
-    suspects = lookup(hashed, materialize(repeated.drop("count")), ["fingerprint"], "left_semi")
-    spellings = suspects.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    """List the events that an export holds several times, and in how many ``spellings``."""
+    spellings = raw.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     return (
         fill_unknown(drop_null_keys(type_events(spellings)))
         .groupBy(*EVENT_COLUMNS)
@@ -129,7 +114,7 @@ def price_policy_effect(raw: DataFrame) -> DataFrame:
 
 
 def reconciliation(raw: DataFrame) -> DataFrame:
-    """Account for every bronze row by day: dropped for its keys, its price, as a repeat, or kept."""
+    """Account for every bronze row by day: dropped for keys or price, a repeat, or kept."""
     typed = type_events(raw)
     policy = NullPolicy.measure(drop_null_keys(typed))
     keyless = any_null(KEY_COLUMNS)
@@ -150,7 +135,7 @@ def reconciliation(raw: DataFrame) -> DataFrame:
 
 
 def message_delays(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Report by hour of arrival how late and how broken bus messages are, with exact percentiles."""
+    """Report by hour of arrival how late and how broken messages are, with exact percentiles."""
     micros = F.unix_micros("received_at") - F.unix_micros(parse_time(F.col("fields.event_time")))
     delay = F.col("delay")
     delays = materialize(

@@ -10,7 +10,8 @@ FROM (
         *,
         count(*) OVER (PARTITION BY user_id, event_date) AS that_day,
         count(*) OVER (
-            PARTITION BY user_id ORDER BY epoch(event_time) RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING
+            PARTITION BY user_id ORDER BY epoch(event_time)
+                RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING
         ) AS next_hour
     FROM {stored(silver_events)}
 )

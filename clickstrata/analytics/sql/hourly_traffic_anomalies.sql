@@ -6,7 +6,8 @@ hours AS (
     FROM visits
 ),
 counted AS (
-    SELECT hour_start, count(DISTINCT user_id) AS users, (hour(hour_start), isodow(hour_start) > 5) AS kind
+    SELECT hour_start, count(DISTINCT user_id) AS users,
+        (hour(hour_start), isodow(hour_start) > 5) AS kind
     FROM hours LEFT JOIN visits USING (hour_start)
     GROUP BY hour_start
 ),

@@ -6,7 +6,8 @@ WITH products AS (
     HAVING revenue > 0
 ),
 ranked AS (
-    SELECT *, row_number() OVER best AS place, sum(cents) OVER best AS so_far, sum(cents) OVER () AS total
+    SELECT *, row_number() OVER best AS place, sum(cents) OVER best AS so_far,
+        sum(cents) OVER () AS total
     FROM products
     WINDOW best AS (ORDER BY revenue DESC, product_id)
 )

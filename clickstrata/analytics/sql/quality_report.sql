@@ -9,7 +9,8 @@ FROM (
             count(*) FILTER (price <= 0) AS price_positive,
             count(*) - count(*) FILTER (event_type IN ('view', 'cart', 'purchase'))
                 AS event_type_allowed,
-            (count(*) FILTER (event_type = 'cart') NOT BETWEEN count(*) FILTER (event_type = 'purchase')
+            (count(*) FILTER (event_type = 'cart')
+                NOT BETWEEN count(*) FILTER (event_type = 'purchase')
                 AND count(*) FILTER (event_type = 'view'))::BIGINT AS funnel_monotone
         FROM silver_events
     ) ON COLUMNS(*) INTO NAME check_name VALUE violations

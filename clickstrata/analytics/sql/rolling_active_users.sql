@@ -1,9 +1,11 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
+    SELECT unnest(generate_series(min(event_date), max(event_date),
+        INTERVAL 1 DAY))::DATE AS event_date
     FROM silver_events
 ),
 visits AS (
-    SELECT DISTINCT user_id, event_date AS seen, min(event_date) OVER (PARTITION BY user_id) AS since
+    SELECT DISTINCT user_id, event_date AS seen,
+        min(event_date) OVER (PARTITION BY user_id) AS since
     FROM silver_events
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT job, label, step, run_ts, max(duration_sec) FILTER (isfinite(duration_sec)) AS duration_sec
+    SELECT job, label, step, run_ts,
+        max(duration_sec) FILTER (isfinite(duration_sec)) AS duration_sec
     FROM {timings(step_timings)}
     GROUP BY job, label, step, run_ts
     QUALIFY run_ts = max(run_ts) OVER (PARTITION BY job, label)

@@ -13,7 +13,8 @@ pairs AS (
 )
 SELECT
     viewed_product_id,
-    row_number() OVER (PARTITION BY viewed_product_id ORDER BY sessions DESC, bought_product_id)::INT
+    row_number() OVER (PARTITION BY viewed_product_id ORDER BY sessions DESC,
+        bought_product_id)::INT
         AS place,
     bought_product_id,
     sessions

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -37,7 +38,7 @@ LIVE_JOBS = {
 }
 
 # The durations that live jobs can be given, as far as each has them.
-_LIVE_OPTIONS = ("window_seconds", "slide_seconds", "lateness_seconds", "gap_seconds", "wait_seconds")
+_LIVE_OPTIONS = [f"{name}_seconds" for name in ("window", "slide", "lateness", "gap", "wait")]
 
 
 def named_queries() -> dict[str, Query]:
@@ -104,12 +105,16 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
 def _activity(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report events, users and sessions for a range of days in silver."""
     events = read_days(silver_table(spark, args.silver), args.first, args.last)
-    return funnels.activity(events, ["event_date", "event_type"]).orderBy("event_date", "event_type")
+    keys = ["event_date", "event_type"]
+    return funnels.activity(events, keys).orderBy(keys)
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the gold tables from silver and register them in the catalog."""
+    """Rebuild the gold tables from silver, register them and print the highlights."""
     gold.build_gold(spark, args.silver, args.gold, args.database)
+    for title, rows in gold.highlights(spark, args.gold).items():
+        print(title)
+        rows.show(args.show, truncate=False)
 
 
 def _daily_sales(spark: SparkSession, args: Arguments) -> None:
@@ -160,13 +165,21 @@ def _seed_totals(spark: SparkSession, args: Arguments) -> None:
     sales.ProductTotals(spark, args.root).seed(silver_table(spark, args.silver).read())
 
 
-def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _library_function(name: str) -> Callable[[DataFrame], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"clickstrata.{name}")
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(f"the library has no {name}") from error
+
+
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a report or model on stored silver, or on a range of its days."""
+    return args.function(read_days(silver_table(spark, args.silver), args.first, args.last))
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-        return None
-    return result
+    return named_queries()[args.name](spark, args.data_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -226,10 +239,17 @@ def build_parser() -> argparse.ArgumentParser:
         option(f"--{name.replace('_', '-')}", type=int)
     command("seed-totals", _seed_totals, "silver", "root")
 
+    output = {"help": "write the result to this new Parquet folder instead of printing it"}
+    option = command("report", _report)
+    option("function", type=_library_function, help="such as analytics.sales.daily_trend")
+    option("silver")
+    option("--first", type=date.fromisoformat, default=date.min)
+    option("--last", type=date.fromisoformat, default=date.max)
+    option("--output", **output)
     option = command("query", _query)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     option("data_dir")
-    option("--output", help="write the result to this new Parquet folder instead of printing it")
+    option("--output", **output)
     return parser
 
 
@@ -240,5 +260,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("clickstrata").setLevel(logging.INFO)
     spark = spark or build_session(f"clickstrata {args.command}", args.s3_endpoint, args.metastore)
     result = args.handler(spark, args)
-    if result is not None:
+    if getattr(args, "output", None):
+        result.write.parquet(args.output)
+    elif result is not None:
         result.show(args.show, truncate=False)

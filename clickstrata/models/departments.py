@@ -24,7 +24,9 @@ def known_departments(events: DataFrame) -> DataFrame:
     )
 
 
-def _votes(events: DataFrame, group: Sequence[str], products: DataFrame, weight: float) -> DataFrame:
+def _votes(
+    events: DataFrame, group: Sequence[str], products: DataFrame, weight: float
+) -> DataFrame:
     """Let each group, such as a session, vote for the departments of its unlabelled products.
 
     A group votes with the squared share of each department among its labelled products, so a
@@ -49,9 +51,8 @@ def infer_departments(events: DataFrame, hold_out_every: int = 5) -> DataFrame:
     product without votes gets the most common department, at confidence 0.
     """
     learned_from = F.pmod("product_id", F.lit(hold_out_every)) != 0
-    products = materialize(
-        known_departments(events).withColumn("label", F.when(learned_from, F.col("known_department")))
-    )
+    label = F.when(learned_from, F.col("known_department"))
+    products = materialize(known_departments(events).withColumn("label", label))
     branded = events.where(F.col("brand") != UNKNOWN)
     winners = (
         _votes(events, SESSION_KEY, products, 1.0)

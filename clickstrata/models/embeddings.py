@@ -95,8 +95,14 @@ def nearest_neighbours(
     return nearest
 
 
+def product_vectors(events: DataFrame) -> DataFrame:
+    """Return the learned ``vector`` of every viewed product, for use in other models."""
+    vectors = learn_vectors(viewed_nodes(events), undirected(browse_edges(events)))
+    return vectors.withColumnRenamed("node", "product_id")
+
+
 def similar_products(events: DataFrame, k: int = 10) -> DataFrame:
-    """List, for every viewed product, the k products whose learned vectors are most like its own."""
+    """List, for every viewed product, the k products whose vectors are most like its own."""
     edges = materialize(undirected(browse_edges(events)))
     vectors = learn_vectors(viewed_nodes(events), edges)
     nearest = nearest_neighbours(vectors, edges.select("src", "dst"), k)

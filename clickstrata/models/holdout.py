@@ -1,4 +1,4 @@
-"""Splitting events in time, so that a model is judged on days that it hasn't seen."""
+"""Splitting events in time, so that a model is tested on days that it hasn't seen."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta

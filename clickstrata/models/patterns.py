@@ -136,7 +136,7 @@ def frequent_sequences(events: DataFrame, at_least: int = 5, one_in: int = 500)
         miner.findFrequentSequentialPatterns(sequences)
         .where((F.size("sequence") >= 2) & (F.col("freq") >= needed))
         .select(
-            *(F.get(codes, index).alias(f"category_{index + 1}") for index in range(PATTERN_LENGTH)),
+            *(F.get(codes, n).alias(f"category_{n + 1}") for n in range(PATTERN_LENGTH)),
             F.col("freq").alias("sessions"),
             F.try_divide("freq", F.lit(session_count)).alias("support"),
         )

@@ -36,7 +36,7 @@ def _ranked_catalogue(contacts: DataFrame) -> DataFrame:
 
 
 def _leaders(seen: DataFrame, ranked: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Pair each user with the ``seen`` + k leading products, of which at least k are new to them."""
+    """Pair each user with the ``seen`` + k leading products, of which at least k are unseen."""
     last, first = F.col("seen") + k, F.col("first")
     return (
         seen.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))

@@ -54,11 +54,12 @@ def order_statistics(
         .select(*keys, "_band", "_total", (F.col("_upto") - F.col("_count")).alias("_below"))
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    picks = [F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()]
     return (
         lookup(counts, wanted_bands, [*keys, "_band"])
         .withColumn("_upto", F.col("_below") + F.sum("_count").over(in_band))
         .groupBy(*keys)
-        .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*picks)
     )
 
 

@@ -45,14 +45,14 @@ class DailyBrandSales:
 
     def rebuild(self) -> None:
         """Start again from the purchases in silver, with an empty ledger."""
-        self.totals.recover()
+        self._recover()
         if self.ledger.partitions():
             self.ledger.overwrite(self.ledger.read([]))
         self.totals.overwrite(_totals(_parts(self.stored_purchases, late=False)))
 
     def apply(self, delivery: DataFrame) -> None:
         """Count the purchases of one raw delivery that are neither in silver nor counted yet."""
-        self.totals.recover()
+        self._recover()
         typed = complete_events(delivery.where(is_type(PURCHASE)))
         purchases = materialize(typed.withColumn("event_date", day_of("event_time")))
         days = purchases.agg(F.collect_set("event_date")).first()[0]
@@ -77,6 +77,10 @@ class DailyBrandSales:
         for _, delivery in deliveries(late):
             self.apply(delivery)
 
+    def _recover(self) -> None:
+        self.ledger.recover()
+        self.totals.recover()
+
 
 def _month() -> Column:
     return F.trunc("event_date", "month").alias("month")

@@ -26,11 +26,12 @@ class KeyCheck:
 def quarantine_rejected(raw: DataFrame, quarantine_path: str) -> KeyCheck:
     """Write the rows that fail the key check, as they came and with their ``failed_keys``."""
     failed = F.col("failed_keys") != ""
+    tallies = F.count_if(~failed).alias("accepted"), F.count_if(failed).alias("rejected")
     counts = Observation()
     (
         type_keeping_raw(raw)
         .select("raw.*", missing_columns().alias("failed_keys"))
-        .observe(counts, F.count_if(~failed).alias("accepted"), F.count_if(failed).alias("rejected"))
+        .observe(counts, *tallies)
         .where(failed)
         .write.parquet(quarantine_path, mode="overwrite")
     )
@@ -47,19 +48,19 @@ def gate_deliveries(late: DataFrame, sound_path: str, violations_path: str) -> D
     """
     rules = {"null_keys": any_null(KEY_COLUMNS), "bad_prices": bad_price(), "bad_types": bad_type()}
     broken, sound = names_where(rules), F.col("broken_rules") == ""
-    judged = materialize(
+    checked = materialize(
         type_keeping_raw(late)
         .withColumn("broken_rules", broken)
         .withColumn("raw", F.when(~sound, F.col("raw")))
     )
     outputs = {
-        sound_path: judged.where(sound).select("delivered_on", *EVENT_COLUMNS),
-        violations_path: judged.where(~sound).select("delivered_on", "raw.*", "broken_rules"),
+        sound_path: checked.where(sound).select("delivered_on", *EVENT_COLUMNS),
+        violations_path: checked.where(~sound).select("delivered_on", "raw.*", "broken_rules"),
     }
     for path, rows in outputs.items():
         rows.write.parquet(path, mode="overwrite")
     return (
-        judged.groupBy("delivered_on")
+        checked.groupBy("delivered_on")
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(rule).alias(name) for name, rule in rules.items()),

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.analytics import funnels, sales, traffic
+from clickstrata.functions.measures import sums
+from clickstrata.operators.ranking import top_k
 from clickstrata.session import side_by_side
+from clickstrata.sources import files
 from clickstrata.sources.catalog import quoted, register_tables, write_table
 from clickstrata.sources.partitioned import silver_table
 
@@ -68,6 +71,18 @@ def build_gold(
     return GoldRun(silver_rows, folders, listed)
 
 
+def highlights(spark: SparkSession, gold_root: str, k: int = 5) -> dict[str, DataFrame]:
+    """Return the funnel, the top brands and the peak hours, from the written gold tables alone."""
+    funnel, ranking, rhythm = (spark.read.parquet(files.join(gold_root, t.name)) for t in TABLES)
+    brands = ranking.where(F.col("dimension") == "brand").drop("dimension")
+    hours = rhythm.groupBy("hour").agg(*sums("events"))
+    return {
+        "Funnel": funnel.orderBy(F.desc("events")),
+        "Top brands": top_k(brands, [F.desc("revenue"), "value"], k),
+        "Peak hours": top_k(hours, [F.desc("events"), "hour"], k),
+    }
+
+
 def published_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Describe each gold table as the catalog serves it: columns, rows and what it counted."""
 

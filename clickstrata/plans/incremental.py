@@ -54,14 +54,14 @@ def _admitted(
     """Write the unusable rows aside with their reasons, and cache the others for the block."""
     reasons = {f"no_{name}": F.isnull(name) for name in REQUIRED_COLUMNS} | dict(more_reasons)
     usable = F.col("reason") == ""
-    judged = (
+    checked = (
         type_keeping_raw(raw)
         .withColumn("reason", names_where(reasons))
         .withColumn("raw", F.when(~usable, F.col("raw")))
     )
-    with cached(judged):
-        judged.where(~usable).select("raw.*", "reason").write.parquet(set_aside_path, "overwrite")
-        yield fill_unknown(judged.where(usable).select(*EVENT_COLUMNS))
+    with cached(checked):
+        checked.where(~usable).select("raw.*", "reason").write.parquet(set_aside_path, "overwrite")
+        yield fill_unknown(checked.where(usable).select(*EVENT_COLUMNS))
 
 
 def append_newer(
@@ -80,7 +80,7 @@ def append_newer(
     sessions = Sessionizer()
     with _admitted(raw, set_aside_path, {"not_after_stored": too_old}) as newer:
         appended = sessions.assign_distinct(newer, sessions.standing(silver.read()))
-        days = silver.append_whole(with_load_columns(appended, loaded_at))
+        days = silver.append(with_load_columns(appended, loaded_at), arranged=True)
     log.info("appended to %d days of %s", len(days), silver.path)
     return [date.fromisoformat(day) for day in days]
 

@@ -1,8 +1,9 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         delivered_on,
         event_type,
-        event_time IS NULL OR event_type IS NULL OR user_id IS NULL OR user_session IS NULL AS no_key,
+        event_time IS NULL OR event_type IS NULL OR user_id IS NULL
+            OR user_session IS NULL AS no_key,
         coalesce(price <= 0, false) AS bad_price,
         coalesce(event_type NOT IN ('view', 'cart', 'purchase'), true) AS bad_type
     FROM {typed(late_events)}
@@ -17,5 +18,5 @@ SELECT
     count(*) FILTER (event_type = 'cart') BETWEEN count(*) FILTER (event_type = 'purchase')
         AND count(*) FILTER (event_type = 'view') AS funnel_ok,
     funnel_ok AND sound_rows = row_count AS passed
-FROM judged
+FROM checked
 GROUP BY delivered_on

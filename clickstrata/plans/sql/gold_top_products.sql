@@ -1,5 +1,6 @@
 WITH stacked AS (
-    SELECT 'product' AS dimension, product_id::VARCHAR AS value, event_type, price FROM silver_events
+    SELECT 'product' AS dimension, product_id::VARCHAR AS value, event_type, price
+        FROM silver_events
     UNION ALL SELECT 'brand', brand, event_type, price FROM silver_events
     UNION ALL SELECT 'category', category_code, event_type, price FROM silver_events
 ),

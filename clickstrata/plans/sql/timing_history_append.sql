@@ -1,2 +1,3 @@
-SELECT run_ts, nullif(job, '') AS job, nullif(label, '') AS label, nullif(step, '') AS step, duration_sec
+SELECT run_ts, nullif(job, '') AS job, nullif(label, '') AS label, nullif(step, '') AS step,
+    duration_sec
 FROM {timings(step_timings)}

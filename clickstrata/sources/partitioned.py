@@ -23,10 +23,10 @@ _ADDITION, _REPLACEMENT = "addition", "replacement"
 class PartitionedTable:
     """A plain Parquet folder, partitioned by one date or integer column, with one writer.
 
-    Spark's dynamic overwrite deletes a partition before it moves the new files in, so a stop at
-    that moment loses rows. ``replace_partitions`` therefore keeps a staged copy until the
-    overwrite is through, and ``recover`` repeats an overwrite that was cut short. A job calls
-    ``recover`` before it reads a table that it is going to change.
+    Spark's own writes don't survive a kill. A dynamic overwrite deletes a partition before it moves
+    the new files in, and an append also commits what the tasks of a killed append left behind.
+    ``append`` and ``replace_partitions`` therefore write to a fresh stage first, and ``recover``
+    finishes a change that was cut short. A job calls it before it reads a table to change it.
     """
 
     spark: SparkSession
@@ -67,18 +67,11 @@ class PartitionedTable:
         """Replace the whole table. Rows that are ``arranged`` by partition need no shuffle."""
         self._write(rows if arranged else self._balanced(rows), "overwrite", "static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self._write(self._balanced(rows), "append", "static")
-
-    def append_whole(self, arranged: DataFrame) -> list[str]:
-        """Add all rows or none, leaving stored files alone, and return the partitions added to.
-
-        The rows should be arranged by partition. They are written once, and their files moved in.
-        """
+    def append(self, rows: DataFrame, arranged: bool = False) -> list[str]:
+        """Add all rows or none, leaving stored files alone, and return the partitions added to."""
         stage = self._new_stage(_ADDITION)
         added = replace(self, path=stage)
-        added._write(arranged, "append", "static")
+        added._write(rows if arranged else self._balanced(rows), "append", "static")
         values = list(added.partitions())
         with self._publishing(stage):
             self._move_in(stage)
@@ -180,4 +173,6 @@ def stored_days(table: PartitionedTable) -> list[date]:
 
 def read_days(table: PartitionedTable, first: date, last: date) -> DataFrame:
     """Read a range of days, both ends included, and touch no other folder."""
+    if not files.exists(table.spark, table.path):
+        raise FileNotFoundError(table.path)
     return table.read(day for day in stored_days(table) if first <= day <= last)

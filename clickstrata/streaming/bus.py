@@ -33,8 +33,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Stream a Kafka topic from its beginning. Needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    return from_kafka(spark.readStream.load(format="kafka", startingOffsets="earliest", **options))
 
 
 def write_topic(messages: DataFrame, folder: str, file_count: int) -> None:

@@ -68,7 +68,8 @@ class CleanEvents(LiveJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Add the unseen events of each batch."""
-        return fill_unknown(drop_null_keys(bus_events(messages))).writeStream.foreachBatch(self._add)
+        events = fill_unknown(drop_null_keys(bus_events(messages)))
+        return events.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         """Return one row per event, with the time at which its first copy was received."""
@@ -80,8 +81,10 @@ class CleanEvents(LiveJob):
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         table = self._events()
+        table.recover()
         distinct = batch.groupBy(*EVENT_COLUMNS).agg(
-            day_of("event_time").alias("event_date"), F.min("received_at").alias("first_received_at")
+            day_of("event_time").alias("event_date"),
+            F.min("received_at").alias("first_received_at"),
         )
         with cached(distinct):
             if days := table.partitions_of(distinct):

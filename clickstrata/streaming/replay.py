@@ -78,7 +78,8 @@ class Replay(LiveJob):
             F.current_timestamp().alias("received_at"),
             "payload",
         )
-        messages.write.option("maxRecordsPerFile", self.rows_per_second).parquet(outbox, "overwrite")
+        in_parcels = messages.write.option("maxRecordsPerFile", self.rows_per_second)
+        in_parcels.parquet(outbox, mode="overwrite")
         written = self.spark.read.schema(MESSAGE_SCHEMA).parquet(outbox)
         return written.groupBy("_metadata.file_name").agg(
             F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset")

@@ -100,6 +100,7 @@ class AbandonedCarts(AppendingJob):
     Carts are never paired with purchases. For each user, product and minute the state holds two
     bit masks: the seconds with a cart, and the seconds whose carts a purchase settles. Repeats and
     the order of arrival can't change a mask. A minute's alerts go out when its last cart is due.
+    A purchase touches one row per minute of the wait, which suits waits of up to a few hours.
     """
 
     wait_seconds: int = 30 * MINUTE

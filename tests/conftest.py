@@ -21,6 +21,7 @@ TEST_OPTIONS = {
     ),
     "spark.driver.memory": "4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -54,7 +55,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Sample tables with enough users to judge models and estimates."""
+    """Sample tables with enough users to assess models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

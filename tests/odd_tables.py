@@ -47,7 +47,8 @@ def _events(rng: random.Random, start: datetime, users: int, each: int) -> list[
         time, number = start + timedelta(days=rng.choice([0, 0, 9, 30])), 1
         hot = user == HOT_USER
         types = [kind for kind in TYPES if kind != "purchase"] if user == 0 else TYPES
-        for _ in range(users * each // 2 if hot else 120 if user == 0 else rng.randint(1, 2 * each)):
+        count = users * each // 2 if hot else 120 if user == 0 else rng.randint(1, 2 * each)
+        for _ in range(count):
             pause = rng.choice(PAUSES[:10] if user <= 0 else PAUSES)
             time, number = time + timedelta(seconds=pause), number + (pause > 1800)
             product = rng.choice([None, *range(1, 40 if hot else 12)])
@@ -56,14 +57,15 @@ def _events(rng: random.Random, start: datetime, users: int, each: int) -> list[
             # One user's sessions overlap and are named like another's, as after a faulty load.
             session = f"2_{rng.randint(1, 9)}" if user == 1 else f"{user}_{number}"
             details = rng.choice(CATEGORIES), rng.choice(BRANDS), rng.choice(PRICES)
-            events.append((time, rng.choice(types), product, category, *details, user, token, session))
+            kind = rng.choice(types)
+            events.append((time, kind, product, category, *details, user, token, session))
     return list({repr(event[:9]): event for event in events}.values())
 
 
 def _as_text(event: tuple) -> list[str | None]:
     time, *rest = event[:9]
     spelled = {"nan": "NaN", "inf": "Infinity", "None": None, "unknown": None}
-    return [f"{time:%Y-%m-%d %H:%M:%S} UTC", *(spelled.get(str(value), str(value)) for value in rest)]
+    return [f"{time:%Y-%m-%d %H:%M:%S} UTC", *(spelled.get(text, text) for text in map(str, rest))]
 
 
 def _dirty(rng: random.Random, events: list[tuple]) -> list[list[str | None]]:
@@ -87,7 +89,8 @@ def _csv_lines(rng: random.Random, rows: list[list[str | None]]) -> list[tuple]:
 
     def body() -> list[str]:
         picked = rng.sample(rows, 20)
-        odd = ["", "   ", HEADER_LINE, line(picked[0][:4]), line([*picked[1], "extra"]), ",,,,,,,,,"]
+        miscounted = [line(picked[0][:4]), line([*picked[1], "extra"]), ",,,,,,,,,"]
+        odd = ["", "   ", HEADER_LINE, *miscounted]
         return rng.sample([*map(line, picked), *odd], 26)
 
     contents = {
@@ -97,11 +100,11 @@ def _csv_lines(rng: random.Random, rows: list[list[str | None]]) -> list[tuple]:
         "short=header.csv": ["time,kind", *body()],
         "z.csv": [HEADER_LINE, *body()],
     }
-    return [(name, no, text) for name, lines in contents.items() for no, text in enumerate(lines, 1)]
+    return [(name, *line) for name, lines in contents.items() for line in enumerate(lines, 1)]
 
 
 def _messages(rng: random.Random) -> list[tuple]:
-    broken = [None, "", "[]", "null", "heartbeat", "{}", '{"event_type":"view"} tail', '[{"a":"b"}]']
+    broken = [None, "", "[]", "null", "ping", "{}", '{"event_type":"view"} tail', '[{"a":"b"}]']
     arrivals = [(START, payload) for payload in broken]
     for event in _events(rng, START, users=12, each=20):
         for row in _dirty(rng, [event])[3:]:

@@ -1,8 +1,11 @@
 """The command line, from a raw export to the live jobs."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from clickstrata.cli import main
+from clickstrata.cli import main, named_queries
 from tests.builders import export, fields
 from tests.compare import assert_rows
 
@@ -26,11 +29,13 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path, capsys):
         ["activity", silver, "2025-11-03", "2025-11-03"],
         ["gold", silver, gold, "--database", "shop"],
         ["compare", timings],
+        ["report", "analytics.funnels.step_rates", silver],
     ]:
         main(command, spark)
     expected = [("view", 2, 1, 1, 100.0), ("cart", 1, 1, 1, 50.0)]
     assert_rows(spark.table("shop.gold_funnel"), expected)
-    assert "nightly" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("nightly", "Peak hours", "view_to_cart_pct"))
 
 
 def test_a_replay_feeds_a_live_job(spark, tmp_path, capsys):
@@ -48,3 +53,8 @@ def test_a_setting_of_another_live_job_is_refused(spark, tmp_path):
 def test_a_named_query_can_be_written_to_a_folder(spark, sample_dir, tmp_path):
     main(["query", "peak_hours", sample_dir, "--output", f"{tmp_path}/peaks"], spark)
     assert spark.read.parquet(f"{tmp_path}/peaks").count() == 5
+
+
+def test_the_documentation_lists_exactly_the_named_queries():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert set(re.findall(r"^- `(\w+)`", listing, re.MULTILINE)) == named_queries().keys()

@@ -61,7 +61,7 @@ def test_a_failed_registration_harms_neither_folders_nor_managed_tables(spark, t
     assert spark.table("taken.gold_funnel").count() == 5
 
 
-@pytest.mark.parametrize("stop_at", ["append", "overwrite_partitions"])
+@pytest.mark.parametrize("stop_at", ["_write", "_move_in", "overwrite_partitions"])
 def test_a_stopped_delivery_is_counted_once(spark, tmp_path, stop_at):
     totals = DailyBrandSales(stored_silver(spark, tmp_path, sale()).read(), f"{tmp_path}/gold")
     totals.rebuild()

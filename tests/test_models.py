@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickstrata.models import patterns, queries
 from clickstrata.models.conversion_chain import conversion_chain
 from clickstrata.models.demand import sales_forecast
+from clickstrata.models.embeddings import product_vectors
 from clickstrata.models.propensity import cart_propensity, return_prediction
 from clickstrata.models.recommendations import recommend
 from clickstrata.models.segments import TRAITS
@@ -150,7 +151,8 @@ def test_forecast_beats_repeating_the_week_before(spark, large_sample_dir):
 def test_the_held_out_days_change_no_prediction(odd_silver, model, days, outcome):
     (last_day,) = odd_silver.agg(F.max("event_date")).first()
     history = odd_silver.where(F.col("event_date") <= last_day - timedelta(days=days))
-    moved = {"event_date": F.lit(last_day), "event_time": F.to_timestamp(F.lit(f"{last_day} 12:00"))}
+    noon = F.lit(f"{last_day} 12:00:00Z").cast("timestamp")
+    moved = {"event_date": F.lit(last_day), "event_time": noon}
     other_future = history.unionByName(history.withColumns(moved))
     expected = sorted(rows_of(model(odd_silver).drop(outcome)))
     assert expected and sorted(rows_of(model(other_future).drop(outcome))) == [
@@ -160,7 +162,7 @@ def test_the_held_out_days_change_no_prediction(odd_silver, model, days, outcome
 
 def test_recommendations_beat_the_best_sellers(spark, large_sample_dir, events):
     earlier, later = split_contacts(events)
-    ranked = earlier.product_id.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    ranked = earlier.groupby("product_id").size().sort_values(ascending=False, kind="stable")
     best_sellers, wanted = list(ranked.index), set(later.itertuples(index=False))
     popular_hits = 0
     for user, seen in earlier.groupby("user_id").product_id.agg(set).items():
@@ -223,6 +225,11 @@ def test_similar_products_share_a_category_far_more_often_than_by_chance(
     assert pairs.product_id.nunique() == events[events.event_type == "view"].product_id.nunique()
 
 
+def test_product_vectors_have_unit_length(odd_silver):
+    vectors = [vector for _, vector in rows_of(product_vectors(odd_silver))]
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, rel=1e-5)
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstrata.functions.utc import DAY
+from clickstrata.plans.silver import to_silver
 from clickstrata.session import session_options, settings
 from clickstrata.sources import files, scratch
 from clickstrata.sources.lease import AlreadyRunning, exclusive_run
 from clickstrata.sources.partitioned import PartitionedTable, read_days
-from tests.builders import fields, stopping, stored_silver
+from tests.builders import at, fields, parquet_files, raw, stopping, stored_silver
 from tests.compare import assert_rows
 
 
@@ -70,6 +71,16 @@ def test_recovery_restores_a_partition_lost_in_the_middle_of_a_replacement(spark
     assert_rows(silver.read().select("brand"), [("newer",), ("newer",)])
 
 
+def test_an_append_ignores_what_a_killed_job_left_behind(spark, tmp_path):
+    silver = stored_silver(spark, tmp_path, fields(0))
+    (stored,) = parquet_files(silver.path)
+    leftovers = Path(silver.path, "_temporary/0/task_1_0001_m_000009", stored.parent.name)
+    leftovers.mkdir(parents=True)
+    (leftovers / "part-00009.parquet").write_bytes(stored.read_bytes())
+    assert silver.append(to_silver(raw(spark, fields(1)))) == ["2025-11-03"]
+    assert_rows(silver.read().select("event_time"), [(at(0),), (at(1),)])
+
+
 def test_a_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):
     with exclusive_run(spark, str(tmp_path), lease_seconds=2):
         time.sleep(2.5)

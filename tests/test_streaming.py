@@ -70,7 +70,9 @@ def test_a_restart_with_a_repeated_batch_changes_nothing(spark, odd_dir, tmp_pat
 
 
 def test_window_length_slide_and_lateness_can_be_chosen(spark, tmp_path):
-    job = SlidingSales(spark, str(tmp_path), window_seconds=60, slide_seconds=30, lateness_seconds=5)
+    job = SlidingSales(
+        spark, str(tmp_path), window_seconds=60, slide_seconds=30, lateness_seconds=5
+    )
     escaped = json.dumps(fields(31, event_type="TYPE")).replace("TYPE", "\\u0070urchase")
     windows = feed(job, step(30, "purchase", delay=5), (31, escaped), step(30, "purchase", delay=6))
     assert_rows(windows, [(at(0), at(60), 2, 5.0), (at(30), at(90), 2, 5.0)])
