@@ -9,6 +9,7 @@ SELECT
     count(*) AS open_sessions,
     count(*) FILTER (minute_start = opened) AS started,
     count(*) FILTER (minute_start = closed) AS ended
-FROM (SELECT *, unnest(generate_series(opened, closed, INTERVAL 1 MINUTE)) AS minute_start
-    FROM spans)
+FROM (
+    SELECT *, unnest(generate_series(opened, closed, INTERVAL 1 MINUTE)) AS minute_start FROM spans
+)
 GROUP BY minute_start

@@ -1,6 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(event_date), max(event_date),
-        INTERVAL 1 DAY))::DATE AS event_date
+    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
+        AS event_date
     FROM silver_events
 ),
 daily AS (

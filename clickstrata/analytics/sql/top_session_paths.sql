@@ -9,8 +9,9 @@ WITH steps AS (
     QUALIFY event_type IS DISTINCT FROM lag(event_type) OVER in_order
 ),
 paths AS (
-    SELECT string_agg(event_type, '>' ORDER BY position) AS path FROM steps GROUP BY user_id,
-        session_id
+    SELECT string_agg(event_type, '>' ORDER BY position) AS path
+    FROM steps
+    GROUP BY user_id, session_id
 )
 SELECT
     row_number() OVER (ORDER BY count(*) DESC, path)::INT AS place,

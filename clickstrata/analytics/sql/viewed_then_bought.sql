@@ -13,9 +13,9 @@ pairs AS (
 )
 SELECT
     viewed_product_id,
-    row_number() OVER (PARTITION BY viewed_product_id ORDER BY sessions DESC,
-        bought_product_id)::INT
-        AS place,
+    row_number() OVER (
+        PARTITION BY viewed_product_id ORDER BY sessions DESC, bought_product_id
+    )::INT AS place,
     bought_product_id,
     sessions
 FROM pairs

@@ -7,8 +7,8 @@ WITH brands AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT *, purchases / sum(purchases) OVER (PARTITION BY week_start,
-        department) AS purchase_share
+    SELECT *, purchases / sum(purchases) OVER (PARTITION BY week_start, department)
+        AS purchase_share
     FROM brands
 )
 SELECT *, (

@@ -7,8 +7,8 @@ WITH activity AS (
 grid AS (
     SELECT
         cohort_week, count(DISTINCT user_id) AS cohort_users,
-        unnest(generate_series(0,
-            ((SELECT max(week_start) FROM activity) - cohort_week) // 7)) AS week_no
+        unnest(generate_series(0, ((SELECT max(week_start) FROM activity) - cohort_week) // 7))
+            AS week_no
     FROM activity
     GROUP BY cohort_week
 )

@@ -13,7 +13,7 @@ SELECT
     nullif(body ->> 'user_id', '') AS user_id,
     nullif(body ->> 'user_session', '') AS user_session
 FROM (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload,
-        '^\s*\{') THEN payload END AS body
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+        THEN payload END AS body
     FROM $source
 )

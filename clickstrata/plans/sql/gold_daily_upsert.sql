@@ -2,8 +2,9 @@ WITH kept AS (
     SELECT * EXCLUDE (session_id, event_date, week_start, amount) FROM {stored(silver_events)}
 ),
 added AS (
-    SELECT * EXCLUDE (raw) FROM {keyed(late_events)} WHERE price IS NOT NULL EXCEPT SELECT *
-        FROM kept
+    SELECT * EXCLUDE (raw) FROM {keyed(late_events)} WHERE price IS NOT NULL
+    EXCEPT
+    SELECT * FROM kept
 )
 SELECT
     event_time::DATE AS event_date,

@@ -4,8 +4,8 @@ SELECT
     count(*) FILTER (event_type = 'view') AS views,
     count(*) FILTER (event_type = 'purchase') AS purchases,
     count(*) FILTER (event_type = 'purchase' AND live) AS live_purchases,
-    round(coalesce(sum(price) FILTER (event_type = 'purchase' AND isfinite(price)), 0),
-        2) AS revenue
+    round(coalesce(sum(price) FILTER (event_type = 'purchase' AND isfinite(price)), 0), 2)
+        AS revenue
 FROM (
     SELECT product_id, event_type, price, false AS live FROM silver_events
     UNION ALL

@@ -37,10 +37,18 @@ def area_under_curve(outcomes, scores):
     return wins / (positives * (~outcomes).sum())
 
 
+def first_held_out_day(events, days=14):
+    return events.event_date.max() - timedelta(days=days - 1)
+
+
+def departments_of(events):
+    return events.category_code.map(lambda code: code.split(".")[0])
+
+
 def split_contacts(events):
     """Return the distinct (user, product) contacts before and in the last 14 days."""
     contacts = events[events.event_type.isin(["view", "cart", "purchase"])]
-    held_out = contacts.event_date > events.event_date.max() - timedelta(days=14)
+    held_out = contacts.event_date >= first_held_out_day(events)
     pairs = contacts[["user_id", "product_id"]]
     return pairs[~held_out].dropna().drop_duplicates(), pairs[held_out].dropna().drop_duplicates()
 
@@ -121,6 +129,30 @@ def test_cart_propensity_ranks_and_is_calibrated(spark, large_sample_dir):
     assert carts.probability.mean() == pytest.approx(carts.bought.mean(), abs=0.07)
 
 
+def test_every_first_cart_of_the_last_days_is_listed_with_its_outcome(spark, odd_dir):
+    events, expected = read_events(odd_dir), []
+    for key, session in events.groupby(SESSION):
+        carts = session[session.event_type == "cart"]
+        if len(carts) and carts.event_date.min() >= first_held_out_day(events):
+            time = carts.event_time.min()
+            bought = "purchase" in set(session.event_type[session.event_time > time])
+            expected.append((*key, time.tz_localize(None), bought))
+    carts = queries.cart_purchase_propensity(spark, odd_dir).where("probability BETWEEN 0 AND 1")
+    assert expected and sorted(rows_of(carts.drop("probability"))) == expected
+
+
+def test_every_known_user_is_listed_with_idle_days_and_outcome(spark, odd_dir):
+    events = read_events(odd_dir)
+    start = first_held_out_day(events)
+    expected = [
+        (user, (start - days[days < start].max()).days, days.max() >= start)
+        for user, days in events.groupby("user_id").event_date
+        if days.min() < start
+    ]
+    users = queries.user_return_prediction(spark, odd_dir).where("probability BETWEEN 0 AND 1")
+    assert sorted(rows_of(users.drop("probability"))) == expected
+
+
 def test_cart_propensity_ignores_what_follows_the_cart(odd_silver):
     scored = rows_of(cart_propensity(odd_silver, test_days=40).drop("bought"))
     middle = sorted(row[2] for row in scored)[len(scored) // 2]
@@ -144,6 +176,18 @@ def test_forecast_beats_repeating_the_week_before(spark, large_sample_dir):
     assert np.linalg.norm(hours.forecast - hours.actual) <= 0.9 * naive_error
 
 
+def test_forecast_shows_the_true_counts_of_both_weeks(spark, large_sample_dir, events):
+    sold = events[events.event_type == "purchase"]
+    hours = sold.event_time.dt.tz_localize(None).dt.floor("h")
+    counts = Counter(zip(departments_of(sold), hours, strict=True))
+    start = first_held_out_day(events, days=7)
+    assert sorted(rows_of(queries.sales_forecast(spark, large_sample_dir).drop("forecast"))) == [
+        (name, hour, counts[name, hour], counts[name, hour - timedelta(days=7)])
+        for name in sorted(set(departments_of(sold[sold.event_date < start])))
+        for hour in pd.date_range(start, periods=168, freq="h")
+    ]
+
+
 @pytest.mark.parametrize(
     ("model", "days", "outcome"),
     [(return_prediction, 14, "returned"), (sales_forecast, 7, "actual"), (recommend, 14, "")],
@@ -184,7 +228,9 @@ def test_every_user_gets_ten_unseen_products_or_all_that_are_left(spark, odd_dir
 
 def test_segments_are_as_tight_as_repeated_k_means(spark, large_sample_dir, events):
     users = queries.user_segments(spark, large_sample_dir).toPandas().set_index("user_id")
-    assert users.sessions.to_dict() == events.groupby("user_id").session_id.nunique().to_dict()
+    distinct = events.groupby("user_id")[["session_id", "event_date"]].nunique()
+    counts = pd.crosstab(events.user_id, events.event_type)[["view", "cart", "purchase"]]
+    assert np.array_equal(users.sort_index()[list(TRAITS)], distinct.join(counts))
     logs = np.log1p(users[list(TRAITS)].to_numpy())
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
 
@@ -215,6 +261,16 @@ def test_held_out_departments_are_mostly_right(spark, large_sample_dir):
     assert (tested.predicted_department == tested.known_department).mean() >= 0.6
 
 
+def test_the_known_department_is_the_most_frequent_one(spark, odd_dir):
+    expected = []
+    for product, rows in read_events(odd_dir).groupby("product_id"):
+        known = min(departments_of(rows[rows.category_code != "unknown"]).mode(), default=None)
+        if known is None or product % 5 == 0:
+            expected.append((product, known))
+    products = queries.category_inference(spark, odd_dir).dropna(subset="predicted_department")
+    assert sorted(rows_of(products.select("product_id", "known_department"))) == expected
+
+
 def test_similar_products_share_a_category_far_more_often_than_by_chance(
     spark, large_sample_dir, events
 ):
