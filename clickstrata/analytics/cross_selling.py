@@ -75,7 +75,7 @@ def bought_together(events: DataFrame) -> DataFrame:
 
 
 def _shortlist(viewed: DataFrame, bought: DataFrame, k: int) -> DataFrame:
-    """Pair each view with a few purchases of its session, among them the k least ids after it.
+    """Pair each product's one view with the k least ids that its session bought from then on.
 
     The time after a view is made of the seconds left in its minute, the minutes left in its hour,
     the hours left in its day, and the later days. The k least ids of each such period suffice.
@@ -96,7 +96,12 @@ def _shortlist(viewed: DataFrame, bought: DataFrame, k: int) -> DataFrame:
     period = F.floor(F.col("bought_at") / F.col("unit"))
     periods = framed(bought, "bought_at").withColumn("period", period)
     least = top_k_per_group(periods, [*_SESSION, "unit", "period"], ["bought_product_id"], k)
-    return framed(viewed, "viewed_at").join(least, [*_SESSION, "unit", "frame"])
+    is_later = F.col("period") * F.col("unit") > F.col("viewed_at")
+    same_second = (F.col("unit") == 1) & (F.col("bought_at") == F.col("viewed_at"))
+    pairs = framed(viewed, "viewed_at").join(least, [*_SESSION, "unit", "frame"])
+    return top_k_per_group(
+        pairs.where(is_later | same_second), ["viewed_product_id"], ["bought_product_id"], k
+    )
 
 
 def viewed_then_bought(events: DataFrame, k: int = 5) -> DataFrame:

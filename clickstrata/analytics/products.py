@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import is_finite, is_type, sums
-from clickstrata.functions.utc import HOUR, WEEK, period_number, week_start
+from clickstrata.functions.utc import WEEK, period_number, week_start
 from clickstrata.operators.calendar import week_before
 from clickstrata.operators.ordered import with_neighbours
 from clickstrata.operators.ranking import top_k_per_group
@@ -107,7 +107,7 @@ def browse_moves(events: DataFrame) -> DataFrame:
     order = ["event_time", "product_id"]
     views = product_views(events).select(*SESSION_KEY, *order)
     return (
-        with_neighbours(views, SESSION_KEY, period_number("event_time", HOUR), order)
+        with_neighbours(views, SESSION_KEY, order)
         .where(F.col("next.product_id") != F.col("product_id"))
         .groupBy("product_id", F.col("next.product_id").alias("next_product_id"))
         .agg(F.count("*").alias("moves"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import is_type
-from clickstrata.functions.utc import HOUR, period_number
 from clickstrata.operators.graph import expected_visits
 from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_neighbours
@@ -44,7 +43,7 @@ def transitions(events: DataFrame) -> DataFrame:
     ending = F.when(F.col("buys"), "buy").otherwise("leave")
     departure = F.when(there.isNull(), ending).when(there != here, "move")
     return (
-        with_neighbours(visits, SESSION_KEY, period_number("event_time", HOUR), order)
+        with_neighbours(visits, SESSION_KEY, order)
         .select(here, F.inline(F.array(step(entry, here), step(departure, there))))
         .where(F.isnotnull("kind"))
         .groupBy("category_code", "kind", "target")

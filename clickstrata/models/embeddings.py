@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.models.networks import browse_edges, viewed_nodes
 from clickstrata.operators.graph import undirected
-from clickstrata.operators.ordered import with_neighbours, with_position
+from clickstrata.operators.ordered import with_neighbours_in_chunks, with_position
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.sources.scratch import Snapshots, materialize
 
@@ -64,7 +64,7 @@ def _adjacent_by_signs(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Link each vector to the next in the order of their sign bits, which is likely to be close."""
     bits = (f"if(vector[{bit}] > 0, {2**bit}, 0)" for bit in range(min(dimensions, 16)))
     signed = vectors.select("node", F.expr(" + ".join(bits)).alias("signs"))
-    linked = with_neighbours(signed, [], F.col("signs"), ["signs", "node"])
+    linked = with_neighbours_in_chunks(signed, [], "signs", ["signs", "node"])
     return linked.select("node", "next.node").toDF("src", "dst")
 
 

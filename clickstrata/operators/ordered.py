@@ -1,9 +1,9 @@
 """Window functions for groups that are too large for one task.
 
-Spark can't split a window partition. These operators take a ``chunk`` expression that never
-decreases along the order, such as the hour of a time. The window runs inside each chunk, and only
-one or two rows per chunk travel on to connect the chunks. The results equal those of a plain
-window over the whole group.
+Spark can't split a window partition. These operators cut a group into chunks along its order: by a
+``chunk`` expression that never decreases, such as the day of a time, or into evenly filled ranges.
+The window runs inside each chunk, and only one or two rows per chunk travel on to connect the
+chunks. The results equal those of a plain window over the whole group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,28 +11,38 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstrata.operators.joins import lookup
 from clickstrata.sources.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
+# A group of more rows than this isn't left to one task.
+LARGE_GROUP_ROWS = 10_000
+
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    chunk: Column,
-    order: Sequence[str],
-    carry: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], large: int = LARGE_GROUP_ROWS
 ) -> DataFrame:
-    """Add the structs ``previous`` and ``next``: the adjacent rows' order and carried columns.
+    """Add the structs ``previous`` and ``next``, which hold the adjacent rows' order columns.
 
-    They are null at the ends of a group. Rows that tie in the order must be interchangeable.
+    They are null at the ends of a group. Rows that tie in the order must be interchangeable. Only
+    large groups are cut into ranges; all others take one plain window.
     """
-    content = F.struct(*order, *carry)
-    inside = Window.partitionBy(*keys, chunk).orderBy(*order)
+    large_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > large))
+    if large_groups.isEmpty():
+        return _linked(rows, keys, order)
+    ordinary = _linked(lookup(rows, large_groups, keys, "left_anti"), keys, order)
+    chunked = with_range_chunks(lookup(rows, large_groups, keys, "left_semi"), [*keys, *order])
+    connected = with_neighbours_in_chunks(chunked, keys, "chunk", order)
+    return ordinary.unionByName(connected.drop("chunk"))
+
+
+def with_neighbours_in_chunks(
+    rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str]
+) -> DataFrame:
+    """Do what ``with_neighbours`` does, for rows that have a column to cut their groups by."""
+    content, linked = F.struct(*order), _linked(rows, [*keys, chunk], order)
     across = Window.partitionBy(*keys).orderBy(*order, F.isnotnull("previous"))
-    linked = rows.withColumns(
-        {"previous": F.lag(content).over(inside), "next": F.lead(content).over(inside)}
-    )
     at_border = F.isnull("previous") | F.isnull("next")
     borders = linked.where(at_border).withColumns(
         {
@@ -43,6 +53,13 @@ def with_neighbours(
     return linked.where(~at_border).unionByName(borders)
 
 
+def _linked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    content, in_order = F.struct(*order), Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {"previous": F.lag(content).over(in_order), "next": F.lead(content).over(in_order)}
+    )
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

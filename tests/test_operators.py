@@ -9,7 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickstrata.operators.joins import lookup, tiled_join
-from clickstrata.operators.ordered import with_neighbours, with_position, with_running
+from clickstrata.operators.ordered import (
+    with_neighbours,
+    with_neighbours_in_chunks,
+    with_position,
+    with_running,
+)
 from clickstrata.operators.quantiles import exact_median, order_statistics, percentile_rank
 from clickstrata.operators.ranking import latest_per_key, top_k_per_group
 from tests.builders import table
@@ -30,11 +35,22 @@ def rows(spark):
     return table(spark, "key string, time bigint, value double", ROWS)
 
 
-@pytest.mark.parametrize("width", [1, 20, 10_000])
-def test_neighbours_equal_lag_and_lead(rows, width):
+def with_lag_and_lead(rows):
     whole, content = Window.partitionBy("key").orderBy("time"), F.struct("time", "value")
-    linked = with_neighbours(rows, ["key"], F.floor(F.col("time") / width), ["time"], ["value"])
-    assert_rows(linked, rows.select("*", F.lag(content).over(whole), F.lead(content).over(whole)))
+    return rows.select("*", F.lag(content).over(whole), F.lead(content).over(whole))
+
+
+@pytest.mark.parametrize("large", [0, 200, 10_000])
+def test_neighbours_equal_lag_and_lead_whichever_groups_are_large(rows, large):
+    tied = rows.union(rows)
+    assert_rows(with_neighbours(tied, ["key"], ["time", "value"], large), with_lag_and_lead(tied))
+
+
+@pytest.mark.parametrize("width", [1, 20, 10_000])
+def test_neighbours_equal_lag_and_lead_in_chunks_of_any_width(rows, width):
+    chunked = rows.withColumn("chunk", F.floor(F.col("time") / width))
+    linked = with_neighbours_in_chunks(chunked, ["key"], "chunk", ["time", "value"])
+    assert_rows(linked, with_lag_and_lead(chunked))
 
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.min, F.max])
