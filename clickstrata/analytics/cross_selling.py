@@ -98,7 +98,7 @@ def _shortlist(viewed: DataFrame, bought: DataFrame, k: int) -> DataFrame:
     least = top_k_per_group(periods, [*_SESSION, "unit", "period"], ["bought_product_id"], k)
     is_later = F.col("period") * F.col("unit") > F.col("viewed_at")
     same_second = (F.col("unit") == 1) & (F.col("bought_at") == F.col("viewed_at"))
-    pairs = framed(viewed, "viewed_at").join(least, [*_SESSION, "unit", "frame"])
+    pairs = framed(viewed, "viewed_at").join(least.drop("place"), [*_SESSION, "unit", "frame"])
     return top_k_per_group(
         pairs.where(is_later | same_second), ["viewed_product_id"], ["bought_product_id"], k
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.session import shuffle_partitions
 
-# A lane has at least enough rows to be worth a task, and at most about one large file's.
+# Lanes are filled up to the minimum unless that idles a core. The maximum makes one large file.
 MIN_LANE_ROWS = 20_000
 MAX_LANE_ROWS = 2_000_000
 
@@ -36,8 +36,9 @@ class DayLanes:
         days = sorted(rows_per_day)
         sizes = [rows_per_day[day] for day in days]
         *starts, total = accumulate(sizes, initial=0)
-        even_share = math.ceil(total / shuffle_partitions(spark))
-        self._lane_rows = min(max(even_share, MIN_LANE_ROWS), MAX_LANE_ROWS)
+        worthwhile = min(MIN_LANE_ROWS, total / spark.sparkContext.defaultParallelism)
+        wanted = max(total / shuffle_partitions(spark), worthwhile, 1)
+        self._lane_rows = min(math.ceil(wanted), MAX_LANE_ROWS)
         self._count = max(math.ceil(total / self._lane_rows), 1)
         self._days = day_table(spark, "_day", days, _start=starts, _size=sizes)
 
