@@ -97,16 +97,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "", overwrite: bool = True) -> None:
-    """Write a small text file, or an empty marker."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, overwrite)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "", overwrite: bool = True) -> None:
+    """Write a small text file, or an empty marker."""
+    write_bytes(spark, path, text.encode(), overwrite)
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file unless it exists, and tell whether this call created it."""
     try:
@@ -152,9 +157,14 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, until_exit: bool =
     return path
 
 
+def is_own(path: str) -> bool:
+    """Test whether this process created the path and hasn't removed it yet."""
+    return path in _made_here
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a path that this process created with ``new_folder`` or ``claim``."""
-    if path not in _made_here:
+    if not is_own(path):
         raise PermissionError(f"{path} wasn't created by this run")
     system, location = _locate(spark, path)
     system.delete(location, True)

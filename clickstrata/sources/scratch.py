@@ -1,8 +1,10 @@
 """Working tables in the cluster's shared checkpoint folder. They outlive any executor."""
 
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from clickstrata.sources import files
 # Without stage numbers in their names, the repeated steps of an iteration are compiled only once.
 _SHARE_COMPILED_STEPS = {"spark.sql.codegen.useIdInClassName": "false"}
 
+# The folders of the working tables that the innermost ``working_tables`` block has made so far.
+_tables_of_block: ContextVar[list[str]] = ContextVar("tables_of_block")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -43,18 +48,47 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.remove_own(spark, folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _store(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    _tables_of_block.get([]).append(folder)
+    rows.write.mode("append").options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from the written table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once and continue from the Parquet table, written with the given options.
 
     Unlike a cache, the table cuts the lineage, survives lost executors, and gives the optimizer
     a true size to choose joins by.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+    return _store(rows, scratch_folder(rows.sparkSession, "table"), **options)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables and snapshots that are written inside the block when it ends."""
+    folders: list[str] = []
+    outer = _tables_of_block.set(folders)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(outer)
+        for folder in filter(files.is_own, folders):
+            files.remove_own(spark, folder)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a DataFrame write down its result and remove its other working tables."""
+
+    @functools.wraps(job)
+    def tidy_job(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "result")
+        _tables_of_block.get([]).append(folder)
+        with working_tables(rows.sparkSession):
+            result = job(rows, *args, **kwargs)
+            result.write.mode("append").parquet(folder)
+        return rows.sparkSession.read.schema(result.schema).parquet(folder)
+
+    return tidy_job
 
 
 class Snapshots:
