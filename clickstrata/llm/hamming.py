@@ -88,8 +88,8 @@ class MultiIndex:
 
         Entries have ``key``, ``node``, ``signature``, ``block``, ``label`` and ``core``. A pair
         with one label is known to belong together and doesn't count. The core entries of a key
-        must share their label. They are compared only with the others, so a bucket that is mostly
-        core costs about its size. Buckets are cut into tiles, and two tiles meet at a time.
+        aren't compared with each other, so a bucket that is nearly all core costs about its size.
+        Buckets are cut into tiles, and two tiles meet at a time.
         """
         core, tile, members = F.col("core"), F.col("tile"), F.col("members")
         grids = entries.groupBy("key").agg(

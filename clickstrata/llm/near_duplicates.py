@@ -7,8 +7,8 @@ be connected already. Yet the pairs of a large group of copies are never listed:
 2. Each node that shares an index key follows a pivot, the best-connected node in its buckets. The
    followers of a pivot are cut into blocks of bounded size, and each block is linked in one task
    together with the pivot. That joins most copies of a text at a cost linear in their number.
-3. Buckets that still hold unconnected nodes of different blocks are compared by signature, and
-   only blocks with a pair within the radius meet to compare their sets.
+3. Unconnected nodes of different blocks are compared by signature if they share a pivot or a key,
+   and only blocks with a pair within the radius meet to compare their sets.
 """
 
 import hashlib
@@ -123,8 +123,7 @@ def _link_inside_blocks(members: DataFrame, similarity: Similarity) -> DataFrame
         nodes = block.sort_by([("is_pivot", "descending")])
         labels = _merge(nodes, np.ones((len(nodes), len(nodes)), bool), similarity)
         at_home = nodes["at_home"].to_numpy()
-        found = {name: nodes[name].filter(at_home) for name in ("node", "block", "signature")}
-        return found | {"label": labels[at_home]}
+        return dict(zip(nodes.column_names, nodes.filter(at_home))) | {"label": labels[at_home]}
 
     node = F.col("node")
     invitations = members.select(F.col("pivot").alias("node"), F.col("block").alias("host"))
@@ -139,17 +138,28 @@ def _link_inside_blocks(members: DataFrame, similarity: Similarity) -> DataFrame
         .withColumns({"label": node, "is_pivot": node == F.col("pivot")})
         .repartition(shuffle_partitions(members.sparkSession), "block")
     )
-    columns = "node long, block long, signature binary, label long"
+    columns = "node long, pivot long, block long, signature binary, label long"
     return map_groups(gathered, ["block"], link, columns)
 
 
 def _unsettled_entries(buckets: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Return the entries of the buckets that span several blocks and several labels."""
-    entries = buckets.join(labelled.drop("signature"), "node")
-    mixed = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
-    keys = entries.groupBy("key").agg(mixed.alias("mixed")).where("mixed").select("key")
-    remaining = lookup(buckets, keys, ["key"], "left_semi").join(labelled, "node")
-    return remaining.withColumn("core", F.col("label") == F.col("best.node")).drop("best")
+    """Return the entries that cover all pairs which no block has seen and no label connects.
+
+    The followers of one pivot share dozens of keys. They count as one bucket of their own, so that
+    they are compared once, and the real buckets answer only for pairs with different pivots.
+    """
+
+    def spanning(entries: DataFrame, key: str, part: str) -> DataFrame:
+        mixed = (F.min(part) < F.max(part)) & (F.min("label") < F.max("label"))
+        return entries.groupBy(key).agg(mixed.alias("mixed")).where("mixed").select(key)
+
+    pivot = F.col("pivot")
+    followers = lookup(labelled, spanning(labelled, "pivot", "block"), ["pivot"], "left_semi")
+    among = followers.withColumns({"key": F.xxhash64(pivot), "core": F.col("label") == pivot})
+    keys = spanning(buckets.join(labelled, "node"), "key", "pivot")
+    strangers = lookup(buckets, keys, ["key"], "left_semi").join(labelled, "node")
+    between = strangers.withColumn("core", pivot == F.col("best.node")).drop("best")
+    return among.unionByName(between)
 
 
 def _link_across_blocks(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
