@@ -2,7 +2,7 @@
 
 If two signatures differ in at most ``chunks * (errors + 1) - 1`` symbols, then by the pigeonhole
 principle one of their chunks differs in at most ``errors``. Each chunk is indexed once for every
-choice of so many symbols, with those blanked out. Every pair within the radius therefore shares
+choice of so many symbols, with those left out. Every pair within the radius therefore shares
 a key, and only signatures that share one are ever compared.
 """
 
@@ -11,10 +11,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.llm.tasks import Columns, map_slices, staged
+from clickstrata.llm.words import scramble
 from clickstrata.operators.joins import lookup
 
 TILE_SIGNATURES = 512
@@ -55,31 +56,45 @@ class MultiIndex:
     def dtype(self) -> np.dtype:
         return np.dtype(f"<u{self.bits // 8}")
 
-    def entries(self, nodes: DataFrame) -> DataFrame:
-        """Return every ``key`` under which the binary ``signature`` of a ``node`` is indexed."""
-        width, start, blanks = self.dtype.itemsize, F.col("start"), F.col("blanks")
-        step = self.chunk_symbols * width
-        choices = map(F.lit, map(list, combinations(range(0, step, width), self.errors)))
-        chunk = F.substring("signature", start + 1, step)
-        for error in range(self.errors):
-            chunk = F.overlay(chunk, F.lit(bytes(width)), blanks[error] + 1)
-        return (
-            nodes.withColumn("start", F.explode(F.lit(list(range(0, self.chunks * step, step)))))
-            .select("*", F.posexplode(F.array(*choices)).alias("choice", "blanks"))
-            .select(F.xxhash64(start, "choice", chunk).alias("key"), "node")
-        )
+    def _symbols_of(self, signatures: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(signatures.to_pylist()), self.dtype).reshape(-1, self.symbols)
+
+    def keys(self, signatures: pa.Array) -> np.ndarray:
+        """Return a row per signature, with a key for each chunk and each choice of errors in it."""
+        places = np.arange(1, self.symbols + 1, dtype=np.uint64) << 32
+        terms = scramble(places | self._symbols_of(signatures))
+        terms = terms.reshape(len(signatures), self.chunks, self.chunk_symbols)
+        choices = combinations(range(self.chunk_symbols), self.chunk_symbols - self.errors)
+        return np.hstack([terms[:, :, kept].sum(2) for kept in choices]).view(np.int64)
+
+    def _entries(self, nodes: pa.RecordBatch) -> Columns:
+        keys = self.keys(nodes["signature"])
+        by_key = keys.argsort(None)
+        owners, keys = nodes["node"].to_numpy()[by_key // keys.shape[1]], keys.ravel()[by_key]
+        repeats = np.append(False, keys[1:] == keys[:-1])
+        return {
+            "key": keys,
+            "node": owners,
+            "salt": pa.array(owners, mask=~repeats),
+            "shared": repeats | np.roll(repeats, -1),
+        }
 
     def shared_entries(self, nodes: DataFrame) -> DataFrame:
-        """Return the entries whose key another node has too, with the ``count`` of all who do."""
-        entries = self.entries(nodes.select("node", "signature"))
-        return lookup(entries, entries.groupBy("key").count().where(F.col("count") > 1), ["key"])
+        """Return each ``node`` with every ``key`` that it shares, and the ``count`` of sharers.
+
+        Nearly all keys are unique, and one shuffle weeds them out. A key that repeats within a
+        slice is known to be shared and sends only one entry to meet the rest, so none is hot.
+        """
+        columns = "key long, node long, salt long, shared boolean"
+        entries = map_slices(nodes.select("node", "signature"), self._entries, columns)
+        met = F.count("*").over(Window.partitionBy("key", "salt")) > 1
+        shared = entries.withColumn("shared", F.col("shared") | met).where("shared")
+        shared = staged(shared.select("key", "node"))
+        return lookup(shared, shared.groupBy("key").count(), ["key"])
 
     def within_radius(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Compare two bounded lists of signatures, the left as rows and the right as columns."""
-        rows, columns = (
-            np.frombuffer(b"".join(side.to_pylist()), self.dtype).reshape(-1, self.symbols)
-            for side in (left, right)
-        )
+        rows, columns = self._symbols_of(left), self._symbols_of(right)
         strips = (rows[at : at + _STRIP, None] != columns for at in range(0, len(rows), _STRIP))
         return np.concatenate([strip.sum(2, dtype=np.uint16) <= self.radius for strip in strips])
 
