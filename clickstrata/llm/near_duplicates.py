@@ -29,10 +29,8 @@ from clickstrata.operators.joins import lookup
 from clickstrata.session import shuffle_partitions
 from clickstrata.sources.scratch import keeps_only_result
 
-_SIGNED = (
-    "row struct<doc_id: long, text_hash: long>, n_bytes long, n_shingles long,"
-    " digest binary, signature binary"
-)
+_ROW = "struct<doc_id: long, text_hash: long>"
+_SIGNED = f"row {_ROW}, n_bytes long, n_shingles long, digest binary, signature binary"
 
 # A text counts as one more node of its block for every so many bytes.
 _BYTES_PER_NODE = 8192
@@ -52,9 +50,11 @@ class Similarity:
 
 
 def _row_key() -> Column:
-    """Tell rows apart even where ids are null or repeated."""
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    """Tell rows apart even where ids are null or repeated.
+
+    The key has exactly the type of its stored form, or a join with that would shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).cast(_ROW)
 
 
 def _first_row() -> Column:
