@@ -1,143 +1,114 @@
-"""Frequent baskets and frequent orders of browsing, mined exactly with Spark MLlib."""
+"""Frequent baskets and frequent orders of browsing, mined exactly and level by level with joins.
+
+No session is ever gathered into one value, and only what is frequent is extended.
+"""
 
 import math
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.analytics.cross_selling import basket_items
-from clickstrata.functions.measures import is_type, sums
-from clickstrata.functions.utc import DAY
-from clickstrata.operators.joins import lookup
+from clickstrata.functions.measures import is_type
+from clickstrata.operators.joins import lookup, tiled_join
+from clickstrata.operators.ordered import with_neighbours
 from clickstrata.schema import SESSION_KEY, UNKNOWN, VIEW
-from clickstrata.session import shuffle_partitions
-from clickstrata.sources.scratch import materialize
-
-# The longest browsing pattern. Sequences are shortened in a way that is exact up to this length.
-PATTERN_LENGTH = 4
-
-# A basket with more frequent products than this is kept out of the FP-tree if possible.
-LONG_BASKET = 200
+from clickstrata.sources.scratch import Snapshots, keeps_only_result, materialize
 
 
-def _min_support(needed: int, population: int) -> float:
-    """Return the share that MLlib, which rounds up, turns back into the needed count."""
-    return min(1.0, (needed - 0.5) / max(population, 1))
+def _frequent(holders: DataFrame, needed: int) -> DataFrame:
+    """Count each ``pattern`` in rows that name it once per session, and keep the frequent ones."""
+    return materialize(holders.groupBy("pattern").count().where(F.col("count") >= needed))
 
 
-def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    """Return the ``items`` and ``freq`` of every set that is in the needed number of baskets.
-
-    A very long basket makes FP-growth's tree deep enough to overflow the stack. A few such
-    baskets are therefore left out, the threshold is lowered by their number, and the sets found
-    are then looked up in them.
-    """
-    is_long = F.size("items") > LONG_BASKET
-    total, left_out = baskets.agg(F.count("*"), F.count_if(is_long)).first()
-    if left_out > needed / 2:
-        is_long, left_out = F.lit(False), 0
-    miner = FPGrowth(
-        minSupport=_min_support(needed - left_out, total - left_out),
-        numPartitions=shuffle_partitions(baskets.sparkSession),
-    )
-    found = miner.fit(baskets.where(~is_long)).freqItemsets
-    if left_out:
-        found, item = materialize(found), F.explode("items").alias("item")
-        contained = (
-            found.select("items", item)
-            .join(baskets.where(is_long).select(*SESSION_KEY, item), "item")
-            .groupBy("items", *SESSION_KEY)
-            .agg((F.count("*") == F.size("items")).cast("bigint").alias("freq"))
-        )
-        found = found.union(contained.select("items", "freq")).groupBy("items").agg(*sums("freq"))
-    return found.where(F.col("freq") >= needed)
+def _threshold(rows: DataFrame, at_least: int, one_in: int) -> tuple[int, int]:
+    sessions = rows.select(*SESSION_KEY).distinct().count()
+    return sessions, max(at_least, math.ceil(sessions / one_in))
 
 
+@keeps_only_result
 def frequent_baskets(events: DataFrame, at_least: int = 3, one_in: int = 2000) -> DataFrame:
     """Find every set of products that is in ``at_least`` baskets, and in one of ``one_in``.
 
-    Rare products are removed before baskets are gathered. A basket then holds no more than
-    ``one_in`` times the mean basket's products, however much its session bought.
+    Two frequent sets of a basket that differ only in their last product make a candidate of the
+    next size (Agrawal and Srikant, 1994). A very long basket is paired in tiles, by many tasks.
     """
-    items = materialize(basket_items(events).drop("bought_at"))
-    basket_count = items.select(*SESSION_KEY).distinct().count()
-    needed = max(at_least, math.ceil(basket_count / one_in))
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        lookup(items, frequent, ["product_id"], "left_semi")
-        .groupBy(*SESSION_KEY)
-        .agg(F.collect_list("product_id").alias("items"))
-    )
-    return _frequent_sets(baskets, needed).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(basket_count)).alias("support"),
+    pattern, product = F.col("pattern"), F.col("product_id")
+    items = materialize(basket_items(events).select(*SESSION_KEY, product))
+    basket_count, needed = _threshold(items, at_least, one_in)
+    holders = items.select(*SESSION_KEY, F.array(product).alias("pattern"))
+    levels, snapshots = [_frequent(holders, needed)], Snapshots()
+    holders = lookup(holders, levels[0], ["pattern"], "left_semi")
+
+    stem, last = F.slice(pattern, 1, F.size(pattern) - 1), F.element_at(pattern, -1)
+    extended = F.array_append(pattern, product).alias("pattern")
+    while not levels[-1].isEmpty():
+        held = snapshots.advance(holders)
+        endings = held.select(*SESSION_KEY, stem.alias("stem"), last.alias("product_id"))
+        siblings = tiled_join(held.withColumn("stem", stem), endings, [*SESSION_KEY, "stem"])
+        levels.append(_frequent(siblings.where(last < product).select(extended), needed))
+        additions = levels[-1].select(stem.alias("pattern"), last.alias("product_id"))
+        hopeful = lookup(held, additions, ["pattern"])
+        holders = hopeful.join(items, [*SESSION_KEY, "product_id"]).select(*SESSION_KEY, extended)
+    return reduce(DataFrame.union, levels).select(
+        F.array_join(pattern.cast("array<string>"), ",").alias("products"),
+        F.size(pattern).alias("set_size"),
+        F.col("count").alias("baskets"),
+        F.try_divide("count", F.lit(basket_count)).alias("support"),
     )
 
 
-def browse_sequences(events: DataFrame) -> DataFrame:
-    """Return each session's viewed categories in order, shortened without losing a pattern.
-
-    A pattern a, b, c, d can always be matched with the first a, the first b after that, the last
-    d and the last c before that. So the session is cut wherever a category occurs for the first
-    or last time, and between two cuts only each category's first and last view matter. Midnight
-    cuts too, which spreads a crawler's endless session over many tasks. What is gathered then
-    depends on the numbers of categories and days, not on the number of views.
-    """
-    views = events.where(is_type(VIEW) & (F.col("category_code") != UNKNOWN)).select(
-        *SESSION_KEY, F.unix_seconds("event_time").alias("second"), "category_code"
-    )
-    second, session_day = F.col("second"), [*SESSION_KEY, "day"]
-
-    def with_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", F.floor(second / DAY))
-
-    def firsts_and_lasts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        ends = F.array_distinct(F.array(F.min(second), F.max(second)))
-        grouped = rows.groupBy(*keys, "category_code").agg(ends.alias("ends"))
-        return grouped.withColumn("second", F.explode("ends"))
-
-    cuts = (
-        with_day(firsts_and_lasts(views, SESSION_KEY))
-        .groupBy(*session_day)
-        .agg(F.collect_set(second).alias("cuts"))
-    )
-    # This sum rises at every cut and again after it, so a cut is a stretch of its own.
-    stretch = F.aggregate("cuts", F.lit(0.0), lambda total, cut: total + F.signum(second - cut))
-    stretches = lookup(with_day(views), cuts, session_day, "left").withColumn("stretch", stretch)
-    in_order = F.sort_array(F.collect_list(F.struct("second", "category_code")))["category_code"]
-    changes = F.filter("codes", lambda code, index: ~code.eqNullSafe(F.get("codes", index - 1)))
+def browse_steps(events: DataFrame) -> DataFrame:
+    """Return the ``code`` and the ordered ``place`` of every view that changes the category."""
+    order = ["event_time", "category_code"]
+    views = events.where(is_type(VIEW) & (F.col("category_code") != UNKNOWN))
     return (
-        firsts_and_lasts(stretches, [*session_day, "stretch"])
-        .groupBy(*SESSION_KEY)
-        .agg(in_order.alias("codes"))
-        .withColumn("codes", changes)
+        with_neighbours(views.select(*SESSION_KEY, *order), SESSION_KEY, order)
+        .where(~F.col("previous.category_code").eqNullSafe(F.col("category_code")))
+        .select(*SESSION_KEY, F.col("category_code").alias("code"), F.struct(*order).alias("place"))
     )
 
 
+@keeps_only_result
 def frequent_sequences(events: DataFrame, at_least: int = 5, one_in: int = 500) -> DataFrame:
     """Find the lists of two to four categories that many sessions view in that order.
 
     A pattern needs ``at_least`` sessions, and one of ``one_in``. Its categories needn't be
-    adjacent.
+    adjacent. A session holds a, b, c, d exactly if the earliest end of a, b lies before the latest
+    start of c, d. Its steps are therefore read once to find those places for all pairs, and the
+    rest of the work depends on its number of categories, not of views.
     """
-    steps = F.transform("codes", lambda code: F.array(code))
-    sequences = materialize(browse_sequences(events).select(steps.alias("sequence")))
-    session_count = sequences.count()
-    needed = max(at_least, math.ceil(session_count / one_in))
-    miner = PrefixSpan(
-        minSupport=_min_support(needed, session_count), maxPatternLength=PATTERN_LENGTH
+    place, code, pattern, end = F.col("place"), F.col("code"), F.col("pattern"), F.col("end")
+    steps = materialize(browse_steps(events))
+    session_count, needed = _threshold(steps, at_least, one_in)
+    levels = []
+
+    def only_frequent(holders: DataFrame) -> DataFrame:
+        levels.append(_frequent(holders, needed))
+        return lookup(holders, levels[-1], ["pattern"], "left_semi")
+
+    bounds = steps.groupBy(*SESSION_KEY, code).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.array(code).alias("pattern")
     )
-    codes = F.flatten("sequence")
-    return (
-        miner.findFrequentSequentialPatterns(sequences)
-        .where((F.size("sequence") >= 2) & (F.col("freq") >= needed))
-        .select(
-            *(F.get(codes, n).alias(f"category_{n + 1}") for n in range(PATTERN_LENGTH)),
-            F.col("freq").alias("sessions"),
-            F.try_divide("freq", F.lit(session_count)).alias("support"),
+    bounds = materialize(only_frequent(bounds).drop("pattern"))
+    meetings = materialize(
+        lookup(steps, bounds.withColumnRenamed("code", "other"), SESSION_KEY)
+        .groupBy(*SESSION_KEY, code, "other")
+        .agg(
+            F.min(F.when(place > F.col("first"), place)).alias("end"),
+            F.max(F.when(place < F.col("last"), place)).alias("start"),
         )
     )
+    pairs = meetings.where(end.isNotNull()).withColumn("pattern", F.array("other", code))
+    pairs = only_frequent(pairs.select(*SESSION_KEY, pattern, end))
+    triples = lookup(pairs, bounds, SESSION_KEY).where(end < F.col("last"))
+    triples = only_frequent(triples.withColumn("pattern", F.array_append(pattern, code)))
+    fours = lookup(triples, meetings.drop("end"), [*SESSION_KEY, "code"])
+    fours = fours.where(end < F.col("start"))
+    only_frequent(fours.withColumn("pattern", F.array_append(pattern, F.col("other"))))
+    return reduce(DataFrame.union, levels[1:]).select(
+        *(F.get(pattern, n).alias(f"category_{n + 1}") for n in range(4)),
+        F.col("count").alias("sessions"),
+        F.try_divide("count", F.lit(session_count)).alias("support"),
+    )
