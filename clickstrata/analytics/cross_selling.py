@@ -15,7 +15,7 @@ from clickstrata.functions.utc import DAY, HOUR, MINUTE
 from clickstrata.operators.joins import lookup, tiled_join
 from clickstrata.operators.ranking import latest_per_key, top_k_per_group
 from clickstrata.schema import PURCHASE, SESSION_KEY
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 _SESSION = list(SESSION_KEY)
 
@@ -31,6 +31,7 @@ def _basket_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy(*_SESSION).agg(F.count("*").alias("basket_size"))
 
 
+@keeps_only_result
 def bought_together(events: DataFrame) -> DataFrame:
     """Return the product pairs that share at least two baskets, with confidence and lift."""
     items = materialize(basket_items(events).drop("bought_at"))
@@ -104,6 +105,7 @@ def _shortlist(viewed: DataFrame, bought: DataFrame, k: int) -> DataFrame:
     )
 
 
+@keeps_only_result
 def viewed_then_bought(events: DataFrame, k: int = 5) -> DataFrame:
     """For each product, return the k products that its viewers most often bought instead.
 

@@ -1,11 +1,9 @@
 """Browsing as a Markov chain over categories that ends in a purchase or in leaving.
 
 Spark reduces the events to counts of transitions. What remains is a linear system with one
-unknown per category, whatever the number of events.
+unknown per category, which is solved by joins.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,10 @@ from clickstrata.operators.graph import expected_visits
 from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_neighbours
 from clickstrata.schema import PURCHASE, SESSION_KEY, VIEW
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import Snapshots, keeps_only_result, materialize
 
-# Up to this many categories, the system is solved as one dense matrix of at most 8 MB.
-DENSE_CATEGORIES = 1000
+# A computed share below this may be a zero that rounding errors have blurred.
+_ROUNDING_DOUBT = 1e-6
 
 
 def transitions(events: DataFrame) -> DataFrame:
@@ -51,60 +49,33 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _can_buy(moves: np.ndarray, buys: np.ndarray, closed: int | None = None) -> np.ndarray:
-    """Mark the categories from which a purchase can be reached without entering the closed one."""
-    allowed = np.arange(len(buys)) != closed
-    reached = frontier = (buys > 0) & allowed
-    while frontier.any():
-        frontier = moves[:, frontier].any(axis=1) & allowed & ~reached
-        reached = reached | frontier
-    return reached
+def _avoidable(suspects: DataFrame, nodes: DataFrame, moves: DataFrame) -> DataFrame:
+    """Return each suspect, as ``closed``, around which some path leads from a start to a purchase.
 
+    Floating point would leave the share of an impossible detour slightly off zero.
+    """
+    closed = suspects.select(F.col("category_code").alias("closed"))
+    openings = nodes.where("starts > 0").select(F.lit(None).cast("string"), "node")
+    onward = moves.select("src", "dst").union(openings).toDF("node", "next")
+    snapshots = Snapshots()
+    reached = snapshots.advance(closed.withColumn("node", F.lit(None).cast("string")))
+    count, before = reached.count(), 0
+    while count > before:
+        entered = lookup(reached, onward, ["node"]).where("next != closed").select("closed", "next")
+        reached = snapshots.advance(reached.union(entered).distinct())
+        count, before = reached.count(), count
+    return reached.join(nodes.where("buys > 0"), "node").select("closed").distinct()
+
+
+@keeps_only_result
+def conversion_chain(events: DataFrame) -> DataFrame:
+    """Return each category's ``visits``, ``buy_probability`` and ``kept_share``.
 
-def _solve(
-    starts: np.ndarray, moves: np.ndarray, buys: np.ndarray
-) -> tuple[np.ndarray, np.ndarray | list[None]]:
-    """Return each category's chance of a purchase, and the share of purchases that avoid it.
-
-    The fundamental matrix gives both. It holds the expected visits, and a category is entered
-    with the chance: its visits from the start over its visits from itself. Reachability settles
-    the impossible cases, which floating point would leave slightly off zero.
+    ``kept_share`` is the part of all conversion that doesn't pass through the category; one minus
+    it is the category's contribution. The table of expected visits gives both: a category is
+    entered with the chance of its visits from the start over its visits from itself.
     """
-    expected_visits = np.linalg.inv(np.eye(len(buys)) - moves)
-    chances = np.where(_can_buy(moves, buys), np.clip(expected_visits @ buys, 0, 1), 0.0)
-    if not (overall := starts @ chances):
-        return chances, [None] * len(buys)
-    entered = starts @ expected_visits / expected_visits.diagonal()
-    kept = np.clip(1 - entered * chances / overall, 0, 1)
-    for category in np.flatnonzero(kept < 1e-6):
-        if not starts[_can_buy(moves, buys, closed=category)].any():
-            kept[category] = 0.0
-    return chances, kept
-
-
-def _solved_in_memory(steps: DataFrame, codes: list[str]) -> DataFrame:
-    position = {code: index for index, code in enumerate(sorted(codes))}
-    moves = np.zeros((len(codes), len(codes)))
-    ends = {kind: np.zeros(len(codes)) for kind in ("start", "buy", "leave")}
-    for code, kind, target, count in steps.toLocalIterator():
-        if kind == "move":
-            moves[position[code], position[target]] = count
-        else:
-            ends[kind][position[code]] = count
-
-    visits = moves.sum(axis=1) + ends["buy"] + ends["leave"]
-    chances, kept = _solve(ends["start"], moves / visits[:, None], ends["buy"] / visits)
-    columns = {
-        "category_code": pa.array(position, pa.string()),
-        "visits": pa.array(visits.astype(np.int64)),
-        "buy_probability": pa.array(chances),
-        "kept_share": pa.array(kept, pa.float64()),
-    }
-    return steps.sparkSession.createDataFrame(pa.table(columns))
-
-
-def _solved_by_joins(steps: DataFrame) -> DataFrame:
-    """Do what ``_solve`` does with the matrices as tables, for any number of categories."""
+    steps = materialize(transitions(events))
     kind, weight = F.col("kind"), F.col("weight")
 
     def counted(condition: Column, name: str) -> Column:
@@ -124,7 +95,8 @@ def _solved_by_joins(steps: DataFrame) -> DataFrame:
     moves = at(steps.where(kind == "move"), "category_code").select(
         "category_code", "target", F.col("steps") / F.col("visits")
     )
-    expected = expected_visits(nodes, moves.toDF("src", "dst", "weight"))
+    moves = moves.toDF("src", "dst", "weight")
+    expected = expected_visits(nodes, moves)
     chance = F.sum(weight * F.col("buys") / F.col("visits"))
     onwards = at(expected, "dst").groupBy(F.col("src").alias("category_code"))
     own_visits = F.max(F.when(F.col("src") == F.col("dst"), weight))
@@ -133,17 +105,11 @@ def _solved_by_joins(steps: DataFrame) -> DataFrame:
     entries = inwards.agg((F.sum(weight * F.col("starts")) / own_visits).alias("entered"))
     overall = nodes.agg(F.sum("buys")).scalar()
     kept = 1 - F.try_divide(F.col("entered") * F.col("buy_probability"), overall)
-    return solved.join(entries, "category_code").select(
-        "category_code", "visits", "buy_probability", F.round(kept, 12).alias("kept_share")
-    )
-
+    solved = materialize(solved.join(entries, "category_code").withColumn("kept", kept))
 
-def conversion_chain(events: DataFrame, dense_up_to: int = DENSE_CATEGORIES) -> DataFrame:
-    """Return each category's ``visits``, ``buy_probability`` and ``kept_share``.
-
-    ``kept_share`` is the part of all conversion that doesn't pass through the category; one minus
-    it is the category's contribution.
-    """
-    steps = materialize(transitions(events))
-    codes = [code for (code,) in steps.select("category_code").distinct().take(dense_up_to + 1)]
-    return _solved_by_joins(steps) if len(codes) > dense_up_to else _solved_in_memory(steps, codes)
+    kept, doubtful = F.col("kept"), F.col("kept") < _ROUNDING_DOUBT
+    detours = _avoidable(solved.where(doubtful), nodes, moves)
+    share = F.when(doubtful & F.isnull("closed"), 0.0).when(kept < 0, 0.0).otherwise(kept)
+    return solved.join(detours, F.col("category_code") == F.col("closed"), "left").select(
+        "category_code", "visits", "buy_probability", share.alias("kept_share")
+    )

@@ -13,7 +13,7 @@ from clickstrata.models.networks import browse_edges, viewed_nodes
 from clickstrata.operators.graph import undirected
 from clickstrata.operators.ordered import with_neighbours_in_chunks, with_position
 from clickstrata.operators.ranking import top_k_per_group
-from clickstrata.sources.scratch import Snapshots, materialize
+from clickstrata.sources.scratch import Snapshots, keeps_only_result, materialize
 
 DIMENSIONS = 16
 
@@ -69,30 +69,37 @@ def _adjacent_by_signs(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, hints: DataFrame, k: int, dimensions: int = DIMENSIONS, passes: int = 3
+    vectors: DataFrame, hints: DataFrame, k: int, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Find about the k nodes with the highest cosine to each node, without comparing all pairs.
 
-    The search starts from the hinted pairs, and each pass tries the best neighbours of every
-    node's best neighbours (NN-descent; Dong et al., 2011).
+    The search starts from the hinted pairs. Each pass lets the nodes that a node lists, and the k
+    closest that list it, meet each other, until no list changes (NN-descent; Dong et al., 2011).
     """
+    closest = [F.desc("similarity"), "dst"]
 
     def best(pairs: DataFrame) -> DataFrame:
-        both_ways = pairs.union(pairs.select("dst", "src")).where("src != dst").distinct()
+        distinct = pairs.where("src != dst").groupBy("src", "dst").agg(F.min("new").alias("new"))
+        similarity = _dot("src_vector", "dst_vector", dimensions).alias("similarity")
         compared = (
-            both_ways.join(vectors.toDF("src", "src_vector"), "src")
+            distinct.join(vectors.toDF("src", "src_vector"), "src")
             .join(vectors.toDF("dst", "dst_vector"), "dst")
-            .select("src", "dst", _dot("src_vector", "dst_vector", dimensions).alias("similarity"))
+            .select("src", "dst", similarity, "new")
         )
-        return top_k_per_group(compared, ["src"], [F.desc("similarity"), "dst"], k)
-
-    snapshots = Snapshots()
-    nearest = snapshots.advance(best(hints.union(_adjacent_by_signs(vectors, dimensions))))
-    for _ in range(passes):
-        pairs = nearest.select("src", "dst")
-        two_steps = pairs.toDF("src", "via").join(pairs.toDF("via", "dst"), "via")
-        nearest = snapshots.advance(best(pairs.union(two_steps.select("src", "dst"))))
-    return nearest
+        return top_k_per_group(compared, ["src"], closest, k)
+
+    snapshots, new = Snapshots(), F.lit(True).alias("new")
+    seeds = hints.union(_adjacent_by_signs(vectors, dimensions))
+    nearest = snapshots.advance(best(seeds.union(seeds.select("dst", "src")).select("*", new)))
+    while not nearest.where("new").isEmpty():
+        listed = nearest.select("src", "dst", "similarity", "new")
+        turned = listed.toDF("dst", "src", "similarity", "new")
+        listing = top_k_per_group(turned, ["src"], closest, k)
+        around = listed.unionByName(listing.drop("place")).select("src", "dst", "new").distinct()
+        met = around.toDF("via", "src", "one").join(around.toDF("via", "dst", "other"), "via")
+        untried = met.where("one OR other").select("src", "dst", new)
+        nearest = snapshots.advance(best(untried.union(nearest.select("src", "dst", F.lit(False)))))
+    return nearest.drop("new")
 
 
 def product_vectors(events: DataFrame) -> DataFrame:
@@ -101,6 +108,7 @@ def product_vectors(events: DataFrame) -> DataFrame:
     return vectors.withColumnRenamed("node", "product_id")
 
 
+@keeps_only_result
 def similar_products(events: DataFrame, k: int = 10) -> DataFrame:
     """List, for every viewed product, the k products whose vectors are most like its own."""
     edges = materialize(undirected(browse_edges(events)))

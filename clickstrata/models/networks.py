@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickstrata.analytics.products import browse_moves, product_views
 from clickstrata.operators import graph
 from clickstrata.operators.joins import lookup
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 
 def viewed_nodes(events: DataFrame) -> DataFrame:
@@ -19,12 +19,14 @@ def browse_edges(events: DataFrame) -> DataFrame:
     return materialize(browse_moves(events).toDF("src", "dst", "weight"))
 
 
+@keeps_only_result
 def product_pagerank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score every viewed product by how often a visitor who browses at random ends up on it."""
     ranked = graph.pagerank(viewed_nodes(events), browse_edges(events), damping)
     return ranked.withColumnRenamed("node", "product_id")
 
 
+@keeps_only_result
 def product_communities(events: DataFrame) -> DataFrame:
     """Group the products that are browsed together. A community is named by its least product."""
     edges = materialize(graph.undirected(browse_edges(events)))
@@ -45,6 +47,7 @@ def product_communities(events: DataFrame) -> DataFrame:
     return lookup(members, named, ["community"]).drop("community")
 
 
+@keeps_only_result
 def stitch_identities(events: DataFrame) -> DataFrame:
     """Join accounts that share a source token, directly or through others, into one visitor.
 

@@ -16,7 +16,7 @@ from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_range_chunks, with_running
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.schema import FUNNEL_TYPES
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # The taste of all users weighs as much as this many of a user's own contacts.
 PRIOR_CONTACTS = 5
@@ -38,14 +38,14 @@ def _ranked_catalogue(contacts: DataFrame) -> DataFrame:
 def _leaders(seen: DataFrame, ranked: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Pair each user with the ``seen`` + k leading products, of which at least k are unseen."""
     last, first = F.col("seen") + k, F.col("first")
-    return (
-        seen.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .withColumn("rank", F.explode(F.sequence(first, F.least(last, first + _RANKS_PER_ROW - 1))))
-        .join(ranked, [*keys, "rank"])
-        .select("user_id", "product_id", "shelf", "users")
-    )
+    strides = seen.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence(first, F.least(last, first + _RANKS_PER_ROW - 1))
+    # Every user asks for the first ranks, which makes them hot keys.
+    wanted = lookup(strides.withColumn("rank", F.explode(ranks)), ranked, [*keys, "rank"])
+    return wanted.select("user_id", "product_id", "shelf", "users")
 
 
+@keeps_only_result
 def recommend(events: DataFrame, k: int = 10, test_days: int = 14) -> DataFrame:
     """Give every known user the k best products that they haven't viewed, carted or bought.
 

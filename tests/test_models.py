@@ -1,8 +1,9 @@
 """Models against brute force and held-out data, and that none of them sees the future."""
 
+import random
 from collections import Counter
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from clickstrata.models import patterns, queries
 from clickstrata.models.conversion_chain import conversion_chain
 from clickstrata.models.demand import sales_forecast
-from clickstrata.models.embeddings import product_vectors
+from clickstrata.models.embeddings import nearest_neighbours, product_vectors
 from clickstrata.models.propensity import cart_propensity, return_prediction
 from clickstrata.models.recommendations import recommend
 from clickstrata.models.segments import TRAITS
@@ -20,6 +21,7 @@ from tests.builders import at, table
 from tests.compare import assert_rows, rows_of
 
 SESSION = ["user_id", "session_id"]
+VISIT = "user_id bigint, session_id string, event_time timestamp, event_type string"
 
 
 def read_events(data_dir):
@@ -79,30 +81,69 @@ def chain_by_removal(events):
     ]
 
 
-@pytest.mark.parametrize("dense_up_to", [1000, 0], ids=["dense", "by joins"])
-def test_conversion_chain_equals_removing_each_category(odd_dir, odd_silver, dense_up_to):
-    assert_rows(conversion_chain(odd_silver, dense_up_to), chain_by_removal(read_events(odd_dir)))
+def test_conversion_chain_equals_removing_each_category(odd_dir, odd_silver):
+    assert_rows(conversion_chain(odd_silver), chain_by_removal(read_events(odd_dir)))
 
 
-@pytest.mark.parametrize("dense_up_to", [1000, 0], ids=["dense", "by joins"])
-def test_impossible_conversions_are_exactly_zero(spark, dense_up_to):
+def test_impossible_conversions_are_exactly_zero(spark):
     visits = [(1, 0, "view", "gate"), (1, 1, "purchase", "gate"), (2, 0, "view", "gate")]
     visits += [(2, 1, "view", "exit"), (3, 0, "view", "gate")]
     rows = [(user, "s", at(second), kind, code) for user, second, kind, code in visits]
-    columns = "user_id bigint, session_id string, event_time timestamp, event_type string"
-    chain = conversion_chain(table(spark, f"{columns}, category_code string", rows), dense_up_to)
+    chain = conversion_chain(table(spark, f"{VISIT}, category_code string", rows))
     assert sorted(rows_of(chain)) == [("exit", 1, 0.0, 1.0), ("gate", 3, 1 / 3, 0.0)]
 
 
 def test_a_very_long_basket_counts_like_any_other(spark):
     baskets = [range(5000), [1, 2], [1, 2, 3], *([n] for n in range(3, 300) for _ in range(2))]
     rows = [(n, "s", at(0), "purchase", item) for n, items in enumerate(baskets) for item in items]
-    columns = "user_id bigint, session_id string, event_time timestamp, event_type string"
-    found = patterns.frequent_baskets(table(spark, f"{columns}, product_id bigint", rows))
-    expected = {str(product): 3 for product in range(1, 300)} | {"3": 4, "1,2": 3}
+    found = patterns.frequent_baskets(table(spark, f"{VISIT}, product_id bigint", rows))
+    expected = {str(item): 3 for item in range(1, 300)} | {"3": 4, "1,2": 3}
     assert_rows(found.select("products", "baskets"), expected.items())
 
 
+def test_giant_baskets_of_frequent_products_give_no_false_sets(spark):
+    grids = np.arange(2 * 70 * 70).reshape(2, 70, 70)
+    baskets = [basket for grid in grids for basket in (*grid, *grid.T, grid.ravel())]
+    rows = [(n, "s", at(0), "purchase", item) for n, items in enumerate(baskets) for item in items]
+    found = patterns.frequent_baskets(table(spark, f"{VISIT}, product_id bigint", rows))
+    assert_rows(found.select("products", "baskets"), [(str(item), 3) for item in grids.ravel()])
+
+
+def test_long_sessions_over_few_categories_lose_no_pattern(spark):
+    rng = random.Random(0)
+    sessions = ["xyyxyxyxyyx"] * 5
+    sessions += [rng.choices("abcd"[: rng.randint(2, 4)], k=rng.randint(1, 25)) for _ in range(60)]
+    rows = [
+        (user, "s", at(9000 * place), "view", code)
+        for user, codes in enumerate(sessions)
+        for place, code in enumerate(codes)
+    ]
+
+    def holds(codes, pattern):
+        runs = (code for code, _ in groupby(codes))
+        return all(code in runs for code in pattern)
+
+    counted = [
+        (*pattern, *[None] * (4 - length), sum(holds(codes, pattern) for codes in sessions))
+        for length in (2, 3, 4)
+        for pattern in product("abcdxy", repeat=length)
+    ]
+    expected = [row for row in counted if row[-1] >= 5]
+    assert sum(row[0] in "xy" for row in expected) == 28
+    found = patterns.frequent_sequences(table(spark, f"{VISIT}, category_code string", rows))
+    assert_rows(found.drop("support"), expected)
+
+
+def test_neighbour_search_finds_nearly_all_true_neighbours(spark):
+    points = np.random.default_rng(0).normal(size=(1500, 8)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = table(spark, "node bigint, vector array<float>", enumerate(points.tolist()))
+    found = nearest_neighbours(vectors, table(spark, "src bigint, dst bigint", []), 10, 8)
+    closest = np.argsort(-points @ points.T)[:, 1:11]
+    hits = sum(dst in closest[src] for src, dst in rows_of(found.select("src", "dst")))
+    assert hits >= 0.95 * closest.size
+
+
 def test_communities_rival_the_catalogue(spark, large_sample_dir, events):
     views = events[events.event_type == "view"].dropna(subset="product_id")
     views = views.sort_values(["event_time", "product_id"])
@@ -210,8 +251,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_sample_dir, events):
     best_sellers, wanted = list(ranked.index), set(later.itertuples(index=False))
     popular_hits = 0
     for user, seen in earlier.groupby("user_id").product_id.agg(set).items():
-        unseen = [product for product in best_sellers[: len(seen) + 10] if product not in seen]
-        popular_hits += sum((user, product) in wanted for product in unseen[:10])
+        unseen = [item for item in best_sellers[: len(seen) + 10] if item not in seen]
+        popular_hits += sum((user, item) in wanted for item in unseen[:10])
     recommended = queries.product_recommendations(spark, large_sample_dir).toPandas()
     assert len(recommended.merge(later)) >= 1.1 * popular_hits
 
@@ -263,10 +304,10 @@ def test_held_out_departments_are_mostly_right(spark, large_sample_dir):
 
 def test_the_known_department_is_the_most_frequent_one(spark, odd_dir):
     expected = []
-    for product, rows in read_events(odd_dir).groupby("product_id"):
+    for item, rows in read_events(odd_dir).groupby("product_id"):
         known = min(departments_of(rows[rows.category_code != "unknown"]).mode(), default=None)
-        if known is None or product % 5 == 0:
-            expected.append((product, known))
+        if known is None or item % 5 == 0:
+            expected.append((item, known))
     products = queries.category_inference(spark, odd_dir).dropna(subset="predicted_department")
     assert sorted(rows_of(products.select("product_id", "known_department"))) == expected
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstrata.analytics import cross_selling, funnels, journeys, products, sales, sessions, users
+from clickstrata.models import patterns, recommendations
 from clickstrata.models.conversion_chain import transitions
 from clickstrata.operators.sessions import Sessionizer
 from clickstrata.plans import incremental
@@ -100,6 +101,8 @@ def largest_task(spark):
         journeys.time_to_purchase,
         users.crawlers,
         transitions,
+        cross_selling.bought_together,
+        patterns.frequent_sequences,
     ],
 )
 def test_reports_spread_a_hot_session_and_product(events, largest_task, report):
@@ -107,6 +110,15 @@ def test_reports_spread_a_hot_session_and_product(events, largest_task, report):
     assert largest_task() < 0.7 * HOT_ROWS
 
 
+def test_recommendations_spread_the_ranks_that_every_user_asks_for(spark, events, largest_task):
+    one_view = events.limit(1).drop("user_id", "product_id", "event_type").first().asDict()
+    columns = {name: F.lit(value) for name, value in one_view.items()}
+    columns |= {"event_type": F.lit("view"), "product_id": F.col("user_id") % 3}
+    views = spark.range(HOT_ROWS, numPartitions=8).toDF("user_id").withColumns(columns)
+    assert recommendations.recommend(views, k=1, test_days=0).count() == HOT_ROWS
+    assert largest_task() < 0.7 * HOT_ROWS
+
+
 def test_sessions_spread_a_hot_user_and_a_flood_of_copies(spark, events, largest_task):
     log = events.where(F.col("product_id") != 0).select("user_id", "event_time")
     copies = spark.range(HOT_ROWS).select(F.lit(0).cast("bigint"), F.timestamp_seconds(F.lit(0)))
