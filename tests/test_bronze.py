@@ -8,8 +8,8 @@ from clickstrata.plans import gates
 from clickstrata.plans.bronze import LandingZone, land_export
 from clickstrata.session import settings
 from clickstrata.sources import exports, files
-from clickstrata.sources.tables import load
-from tests.builders import NOON, export, fields, raw, stopping
+from clickstrata.sources.tables import SCHEMAS, load
+from tests.builders import NOON, export, fields, raw, stopping, table
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -37,14 +37,32 @@ def test_files_survive_being_cut_into_parts_and_blocks(spark, odd_dir, tmp_path)
     lines = load(spark, odd_dir, "csv_lines")
     exports.restore_files(lines, str(tmp_path), part_lines=10)
     delivered = exports.delivered_files(spark, str(tmp_path))
-    assert len(delivered["z.csv"]) == 3
+    assert len(files.names(spark, delivered["z.csv"].path)) == 3
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
-        paths = [part.path for parts in delivered.values() for part in parts]
+        paths = [entry.path for entry in delivered.values()]
         assert_rows(exports.read_lines(spark, paths), lines)
     records = exports.read_delivery(spark, str(tmp_path))
     assert_matches_sql(records, odd_dir, statements.statement("bronze_csv_read"))
 
 
+def test_no_name_and_no_line_is_lost(spark, tmp_path):
+    names, inbox = [".c.csv", "_b.csv", "d.part-000001", "e_10:00 %41+.csv"], f"{tmp_path}/inbox"
+    lines = [(name, n, text) for name in names for n, text in enumerate([" ", "head", "\t"], 1)]
+    exports.restore_files(table(spark, SCHEMAS["csv_lines"], lines), inbox, part_lines=1)
+    records = exports.read_delivery(spark, inbox)
+    assert_rows(records.select("file_name", "event_time"), [(name, "\t") for name in names])
+    assert records.where("well_formed").isEmpty()
+    zone = LandingZone(spark, f"{tmp_path}/bronze")
+    assert zone.land_new_files(inbox) == names
+    assert_rows(zone.lines().drop("run_no"), lines)
+
+
+def test_a_plain_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    export(tmp_path / "_b.csv", fields())
+    with pytest.raises(ValueError, match="hidden"):
+        exports.read_delivery(spark, str(tmp_path))
+
+
 def test_a_stopped_landing_loses_and_doubles_no_file(spark, tmp_path):
     inbox, zone = tmp_path / "inbox", LandingZone(spark, str(tmp_path / "bronze"))
     export(inbox / "a.csv", fields(0), fields(1))
