@@ -20,9 +20,6 @@ from clickstrata.sources.scratch import materialize
 # A slot with more events than this is too large to send to one task with its repeats.
 CROWDED_SLOT_EVENTS = 10_000
 
-# Up to this many users with a crowded slot are told apart from the rest by their ids.
-_MAX_LISTED_USERS = 1000
-
 
 class Sessionizer:
     """The session rule for a log with the given user and time columns."""
@@ -62,33 +59,28 @@ class Sessionizer:
         """Return ``assign(events.distinct())``, arranged by day, with one shuffle instead of three.
 
         Events and numbered slots travel to the same lanes of days. Copies of an event share a
-        slot, so they meet there as well. Only users with a crowded slot take the longer way, on
+        slot, so they meet there as well. Only events of a crowded slot take a longer way, on
         which copies are merged before they travel. The events are read twice and should be cached.
         """
         numbered = self.number(self.slots(events), standing)
         numbered = materialize(numbered.select(self.user, "slot", "events", "session_no"))
-        busy = numbered.where(F.col("events") > crowded).select(self.user).distinct()
-        busy_users = [user for (user,) in busy.take(_MAX_LISTED_USERS + 1)]
-
-        def longer_way(rows: DataFrame) -> DataFrame:
-            dated = self.look_up(rows.distinct(), numbered).withColumn("_day", day_of(self.time))
-            return dated.hint("rebalance", "_day").drop("_day")
+        numbered, keys = numbered.withColumnRenamed("slot", "_slot"), [self.user, "_slot"]
+        slots = numbered.where(F.col("events") <= crowded)
+        crowds = materialize(numbered.where(F.col("events") > crowded).drop("events"))
+        slotted = events.withColumn("_slot", self._slot())
 
-        if len(busy_users) > _MAX_LISTED_USERS:
-            return longer_way(events)
-        is_busy, keys = F.col(self.user).isin(busy_users).eqNullSafe(True), [self.user, "_slot"]
-        slots = numbered.where(~is_busy).withColumnRenamed("slot", "_slot")
         day = day_of(F.timestamp_seconds(F.col("_slot") * self._slot_seconds))
         lanes = DayLanes(events.sparkSession, dict(slots.groupBy(day).sum("events").collect()))
         # A lane's size is limited, so its slots fit into a hash table and nothing needs sorting.
         numbers = lanes.spread(slots.drop("events"), day, keys).hint("shuffle_hash")
         ordinary = (
-            lanes.spread(events.where(~is_busy).withColumn("_slot", self._slot()), day, keys)
+            lanes.spread(slotted.join(crowds, keys, "left_anti"), day, keys)
             .join(numbers, [*keys, "lane"], "left")
             .distinct()
-            .select(*events.columns, self.session_id())
         )
-        return ordinary.unionByName(longer_way(events.where(is_busy))) if busy_users else ordinary
+        merged = slotted.join(crowds, keys).distinct().withColumn("_day", day)
+        result = [*events.columns, self.session_id()]
+        return ordinary.select(result).union(merged.hint("rebalance", "_day").select(result))
 
     def spans(self, events: DataFrame) -> DataFrame:
         """Return one row per session, with its number, id, start, end and number of events."""

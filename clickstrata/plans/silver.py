@@ -22,6 +22,7 @@ from clickstrata.sources import files
 from clickstrata.sources.exports import read_bronze
 from clickstrata.sources.history import BASELINE
 from clickstrata.sources.partitioned import silver_table
+from clickstrata.sources.scratch import working_tables
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ def build_silver(
     typed = type_events(read_bronze(spark, bronze_path, multiline))
     watch.lap("list_bronze")
 
-    with cached(typed) if optimize else nullcontext():
+    with cached(typed) if optimize else nullcontext(), working_tables(spark):
         # The key check comes after the cache; before it, Spark would parse the keys twice.
         keyed = drop_null_keys(typed)
         policy = NullPolicy.measure(keyed)

@@ -60,16 +60,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on local disk inside the block. Lost blocks are recomputed.
-
-    The cache is too short-lived to repay the cost of compressing it.
-    """
-    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
-        rows.persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    """Keep rows compressed in memory or on disk inside the block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -62,7 +62,7 @@ def test_one_shuffle_variant_agrees_however_many_users_are_busy(spark, crowded):
     assert_rows(assigned, walked(set(events), 1800))
 
 
-def test_more_busy_users_than_can_be_listed(spark):
+def test_a_thousand_crowded_slots(spark):
     events = [(user, 0) for user in range(1100)]
     assigned = Sessionizer().assign_distinct(log(spark, events * 2), crowded=1)
     assert_rows(assigned, walked(events, 1800))
