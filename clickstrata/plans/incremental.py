@@ -2,6 +2,9 @@
 
 Unlike the full build, these jobs never invent a price. A delivery's own median would differ from
 the one used before, and a resent event could then no longer be recognised.
+
+Neither job reads the events of a day that it doesn't change. What they need to know of a user's
+past comes from a table of session slots, which lies inside silver and follows its changes.
 """
 
 import logging
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import names_where
-from clickstrata.functions.utc import day_of
+from clickstrata.functions.utc import day_of, period_number
 from clickstrata.operators.cleaning import (
     drop_null_keys,
     drop_repeats,
@@ -24,11 +27,12 @@ from clickstrata.operators.cleaning import (
 )
 from clickstrata.operators.sessions import Sessionizer
 from clickstrata.plans.silver import with_load_columns
-from clickstrata.schema import EVENT_COLUMNS, KEY_COLUMNS
+from clickstrata.schema import EVENT_COLUMNS, KEY_COLUMNS, SESSION_GAP_SECONDS, SESSION_KEY
 from clickstrata.session import cached
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable, stored_days
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import materialize, working_tables
+from clickstrata.sources.summaries import DaySummary
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +51,27 @@ def deliveries(late: DataFrame) -> Iterator[tuple[date, DataFrame]]:
         yield day, late.where(F.col("delivered_on") == day).drop("delivered_on")
 
 
+def _slot_borders(events: DataFrame) -> DataFrame:
+    """Keep the first and last time of each session in each slot, which decide all the rest."""
+    slot = period_number("event_time", SESSION_GAP_SECONDS)
+    ends = F.array_distinct(F.array(F.min("event_time"), F.max("event_time")))
+    slots = events.groupBy("event_date", *SESSION_KEY, slot).agg(ends.alias("ends"))
+    return slots.select("event_date", *SESSION_KEY, F.explode("ends").alias("event_time"))
+
+
+def session_table(silver: PartitionedTable) -> DaySummary:
+    """Return silver's table of session slots. Its first refresh reads all of silver."""
+    return DaySummary(silver, files.join(silver.path, "_sessions"), _slot_borders)
+
+
+def _past_of(users: DataFrame, silver: PartitionedTable) -> DataFrame:
+    """Return stand-ins for the stored events of these users that give the same sessions."""
+    sessions = session_table(silver)
+    sessions.refresh()
+    wanted = materialize(users.select("user_id").distinct())
+    return sessions.read().join(wanted, "user_id", "left_semi")
+
+
 @contextmanager
 def _admitted(
     raw: DataFrame, set_aside_path: str, more_reasons: Mapping[str, Column]
@@ -59,7 +84,7 @@ def _admitted(
         .withColumn("reason", names_where(reasons))
         .withColumn("raw", F.when(~usable, F.col("raw")))
     )
-    with cached(checked):
+    with cached(checked), working_tables(raw.sparkSession):
         checked.where(~usable).select("raw.*", "reason").write.parquet(set_aside_path, "overwrite")
         yield fill_unknown(checked.where(usable).select(*EVENT_COLUMNS))
 
@@ -79,7 +104,7 @@ def append_newer(
     too_old = F.coalesce(F.unix_micros("event_time") <= F.lit(stored_until), F.lit(False))
     sessions = Sessionizer()
     with _admitted(raw, set_aside_path, {"not_after_stored": too_old}) as newer:
-        appended = sessions.assign_distinct(newer, sessions.standing(silver.read()))
+        appended = sessions.assign_distinct(newer, sessions.standing(_past_of(newer, silver)))
         days = silver.append(with_load_columns(appended, loaded_at), arranged=True)
     log.info("appended to %d days of %s", len(days), silver.path)
     return [date.fromisoformat(day) for day in days]
@@ -105,20 +130,19 @@ def merge_late(
     with _admitted(raw, set_aside_path, {}) as delivered:
         same_days = silver.read(silver.partitions_of(with_load_columns(delivered)))
         unseen = materialize(without_known(drop_repeats(delivered), same_days))
-
-    def with_unseen(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(with_load_columns(unseen, loaded_at), allowMissingColumns=True)
-
-    # Spark moves this join in front of the aggregation if the delivery is small enough to
-    # broadcast. Otherwise only slots are shuffled by user, never events.
-    sessions = Sessionizer()
-    all_slots = sessions.slots(with_unseen(silver.read()), _stored_session_no())
-    slots = materialize(sessions.number(all_slots.join(unseen, "user_id", "left_semi")))
-    outdated = slots.where(~F.col("stored_no").eqNullSafe(F.col("session_no")))
-    days = silver.partitions_of(outdated.select(day_of("start_time").alias("event_date")))
-    if days:
-        rows = sessions.look_up(with_unseen(silver.read(days)), outdated, "new_id")
-        silver.replace_partitions(rows.withColumn("session_id", F.coalesce("new_id", "session_id")))
+        unseen, sessions = with_load_columns(unseen, loaded_at), Sessionizer()
+
+        def with_unseen(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(unseen, allowMissingColumns=True)
+
+        slots = sessions.slots(with_unseen(_past_of(unseen, silver)), _stored_session_no())
+        misnumbered = ~F.col("stored_no").eqNullSafe(F.col("session_no"))
+        outdated = materialize(sessions.number(slots).where(misnumbered))
+        days = silver.partitions_of(outdated.select(day_of("start_time").alias("event_date")))
+        if days:
+            rows = sessions.look_up(with_unseen(silver.read(days)), outdated, "new_id")
+            renumbered = rows.withColumn("session_id", F.coalesce("new_id", "session_id"))
+            silver.replace_partitions(renumbered)
     log.info("rewrote %d days of %s", len(days), silver.path)
     return days
 

@@ -80,6 +80,20 @@ def test_a_late_event_joins_sessions_and_spares_other_days(spark, tmp_path):
     assert files_of(silver, SECOND_DAY) == spared
 
 
+def test_merge_and_append_read_no_day_that_they_leave_alone(spark, tmp_path):
+    silver, aside = stored_silver(spark, tmp_path, fields(0), fields(DAY)), f"{tmp_path}/aside"
+    assert incremental.session_table(silver).refresh() == [FIRST_DAY, SECOND_DAY]
+    (spared,) = files_of(silver, FIRST_DAY)
+    content = spared.read_bytes()
+    # The file is ruined on purpose for a while, so that any read of it fails.
+    spared.write_bytes(bytes(len(content)))
+    incremental.merge_late(silver, raw(spark, fields(DAY - 7200)), aside)
+    incremental.append_newer(silver, raw(spark, fields(2 * DAY)), aside)
+    spared.write_bytes(content)
+    times = map(at, (0, DAY - 7200, DAY, 2 * DAY))
+    assert_rows(sessions_of(silver), zip(times, ["1_1", "1_2", "1_3", "1_4"]))
+
+
 def test_a_stopped_merge_is_finished_by_the_next_run(spark, tmp_path):
     silver, delivery = stored_silver(spark, tmp_path, fields(DAY)), raw(spark, fields(0))
     with stopping(PartitionedTable, "overwrite_partitions"):
