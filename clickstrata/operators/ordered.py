@@ -101,3 +101,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     """Number all rows from 1 in an order without ties, and without a single-task sort."""
     chunked = with_range_chunks(rows, order)
     return with_running(chunked, [], F.col("chunk"), order, {name: F.lit(1)}).drop("chunk")
+
+
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Keep so many rows in the order in which they are read; ``limit`` would use a single task."""
+    numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    task = F.shiftright("_serial", 33)
+    end = 0
+    for first, size in sorted(numbered.groupBy(task).count().collect()):
+        if count > 0:
+            end, count = (first << 33) + min(size, count), count - size
+    return numbered.where(F.col("_serial") < end).drop("_serial")

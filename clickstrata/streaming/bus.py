@@ -1,25 +1,26 @@
 """The message bus as a stream of ``msg_offset``, ``received_at`` and ``payload``.
 
-The bus is a Kafka topic, or a folder of Parquet files that are read in the order of their
-modification times.
+The bus is a Kafka topic, or a folder of Parquet files that are read as they appear.
 """
 
-import time
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.payloads import decode_payload
 from clickstrata.operators.cleaning import type_events
 from clickstrata.schema import EVENT_COLUMNS, LATENESS_SECONDS, MESSAGE_SCHEMA
-from clickstrata.sources import files
+
+# The name under which a job's progress reports the messages that came too late.
+LATE_MESSAGES = "late_messages"
+
+MESSAGES_PER_BATCH = 5_000_000
 
 
-def read_topic(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the messages of a topic folder, optionally a limited number of files at a time."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**limit).parquet(folder)
+def read_topic(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream the messages of a topic folder, optionally a limited number of bytes at a time."""
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**limit)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -31,29 +32,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def read_kafka(
+    spark: SparkSession, servers: str, topic: str, messages_per_batch: int = MESSAGES_PER_BATCH
+) -> DataFrame:
     """Stream a Kafka topic from its beginning. Needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    return from_kafka(spark.readStream.load(format="kafka", startingOffsets="earliest", **options))
-
-
-def write_topic(messages: DataFrame, folder: str, file_count: int) -> None:
-    """Store archived messages in an empty folder, as a topic that streams them as they arrived.
-
-    The order rests on modification times, so the folder must be on a file system that can set them.
-    """
-    spark = messages.sparkSession
-    in_order = messages.repartitionByRange(file_count, "received_at", "msg_offset")
-    in_order.write.parquet(folder, mode="append")
-
-    def by_range() -> list[files.Entry]:
-        return sorted(files.data_files(spark, folder), key=lambda e: int(e.name.split("-")[1]))
-
-    first_ms = (int(time.time()) - file_count) * 1000
-    for position, entry in enumerate(by_range()):
-        files.set_modified(spark, entry.path, first_ms + 10 * position)
-    if any(early.modified_ms >= late.modified_ms for early, late in pairwise(by_range())):
-        raise OSError(f"{folder} can't keep files in order by their modification times")
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": messages_per_batch,
+    }
+    return from_kafka(spark.readStream.load(format="kafka", **options))
 
 
 def mentioning(messages: DataFrame, word: str) -> DataFrame:
@@ -76,7 +65,9 @@ def timely_events(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
     it only closes state and never drops a message that came in order.
     """
     delay_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
-    timely = bus_events(messages).where(delay_micros.between(0, lateness_seconds * 1_000_000))
+    late = F.count_if(delay_micros > lateness_seconds * 1_000_000).alias("messages")
+    counted = bus_events(messages).observe(LATE_MESSAGES, late)
+    timely = counted.where(delay_micros.between(0, lateness_seconds * 1_000_000))
     return timely.withWatermark("event_time", f"{lateness_seconds + 1} seconds")
 
 

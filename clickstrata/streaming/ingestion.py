@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from clickstrata.functions.parsing import parse_text
 from clickstrata.functions.payloads import decode_payload
-from clickstrata.functions.utc import day_of
-from clickstrata.operators.cleaning import drop_null_keys, fill_unknown, without_known
+from clickstrata.functions.utc import MINUTE, day_of, period_number
+from clickstrata.operators.cleaning import drop_null_keys, fill_unknown
 from clickstrata.schema import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
 from clickstrata.session import cached
 from clickstrata.sources.partitioned import PartitionedTable
@@ -62,8 +62,9 @@ class BronzeLanding(LiveJob):
 class CleanEvents(LiveJob):
     """A typed, deduplicated event table that takes messages however late they come.
 
-    No watermark could bound that, so the table itself is the memory: a batch is compared with the
-    stored events of its own days, and only unseen ones are added. A repeated batch adds nothing.
+    No watermark could bound that, so the table itself is the memory: each event is stored with its
+    minute and a 128-bit fingerprint. A batch reads only the fingerprints of its own minutes, which
+    Parquet's statistics find, and adds the unseen events. A repeated batch adds nothing.
     """
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -73,19 +74,27 @@ class CleanEvents(LiveJob):
 
     def result(self) -> DataFrame:
         """Return one row per event, with the time at which its first copy was received."""
-        return self._events().read()
+        return self._events().read().drop("minute", "fingerprint")
 
     def _events(self) -> PartitionedTable:
-        schema = _extended(EVENT_SCHEMA, "event_date date, first_received_at timestamp")
-        return self.table("events", schema, "event_date")
+        added = "event_date date, first_received_at timestamp, minute bigint, fingerprint binary"
+        return self.table("events", _extended(EVENT_SCHEMA, added), "event_date")
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         table = self._events()
         table.recover()
+        spelled = F.to_json(F.struct(*EVENT_COLUMNS), {"timeZone": "UTC"})
         distinct = batch.groupBy(*EVENT_COLUMNS).agg(
             day_of("event_time").alias("event_date"),
             F.min("received_at").alias("first_received_at"),
+            period_number("event_time", MINUTE).cast("bigint").alias("minute"),
+            F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)).alias("fingerprint"),
         )
         with cached(distinct):
-            if days := table.partitions_of(distinct):
-                table.append(without_known(distinct, table.read(days)))
+            by_day = dict(distinct.groupBy("event_date").agg(F.collect_set("minute")).collect())
+            if by_day:
+                minutes = ", ".join(f"{minute}L" for day in by_day.values() for minute in day)
+                known = table.read(by_day).where(f"minute IN ({minutes})")
+                unseen = distinct.join(known, "fingerprint", "left_anti")
+                in_order = unseen.hint("rebalance", "event_date")
+                table.append(in_order.sortWithinPartitions("event_date", "minute"), arranged=True)

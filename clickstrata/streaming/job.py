@@ -1,5 +1,6 @@
 """What all live jobs share: a folder, a checkpoint, and a way to start and to read them."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,6 +14,12 @@ from pyspark.sql.types import StructType
 from clickstrata.session import settings
 from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable
+from clickstrata.streaming.bus import LATE_MESSAGES
+
+log = logging.getLogger(__name__)
+
+# Spark remembers only the latest batches, so their reports are fetched this often.
+_REPORT_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -46,9 +53,21 @@ class LiveJob(ABC):
         with settings(self.spark, self.stream_settings):
             return writer.start()
 
+    def run(self, messages: DataFrame, every_seconds: int | None = None) -> int:
+        """Run the job until it stops, and return how many messages it has dropped as late."""
+        query, late, stopped = self.start(messages, every_seconds), {}, False
+        while not stopped:
+            stopped = query.awaitTermination(_REPORT_SECONDS)
+            for batch in query.recentProgress:
+                observed = batch.observedMetrics.get(LATE_MESSAGES)
+                if observed and observed.messages and batch.batchId not in late:
+                    late[batch.batchId] = observed.messages
+                    log.warning("batch %d: %d messages came too late", batch.batchId, *observed)
+        return sum(late.values())
+
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process everything that the stream holds now, and return the result."""
-        self.start(messages).awaitTermination()
+        self.run(messages)
         return self.result()
 
     def path(self, *names: str) -> str:

@@ -1,5 +1,6 @@
 """The live jobs as named queries: each catches up with an archived stream and returns its table."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,35 @@ from clickstrata.functions.payloads import decode_payload
 from clickstrata.schema import EVENT_COLUMNS
 from clickstrata.session import settings, shuffle_partitions
 from clickstrata.sources import files
-from clickstrata.sources.exports import write_export
+from clickstrata.sources.exports import read_bronze, write_export
 from clickstrata.sources.scratch import scratch_folder, temporary_folder
 from clickstrata.sources.tables import load
-from clickstrata.streaming.bus import read_topic, write_topic
+from clickstrata.streaming.backfill import Backfill, export_messages
 from clickstrata.streaming.ingestion import BronzeLanding, CleanEvents
 from clickstrata.streaming.job import LiveJob
 from clickstrata.streaming.replay import Replay, read_export
 from clickstrata.streaming.sales import ProductTotals, SlidingSales, TopBrands
 from clickstrata.streaming.visits import AbandonedCarts, HourlyFunnel, LiveSessions
 
-# An archive is streamed in this many batches, each as parallel as a scan of the whole archive.
-BATCHES = 2
+log = logging.getLogger(__name__)
 
 # A pace at which a replay serves as a backfill.
 BACKFILL_ROWS_PER_SECOND = 5_000_000
 
 
-def _catch_up(job: LiveJob, data_dir: str) -> DataFrame:
+def _fed(job: LiveJob, messages: DataFrame) -> DataFrame:
     spark = job.spark
-    archive = load(spark, data_dir, "bus_messages")
-    width = archive.rdd.getNumPartitions()
-    # Adaptive execution can't shrink the partitions of state, so they are sized to the archive.
-    sized = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), 2 * width)}
-    with temporary_folder(spark, "topic") as topic, settings(spark, sized):
-        write_topic(archive, topic, BATCHES * width)
-        return job.catch_up(read_topic(spark, topic, files_per_batch=width))
+    # Adaptive execution can't shrink the partitions of state, so there is at most one per core.
+    width = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    sized = {"spark.sql.shuffle.partitions": width}
+    with temporary_folder(spark, "bus") as bus, settings(spark, sized):
+        sent, late = Backfill(spark, bus).feed(messages, job)
+    log.info("%d messages sent, %d dropped as late", sent, late)
+    return job.result()
+
+
+def _catch_up(job: LiveJob, data_dir: str) -> DataFrame:
+    return _fed(job, load(job.spark, data_dir, "bus_messages"))
 
 
 def stream_sliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +86,20 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_throttled_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export, replayed as JSON messages and decoded again."""
     raw = load(spark, data_dir, "raw_events")
-    if raw.rdd.getNumPartitions() <= 2 * BATCHES:
-        raw = raw.repartition(2 * BATCHES)
+    if raw.rdd.getNumPartitions() <= 4:
+        raw = raw.repartition(4)
     job = Replay(spark, scratch_folder(spark, "replay"), BACKFILL_ROWS_PER_SECOND)
     with temporary_folder(spark, "export") as source:
         multiline = write_export(raw, source)
-        files_per_batch = math.ceil(len(files.data_files(spark, source)) / BATCHES)
+        half = math.ceil(len(files.data_files(spark, source)) / 2)
+        files_per_batch = min(half, spark.sparkContext.defaultParallelism)
         messages = job.catch_up(read_export(spark, source, files_per_batch, multiline))
     return messages.select(F.inline(decode_payload(F.col("payload")))).select(*EVENT_COLUMNS)
+
+
+def stream_replay_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's sliding sales over the raw export, replayed on the clock of its events."""
+    job = SlidingSales(spark, scratch_folder(spark, "sliding-sales"))
+    with temporary_folder(spark, "export") as source:
+        multiline = write_export(load(spark, data_dir, "raw_events"), source)
+        return _fed(job, export_messages(read_bronze(spark, source, multiline)))

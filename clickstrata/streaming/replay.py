@@ -1,4 +1,7 @@
-"""Replaying a CSV export onto the bus at a bounded pace, to feed or backfill the live jobs."""
+"""Forwarding CSV exports onto the bus as they come, at a bounded pace and on the wall clock.
+
+Jobs with windows drop what is old by that clock; feed them old exports through ``backfill``.
+"""
 
 from dataclasses import dataclass
 from time import sleep
@@ -8,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickstrata.functions.payloads import encode_payload
+from clickstrata.operators.ordered import first_rows
 from clickstrata.schema import MESSAGE_SCHEMA, RAW_SCHEMA
 from clickstrata.sources import files
 from clickstrata.sources.exports import CSV_DIALECT
+from clickstrata.sources.scratch import working_tables
 from clickstrata.streaming.job import LiveJob
 
 _PARCEL_SCHEMA = "file_name string, messages bigint, last_offset bigint, batch bigint"
@@ -57,7 +62,8 @@ class Replay(LiveJob):
         packed = files.join(outbox, "_PACKED")
         if not files.exists(self.spark, packed):
             earlier = parcels.read().where(F.col("batch") < batch_id)
-            parcels.overwrite_partition(batch_id, self._pack(payloads, earlier, outbox))
+            with working_tables(self.spark):
+                parcels.overwrite_partition(batch_id, self._pack(payloads, earlier, outbox))
             files.write_text(self.spark, packed)
 
         sizes = dict(parcels.read([batch_id]).select("file_name", "messages").collect())
@@ -72,7 +78,7 @@ class Replay(LiveJob):
             F.zeroifnull(F.sum("messages")), F.zeroifnull(F.max("last_offset") + 1)
         ).first()
         if self.row_limit is not None:
-            payloads = payloads.limit(max(self.row_limit - sent, 0))
+            payloads = first_rows(payloads, self.row_limit - sent)
         messages = payloads.select(
             (F.monotonically_increasing_id() + next_offset).alias("msg_offset"),
             F.current_timestamp().alias("received_at"),

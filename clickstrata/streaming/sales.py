@@ -13,6 +13,7 @@ from clickstrata.operators.cleaning import fill_unknown
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.schema import LATENESS_SECONDS, PURCHASE, VIEW
 from clickstrata.session import cached
+from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable
 from clickstrata.streaming.bus import bus_events, mentioning, timely_events
 from clickstrata.streaming.job import LiveJob
@@ -95,17 +96,18 @@ class TopBrands(LiveJob):
 class ProductTotals(LiveJob):
     """Views, purchases and revenue per product: silver's totals plus everything from the bus.
 
-    Each row remembers the last batch added to it, so a batch that is repeated after a stop isn't
-    added twice. The table is split into a fixed number of hash buckets, and a batch rewrites
-    those that it touches.
+    A batch writes only its own counts, and readers add those to the stored totals. Every
+    ``fold_every`` batches they are folded into a second copy of the totals, which a marker then
+    makes the current one. A batch that is repeated after a stop overwrites what it wrote before.
     """
 
-    buckets: int = 8
+    fold_every: int = 50
+
+    _measures = ("views", "purchases", "live_purchases", "amount")
 
     def seed(self, silver_events: DataFrame) -> None:
         """Write the starting table. Do this once, before the stream first starts."""
-        starting = self._count(silver_events, batch_id=-1).withColumn("live_purchases", F.lit(0))
-        self._totals().overwrite(starting.to(self._totals().schema))
+        self._counts("totals").overwrite_partition(0, self._count(silver_events, batch_id=-1))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Add every batch to the table, however late its events are."""
@@ -113,12 +115,22 @@ class ProductTotals(LiveJob):
 
     def result(self) -> DataFrame:
         """Return one row per product with a view or a purchase."""
-        counts = ("product_id", "views", "purchases", "live_purchases")
-        return self._totals().read().select(*counts, money("amount").alias("revenue"))
+        return self._current().withColumn("revenue", money("amount")).drop("amount", "batch")
 
-    def _totals(self) -> PartitionedTable:
+    def _counts(self, name: str) -> PartitionedTable:
         counts = "product_id bigint, views bigint, purchases bigint, live_purchases bigint"
-        return self.table("totals", f"{counts}, amount double, batch bigint, bucket int", "bucket")
+        return self.table(name, f"{counts}, amount double, batch bigint, slot int", "slot")
+
+    def _folds(self) -> tuple[int, int]:
+        """Return the slot of the current totals, and the last batch that they include."""
+        batches = [int(name) for name in files.names(self.spark, self.path("folded"))]
+        return len(batches) % 2, max(batches, default=-1)
+
+    def _current(self) -> DataFrame:
+        slot, folded = self._folds()
+        changes = self._counts("changes").read().where(F.col("batch") > folded)
+        rows = self._counts("totals").read([slot]).union(changes)
+        return rows.groupBy("product_id").agg(*sums(*self._measures), F.max("batch").alias("batch"))
 
     def _count(self, events: DataFrame, batch_id: int) -> DataFrame:
         return (
@@ -127,27 +139,17 @@ class ProductTotals(LiveJob):
             .agg(
                 count_type(VIEW).alias("views"),
                 count_type(PURCHASE).alias("purchases"),
-                count_type(PURCHASE).alias("live_purchases"),
+                (count_type(PURCHASE) * int(batch_id >= 0)).alias("live_purchases"),
                 F.sum(sale_amount()).alias("amount"),
                 F.lit(batch_id).cast("bigint").alias("batch"),
-                F.pmod(F.hash("product_id"), F.lit(self.buckets)).alias("bucket"),
             )
         )
 
     def _add(self, events: DataFrame, batch_id: int) -> None:
-        table = self._totals()
-        table.recover()
-        with cached(self._count(events, batch_id)) as counted:
-            buckets = table.partitions_of(counted)
-            if not buckets:
-                return
-            stored = table.read(buckets)
-            up_to_date = stored.where(F.col("batch") >= batch_id)
-            table.replace_partitions(
-                stored.unionByName(counted.join(up_to_date, "product_id", "left_anti"))
-                .groupBy("product_id", "bucket")
-                .agg(
-                    *sums("views", "purchases", "live_purchases", "amount"),
-                    F.max("batch").alias("batch"),
-                )
-            )
+        slot, folded = self._folds()
+        pending = batch_id - folded
+        if pending > 0:
+            self._counts("changes").overwrite_partition(pending, self._count(events, batch_id))
+        if pending >= self.fold_every:
+            self._counts("totals").overwrite_partition(1 - slot, self._current())
+            files.write_text(self.spark, self.path("folded", str(batch_id)))

@@ -10,12 +10,14 @@ from clickstrata import statements
 from clickstrata.schema import MESSAGE_SCHEMA
 from clickstrata.sources import files
 from clickstrata.sources.tables import load
-from clickstrata.streaming.bus import from_kafka, read_topic, write_topic
+from clickstrata.streaming.backfill import Backfill, export_messages
+from clickstrata.streaming.bus import from_kafka, read_topic
 from clickstrata.streaming.ingestion import BronzeLanding, CleanEvents
+from clickstrata.streaming.job import LiveJob
 from clickstrata.streaming.replay import Replay, read_export
 from clickstrata.streaming.sales import ProductTotals, SlidingSales, TopBrands
 from clickstrata.streaming.visits import AbandonedCarts, HourlyFunnel, LiveSessions
-from tests.builders import at, export, fields, stopping, table
+from tests.builders import at, export, fields, parquet_files, raw, stopping, table
 from tests.compare import assert_matches_sql, assert_rows
 
 JOBS = {
@@ -53,20 +55,44 @@ def step(seconds, event_type, delay=0, **changes):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restart_with_a_repeated_batch_changes_nothing(spark, odd_dir, tmp_path, name):
-    job, topic = JOBS[name](spark, str(tmp_path / "job")), tmp_path / "topic"
+    job = JOBS[name](spark, str(tmp_path / "job"))
     if isinstance(job, ProductTotals):
         job.seed(load(spark, odd_dir, "silver_events"))
-    write_topic(load(spark, odd_dir, "bus_messages"), str(tmp_path / "archive"), file_count=3)
-    first, *others = sorted(tmp_path.glob("archive/*.parquet"))
-    topic.mkdir()
-
-    first.rename(topic / first.name)
-    job.catch_up(read_topic(spark, str(topic)))
+    bus, archive = Backfill(spark, str(tmp_path / "bus")), load(spark, odd_dir, "bus_messages")
+    with stopping(LiveJob, "run", after=True):
+        bus.feed(archive, job)
+    forget_last_commit(job)
+    bus.feed(archive, job)
+    assert_matches_sql(job.result(), odd_dir, statements.statement(name))
+
+
+def test_state_stays_flat_over_a_long_archive_without_file_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "set_modified", lambda *args: None)
+    visits = raw(spark, *(fields(600 * n, user_id=str(n)) for n in reversed(range(100))))
+    job = LiveSessions(spark, str(tmp_path / "job"))
+    bus = Backfill(spark, str(tmp_path / "bus"), batch_messages=20)
+    assert bus.feed(export_messages(visits), job) == (100, 0)
+    assert len(files.names(spark, bus.topic)) == 5 and job.result().count() == 100
+    for batch in (0, 4, 8):
+        assert spark.read.load(job.path("checkpoint"), "statestore", batchId=batch).count() <= 26
+
+
+def test_late_messages_are_counted(spark, tmp_path):
+    old = export_messages(raw(spark, fields(0, event_type="purchase")))
+    delayed = old.withColumn("received_at", F.current_timestamp())
+    job = SlidingSales(spark, str(tmp_path / "job"))
+    assert Backfill(spark, str(tmp_path / "bus")).feed(delayed, job) == (1, 1)
+
+
+def test_product_totals_are_rewritten_only_when_changes_are_folded_in(spark, tmp_path):
+    job = ProductTotals(spark, str(tmp_path), fold_every=2)
+    feed(job, step(0, "view"))
+    assert not parquet_files(job.path("totals"))
+    feed(job, step(1, "purchase"))
+    folded = parquet_files(job.path("totals"))
     forget_last_commit(job)
-    for path in others:
-        path.rename(topic / path.name)
-    result = job.catch_up(read_topic(spark, str(topic)))
-    assert_matches_sql(result, odd_dir, statements.statement(name))
+    assert_rows(feed(job, step(2, "view")), [(10, 2, 1, 1, 2.5)])
+    assert folded and parquet_files(job.path("totals")) == folded
 
 
 def test_window_length_slide_and_lateness_can_be_chosen(spark, tmp_path):
