@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import funnel_counts, is_type, percent, sums, view_rates
@@ -19,7 +19,16 @@ def _audience() -> list[Column]:
 def activity(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count ``events`` and, exactly, distinct ``users`` and ``sessions`` for each group."""
     # Spark copies every row once per distinct count, so the rows are first reduced to visits.
-    visits = events.groupBy(*keys, *SESSION_KEY).agg(F.count("*").alias("events"))
+    return activity_of_visits(count_visits(events, keys), keys)
+
+
+def count_visits(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the ``events`` of each session in each group."""
+    return events.groupBy(*keys, *SESSION_KEY).agg(F.count("*").alias("events"))
+
+
+def activity_of_visits(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return ``activity`` from visits that were counted by these keys, or by finer ones."""
     return visits.groupBy(*keys).agg(*sums("events"), *_audience())
 
 
@@ -31,15 +40,32 @@ def funnel(
     The rate goes by events, not users, and may exceed 100. It is null for types outside the
     funnel, and for all types if the top step never occurs.
     """
-    top_events = events.where(is_type(top)).agg(F.count("*")).scalar()
+    return with_conversion(activity(events, ["event_type"]), top, steps)
+
+
+def with_conversion(
+    by_type: DataFrame, top: str = VIEW, steps: Sequence[str] = (CART, PURCHASE)
+) -> DataFrame:
+    """Add the rate of ``funnel`` to a table of one row per event type."""
+    top_events = F.max(F.when(is_type(top), F.col("events"))).over(Window.partitionBy())
     rate = F.when(is_type(top, *steps), percent(F.col("events"), top_events))
-    return activity(events, ["event_type"]).withColumn("conversion_rate_pct", rate)
+    return by_type.withColumn("conversion_rate_pct", rate)
 
 
 def step_rates(events: DataFrame) -> DataFrame:
     """Return one row with the three funnel counts and the rate between each two of them."""
+    return _with_step_rates(events.agg(*funnel_counts()))
+
+
+def step_rates_of_funnel(by_type: DataFrame) -> DataFrame:
+    """Return the same row from a written funnel, without reading any events."""
+    counts = [F.sum(F.when(is_type(kind), F.col("events"))) for kind in FUNNEL_TYPES]
+    return _with_step_rates(by_type.agg(*counts).toDF("views", "carts", "purchases").fillna(0))
+
+
+def _with_step_rates(counts: DataFrame) -> DataFrame:
     views, carts, purchases = F.col("views"), F.col("carts"), F.col("purchases")
-    return events.agg(*funnel_counts()).withColumns(
+    return counts.withColumns(
         {
             "view_to_cart_pct": percent(carts, views),
             "view_to_purchase_pct": percent(purchases, views),

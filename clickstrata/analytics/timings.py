@@ -11,9 +11,6 @@ from clickstrata.operators.quantiles import exact_median
 from clickstrata.operators.ranking import latest_per_key
 from clickstrata.sources.history import BASELINE, OPTIMIZED, TOTAL
 
-# Each label becomes a column, and a table much wider than this is of no use to a reader.
-MAX_LABEL_COLUMNS = 1000
-
 _SERIES = ["job", "label", "step"]
 
 
@@ -46,9 +43,7 @@ def compare_all_labels(timings: DataFrame) -> DataFrame:
 
     Column names don't distinguish case, so a label whose name is taken gets underscores added.
     """
-    found = [label for (label,) in timings.select("label").distinct().take(MAX_LABEL_COLUMNS + 1)]
-    if len(found) > MAX_LABEL_COLUMNS:
-        raise ValueError(f"over {MAX_LABEL_COLUMNS} labels; filter the timings or use compare_runs")
+    found = [label for (label,) in timings.select("label").distinct().collect()]
     taken = {"job", "step", BASELINE, OPTIMIZED, "gain_pct", "step_order"}
     columns = {}
     for label in sorted(set(found) - {BASELINE, OPTIMIZED}, key=lambda label: label or ""):

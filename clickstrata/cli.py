@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstrata.analytics import funnels, timings
 from clickstrata.analytics import queries as report_queries
 from clickstrata.models import queries as model_queries
+from clickstrata.operators.ordered import first_rows
 from clickstrata.plans import bronze, compaction, gates, gold, incremental, medallion, silver
 from clickstrata.plans import queries as job_queries
 from clickstrata.plans.daily_sales import DailyBrandSales
@@ -20,7 +21,7 @@ from clickstrata.plans.erasure import copy_without_users
 from clickstrata.session import build_session
 from clickstrata.sources import exports, history
 from clickstrata.sources.partitioned import read_days, silver_table
-from clickstrata.streaming import bus, ingestion, replay, sales, visits
+from clickstrata.streaming import backfill, bus, ingestion, replay, sales, visits
 from clickstrata.streaming import queries as live_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -65,7 +66,8 @@ def _land_new(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Write the rows of a CSV export that fail the key check, with the reasons."""
-    gates.quarantine_rejected(exports.read_bronze(spark, args.source), args.quarantine)
+    raw = exports.read_bronze(spark, args.source, args.multiline)
+    gates.quarantine_rejected(raw, args.quarantine)
 
 
 def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -81,13 +83,13 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
 
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Append a newer CSV export to silver."""
-    raw = exports.read_bronze(spark, args.source)
+    raw = exports.read_bronze(spark, args.source, args.multiline)
     incremental.append_newer(silver_table(spark, args.silver), raw, args.set_aside)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a late CSV delivery into silver."""
-    raw = exports.read_bronze(spark, args.source)
+    raw = exports.read_bronze(spark, args.source, args.multiline)
     incremental.merge_late(silver_table(spark, args.silver), raw, args.set_aside)
 
 
@@ -121,7 +123,7 @@ def _daily_sales(spark: SparkSession, args: Arguments) -> None:
     """Rebuild daily sales per brand from silver, or upsert a late CSV delivery into them."""
     table = DailyBrandSales(silver_table(spark, args.silver).read(), args.gold)
     if args.late:
-        table.apply(exports.read_bronze(spark, args.late))
+        table.apply(exports.read_bronze(spark, args.late, args.multiline))
     else:
         table.rebuild()
 
@@ -135,14 +137,21 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
 
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare the latest step durations of all labels in a timing history."""
-    compared = timings.compare_all_labels(history.read_history(spark, args.history))
+    compared = timings.compare_all_labels(history.read_history(spark, args.history, args.multiline))
     return compared.orderBy("job", "step_order")
 
 
 def _replay(spark: SparkSession, args: Arguments) -> None:
-    """Publish a folder of CSV exports as messages in ROOT/topic, at a bounded pace."""
+    """Publish an old CSV export in ROOT/topic, in the order and on the clock of its events."""
+    raw = exports.read_bronze(spark, args.source, args.multiline)
+    messages = backfill.export_messages(raw if args.limit is None else first_rows(raw, args.limit))
+    print(backfill.Backfill(spark, args.root, args.rate).publish(messages), "messages sent")
+
+
+def _forward(spark: SparkSession, args: Arguments) -> None:
+    """Publish the CSV exports that are new in a folder in ROOT/topic, on the wall clock."""
     job = replay.Replay(spark, args.root, args.rate, args.limit)
-    job.start(replay.read_export(spark, args.source, args.files_per_batch)).awaitTermination()
+    job.run(replay.read_export(spark, args.source, args.files_per_batch, args.multiline))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -153,10 +162,10 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
         raise SystemExit(f"{args.job} has no setting {', '.join(sorted(foreign))}")
     job = kind(spark, args.root, **options)
     if args.kafka:
-        messages = bus.read_kafka(spark, args.kafka, args.topic)
+        messages = bus.read_kafka(spark, args.kafka, args.topic, args.batch_messages)
     else:
-        messages = bus.read_topic(spark, args.topic, args.files_per_batch)
-    job.start(messages, args.every_seconds).awaitTermination()
+        messages = bus.read_topic(spark, args.topic, args.batch_mb * 2**20)
+    print(job.run(messages, args.every_seconds), "messages dropped as late")
     return job.result()
 
 
@@ -200,15 +209,15 @@ def build_parser() -> argparse.ArgumentParser:
     multiline = {"action": "store_true", "help": "allow line breaks inside quoted values"}
     command("bronze", _bronze, "source", "bronze")("--multiline", **multiline)
     command("land-new", _land_new, "inbox", "bronze")
-    command("quarantine", _quarantine, "source", "quarantine")
+    command("quarantine", _quarantine, "source", "quarantine")("--multiline", **multiline)
     command("gate", _gate, "deliveries", "sound", "violations")
 
     option = command("silver", _silver, "bronze", "silver", "history")
     option("--label", default=history.BASELINE, help="name of this variant in the history")
     option("--optimize", action="store_true", help="cache the typed rows and save a shuffle")
     option("--multiline", **multiline)
-    command("append", _append, "source", "silver", "set_aside")
-    command("merge", _merge, "source", "silver", "set_aside")
+    command("append", _append, "source", "silver", "set_aside")("--multiline", **multiline)
+    command("merge", _merge, "source", "silver", "set_aside")("--multiline", **multiline)
     command("erase", _erase, "silver", "users", "target")
     option = command("compact", _compact, "silver")
     option("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
@@ -217,16 +226,20 @@ def build_parser() -> argparse.ArgumentParser:
     option("last", type=date.fromisoformat)
 
     command("gold", _gold, "silver", "gold")("--database", default=gold.DATABASE)
-    command("daily-sales", _daily_sales, "silver", "gold")("--late", help="a late CSV delivery")
+    option = command("daily-sales", _daily_sales, "silver", "gold")
+    option("--late", help="a late CSV delivery")
+    option("--multiline", **multiline)
     option = command("daily", _daily, "source", "lake")
     option("--database", default=gold.DATABASE)
     option("--retry-delay-seconds", type=float, default=medallion.RETRY_DELAY_SECONDS)
     option("--multiline", **multiline)
-    command("compare", _compare, "history")
+    command("compare", _compare, "history")("--multiline", **multiline)
 
-    option = command("replay", _replay, "source", "root")
-    option("--rate", type=int, default=replay.Replay.rows_per_second, help="messages per second")
-    option("--limit", type=int, help="stop publishing after this many messages")
+    for name, handler in (("replay", _replay), ("forward", _forward)):
+        option = command(name, handler, "source", "root")
+        option("--rate", type=int, default=replay.Replay.rows_per_second, help="messages a second")
+        option("--limit", type=int, help="publish only the first so many rows")
+        option("--multiline", **multiline)
     option("--files-per-batch", type=int, default=1)
     option = command("stream", _stream)
     option("job", choices=LIVE_JOBS)
@@ -234,7 +247,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("root")
     option("--kafka", metavar="SERVERS", help="read the topic from these brokers, not a folder")
     option("--every-seconds", type=int, help="keep running; without it, catch up and stop")
-    option("--files-per-batch", type=int)
+    option("--batch-mb", type=int, default=1024, help="the most that a batch takes from a folder")
+    option("--batch-messages", type=int, default=bus.MESSAGES_PER_BATCH, help="or from Kafka")
     for name in _LIVE_OPTIONS:
         option(f"--{name.replace('_', '-')}", type=int)
     command("seed-totals", _seed_totals, "silver", "root")

@@ -28,15 +28,21 @@ class GoldTable:
     name: str
     build: Callable[[DataFrame], DataFrame]
     count_column: str
+    order: tuple[str, ...] = ()
 
     def write(self, events: DataFrame, root: str) -> str:
         """Overwrite the table's folder under the root, and return its path."""
-        return write_table(self.build(events), root, self.name)
+        return self.store(self.build(events), root)
+
+    def store(self, rows: DataFrame, root: str) -> str:
+        """Do the same with rows that are built already. An ordered table becomes one file."""
+        ordered = rows.repartition(1).sortWithinPartitions(*self.order) if self.order else rows
+        return write_table(ordered, root, self.name)
 
 
 FUNNEL = GoldTable("gold_funnel", funnels.funnel, "events")
 TOP_PRODUCTS = GoldTable("gold_top_products", sales.entity_ranking, "purchases")
-TEMPORAL = GoldTable("gold_temporal", traffic.weekly_rhythm, "events")
+TEMPORAL = GoldTable("gold_temporal", traffic.weekly_rhythm, "events", ("dow", "hour"))
 TABLES = (FUNNEL, TOP_PRODUCTS, TEMPORAL)
 
 
@@ -72,17 +78,30 @@ def build_gold(
 
 
 def highlights(spark: SparkSession, gold_root: str, k: int = 5) -> dict[str, DataFrame]:
-    """Return the funnel, the top brands and the peak hours, from the written gold tables alone."""
+    """Return the funnel, its rates, the top brands and the peak hours, from gold alone."""
     funnel, ranking, rhythm = (spark.read.parquet(files.join(gold_root, t.name)) for t in TABLES)
     brands = ranking.where(F.col("dimension") == "brand").drop("dimension")
     hours = rhythm.groupBy("hour").agg(*sums("events"))
     return {
         "Funnel": funnel.orderBy(F.desc("events")),
+        "Step rates": funnels.step_rates_of_funnel(funnel),
         "Top brands": top_k(brands, [F.desc("revenue"), "value"], k),
         "Peak hours": top_k(hours, [F.desc("events"), "hour"], k),
     }
 
 
+def stacked(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Return the rows of all written gold tables, with null in the columns of the other tables."""
+
+    def named(table: GoldTable) -> DataFrame:
+        rows = spark.read.parquet(files.join(gold_root, table.name))
+        return rows.withColumn("table_name", F.lit(table.name))
+
+    keys = "table_name", "event_type", "dimension", "value", "dow", "hour"
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(named, TABLES))
+    return rows.select(*keys, *rows.drop(*keys).columns)
+
+
 def published_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Describe each gold table as the catalog serves it: columns, rows and what it counted."""
 

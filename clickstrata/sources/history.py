@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.parsing import parse_number
-from clickstrata.sources.exports import CSV_DIALECT, write_csv
+from clickstrata.sources.exports import CSV_DIALECT, write_export
 
 # The columns of a report. In the files, the first one is headed "timestamp".
 TIMING_COLUMNS = ("run_ts", "job", "label", "step", "duration_sec")
@@ -28,21 +28,24 @@ def type_timings(timings: DataFrame) -> DataFrame:
     return timings.withColumn("duration_sec", parse_number(F.col("duration_sec")))
 
 
-def import_history(timings: DataFrame, path: str) -> None:
-    """Add any amount of earlier timings to the history, written in parallel."""
+def import_history(timings: DataFrame, path: str) -> bool:
+    """Add any amount of timings in parallel, and tell whether they call for ``multiline``."""
     headed = timings.select(*TIMING_COLUMNS).withColumnRenamed("run_ts", "timestamp")
-    write_csv(headed, path, mode="append")
+    return write_export(headed, path, mode="append")
 
 
-def append_report(spark: SparkSession, report: DataFrame | Sequence[TimingRow], path: str) -> None:
+def append_report(spark: SparkSession, report: DataFrame | Sequence[TimingRow], path: str) -> bool:
     """Add one report, given as a table or as rows, to the history as one new file."""
     if not isinstance(report, DataFrame):
         records = [dict(zip(TIMING_COLUMNS, row, strict=True)) for row in report]
         report = spark.createDataFrame(pa.Table.from_pylist(records, _ROW_SCHEMA))
-    import_history(report.repartition(1), path)
+    return import_history(report.repartition(1), path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read every report as text, then type the durations."""
+def read_history(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read every report as text, a large one by many tasks, then type the durations.
+
+    ``multiline`` admits line breaks inside names, at the price of one task per report.
+    """
     as_text = ", ".join(f"{name} string" for name in TIMING_COLUMNS)
-    return type_timings(spark.read.options(**CSV_DIALECT, multiLine=True).csv(path, as_text))
+    return type_timings(spark.read.options(**CSV_DIALECT, multiLine=multiline).csv(path, as_text))

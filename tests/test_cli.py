@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from clickstrata.cli import main, named_queries
-from tests.builders import export, fields
+from tests.builders import at, export, fields
 from tests.compare import assert_rows
 
 
@@ -35,12 +35,22 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path, capsys):
     expected = [("view", 2, 1, 1, 100.0), ("cart", 1, 1, 1, 50.0)]
     assert_rows(spark.table("shop.gold_funnel"), expected)
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("nightly", "Peak hours", "view_to_cart_pct"))
+    assert all(text in printed for text in ("nightly", "Peak hours", "Step rates"))
 
 
-def test_a_replay_feeds_a_live_job(spark, tmp_path, capsys):
+def test_an_old_export_is_replayed_into_sliding_sales(spark, tmp_path, capsys):
+    sales = [fields(second, event_type="purchase") for second in (9000, 0, 100, 5)]
+    source, bus = export(tmp_path / "old.csv", *sales), f"{tmp_path}/bus"
+    main(["replay", source, bus, "--limit", "3"], spark)
+    main(["stream", "sliding-sales", f"{bus}/topic", f"{tmp_path}/live"], spark)
+    windows = spark.read.parquet(f"{tmp_path}/live/windows").select("window_start", "sales")
+    assert_rows(windows, [(at(-300), 2), (at(0), 2), (at(8700), 1), (at(9000), 1)])
+    assert "3 messages sent\n0 messages dropped as late" in capsys.readouterr().out
+
+
+def test_new_exports_are_forwarded_to_a_live_job(spark, tmp_path, capsys):
     export(tmp_path / "source/a.csv", fields(brand="replayed"))
-    main(["replay", f"{tmp_path}/source", f"{tmp_path}/bus", "--rate", "100"], spark)
+    main(["forward", f"{tmp_path}/source", f"{tmp_path}/bus", "--rate", "100"], spark)
     main(["stream", "clean-events", f"{tmp_path}/bus/topic", f"{tmp_path}/live"], spark)
     assert "replayed" in capsys.readouterr().out
 

@@ -95,3 +95,14 @@ def test_the_lease_of_a_killed_run_is_taken_over(spark, tmp_path):
     os.utime(tmp_path / "000000001", (1, 1))
     with exclusive_run(spark, str(tmp_path)):
         assert (tmp_path / "000000002").exists()
+
+
+def test_a_tidy_job_leaves_only_its_result(spark):
+    @scratch.keeps_only_result
+    def job(rows):
+        return scratch.Snapshots().advance(scratch.materialize(rows).where("id > 0"))
+
+    shared = Path(scratch.checkpoint_root(spark))
+    before = set(shared.iterdir())
+    assert job(spark.range(3)).count() == 2
+    assert len(set(shared.iterdir()) - before) == 1

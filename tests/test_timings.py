@@ -4,6 +4,7 @@ import pytest
 
 from clickstrata.analytics.timings import compare_all_labels
 from clickstrata.plans.queries import silver_variant_benchmark
+from clickstrata.session import settings
 from clickstrata.sources.history import append_report, read_history
 from tests.compare import assert_rows
 
@@ -31,6 +32,15 @@ def test_every_label_gets_a_column(spark, tmp_path):
     assert_rows(compared, [total, ("load", "write", 0.0, *[None] * 5, 1)])
 
 
+def test_a_large_report_is_read_by_several_tasks_and_may_hold_any_labels(spark, tmp_path):
+    rows = [(LATER, "load", f"v{number}", "TOTAL", 1.0) for number in range(1001)]
+    append_report(spark, rows, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        timings = read_history(spark, str(tmp_path))
+        assert timings.rdd.getNumPartitions() > 1
+        assert len(compare_all_labels(timings).columns) == 1007
+
+
 def test_variant_benchmark_times_both_variants(spark, sample_dir):
     *steps, total = silver_variant_benchmark(spark, sample_dir).orderBy("step_order").collect()
     assert total.step == "TOTAL"
