@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstrata.analytics import (
     audits,
     cross_selling,
+    drift,
     funnels,
     journeys,
     products,
@@ -61,6 +62,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(_raw(spark, data_dir))
 
 
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each column in the raw export have moved from silver."""
+    return drift.export_drift(_raw(spark, data_dir), _silver(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each quality rule in silver."""
     return quality.report(_silver(spark, data_dir))

@@ -39,18 +39,24 @@ def entity_ranking(events: DataFrame, dimensions: Mapping[str, str] = DIMENSIONS
     shows. ``views`` is null without views, and for purchases without a product, since those
     can't be tied to the views without one.
     """
+    return ranking_of_tallies(with_tallies(events.where(is_type(VIEW, PURCHASE))), dimensions)
+
+
+def with_tallies(events: DataFrame) -> DataFrame:
+    """Add what each event contributes to ``amount``, ``purchases`` and ``views``."""
+    bought, viewed = is_type(PURCHASE), is_type(VIEW)
+    counts = {"purchases": bought.cast("bigint"), "views": viewed.cast("bigint")}
+    return events.withColumns({"amount": F.when(bought, F.col("price")), **counts})
+
+
+def ranking_of_tallies(tallies: DataFrame, dimensions: Mapping[str, str] = DIMENSIONS) -> DataFrame:
+    """Return ``entity_ranking`` from the tallies of events, which may be partly added up."""
     columns = list(dimensions.values())
-    totals = (
-        events.where(is_type(VIEW, PURCHASE))
-        .groupingSets([[name] for name in columns], *columns)
-        .agg(
-            F.coalesce(
-                *(F.when(F.grouping(column) == 0, name) for name, column in dimensions.items())
-            ).alias("dimension"),
-            money(F.sum(F.when(is_type(PURCHASE), F.col("price")))).alias("revenue"),
-            count_type(PURCHASE).alias("purchases"),
-            count_type(VIEW).alias("views"),
-        )
+    grouped_by = (F.when(F.grouping(column) == 0, name) for name, column in dimensions.items())
+    totals = tallies.groupingSets([[name] for name in columns], *columns).agg(
+        F.coalesce(*grouped_by).alias("dimension"),
+        money(F.sum("amount")).alias("revenue"),
+        *sums("purchases", "views"),
     )
     value = F.coalesce(*(F.col(name).cast("string") for name in columns))
     views = F.when(value.isNotNull() & (F.col("views") > 0), F.col("views"))

@@ -1,5 +1,7 @@
 """When visitors come: weekly rhythm, peaks, anomalies and load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,17 @@ _MINUTES_PER_DAY = DAY // MINUTE
 
 def weekly_rhythm(events: DataFrame) -> DataFrame:
     """Count events by UTC weekday (``dow``), hour and type."""
-    hourly = events.groupBy(period_start("event_time", HOUR).alias("hour_start"), "event_type").agg(
-        F.count("*").alias("events")
-    )
+    return rhythm_of_hours(count_hours(events))
+
+
+def count_hours(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Count ``events`` by ``hour_start``, type and any further keys."""
+    hour = period_start("event_time", HOUR).alias("hour_start")
+    return events.groupBy(*keys, hour, "event_type").agg(F.count("*").alias("events"))
+
+
+def rhythm_of_hours(hourly: DataFrame) -> DataFrame:
+    """Return ``weekly_rhythm`` from counted hours."""
     return hourly.groupBy(
         weekday_name(day_of("hour_start")).alias("dow"),
         hour_of("hour_start").alias("hour"),

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from clickstrata.analytics import funnels, timings, users
 from clickstrata.plans import gates, gold, incremental
+from clickstrata.plans.attribute_repair import copy_with_known_attributes
 from clickstrata.plans.bronze import land_export
 from clickstrata.plans.daily_sales import DailyBrandSales
 from clickstrata.plans.erasure import copy_without_users
+from clickstrata.plans.gold_refresh import refresh_gold
 from clickstrata.plans.medallion import Lake, run_daily
 from clickstrata.plans.silver import build_silver
 from clickstrata.sources import exports, history
@@ -47,9 +49,9 @@ def _written(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataF
 
 def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "timings")
-    history.import_history(load(spark, data_dir, "step_timings"), path)
+    multiline = history.import_history(load(spark, data_dir, "step_timings"), path)
     # A run always names its job and step, so a null here is an empty name that CSV has blurred.
-    return history.read_history(spark, path).fillna("", ["job", "step"])
+    return history.read_history(spark, path, multiline).fillna("", ["job", "step"])
 
 
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +92,16 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_variant_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measured step durations of the silver job without and with its optimization."""
-    lake = _lake(spark)
+    """The measured step durations of the silver job without and with its optimization.
+
+    Both variants first run once unrecorded, so that neither pays for warming up the JVM.
+    """
+    rehearsal, lake = _lake(spark), _lake(spark)
     with _csv_export(spark, data_dir) as (bronze, multiline):
-        paths = bronze, lake.silver, lake.history
-        build_silver(spark, *paths, BASELINE, multiline=multiline)
-        build_silver(spark, *paths, OPTIMIZED, optimize=True, multiline=multiline)
+        for record in (rehearsal.history, lake.history):
+            paths = bronze, lake.silver, record
+            build_silver(spark, *paths, BASELINE, multiline=multiline)
+            build_silver(spark, *paths, OPTIMIZED, optimize=True, multiline=multiline)
     return timings.compare_runs(history.read_history(spark, lake.history))
 
 
@@ -122,6 +128,12 @@ def silver_crawler_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.activity(copy.read(), ["event_date"])
 
 
+def silver_attribute_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of silver with unknown brands and categories filled from the same product."""
+    events, target = load(spark, data_dir, "silver_events"), scratch_folder(spark, "silver")
+    return copy_with_known_attributes(events, target).read().drop("ingestion_ts")
+
+
 def silver_date_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity by day and type in the last seven days of stored silver, read from those alone."""
     silver = _stored_silver(spark, data_dir)
@@ -159,6 +171,18 @@ def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.read()
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold tables, stacked, after a refresh for the late deliveries and one for the export."""
+    silver, root = _stored_silver(spark, data_dir), scratch_folder(spark, "gold")
+    late, raw = load(spark, data_dir, "late_events"), load(spark, data_dir, "raw_events")
+    refresh_gold(silver, root)
+    incremental.merge_deliveries(silver, late, scratch_folder(spark, "set-aside"))
+    refresh_gold(silver, root)
+    incremental.append_newer(silver, raw, scratch_folder(spark, "set-aside"))
+    refresh_gold(silver, root)
+    return gold.stacked(spark, root)
+
+
 def daily_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold funnel after the raw export has gone through all three layers."""
     lake = _lake(spark)
@@ -171,9 +195,9 @@ def timing_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timing history after two reports: the baseline runs, then all others."""
     path, measured = scratch_folder(spark, "timings"), load(spark, data_dir, "step_timings")
     is_baseline = F.col("label").eqNullSafe(BASELINE)
-    history.append_report(spark, measured.where(is_baseline), path)
-    history.append_report(spark, measured.where(~is_baseline), path)
-    return history.read_history(spark, path)
+    reports = measured.where(is_baseline), measured.where(~is_baseline)
+    line_breaks = [history.append_report(spark, report, path) for report in reports]
+    return history.read_history(spark, path, any(line_breaks))
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
