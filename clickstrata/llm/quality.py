@@ -7,7 +7,7 @@ al., 2024).
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,26 +19,30 @@ from clickstrata.llm.text import count_matches, has_word, words
 # Common English insults.
 _INSULTS = "clown|disgusting|dumb|idiot|imbecile|loser|moron|pathetic|scum|stupid|trash|worthless"
 
-# The measurements that count the matches of a pattern. (?dm) makes ^ and $ see only \n.
-_COUNTED = {
+# Measurements that count the matches of a pattern in the text.
+_PHRASES = {
+    "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
+    "n_placeholders": r"(?i)lorem ipsum",
+    "n_insults": rf"(?i)(?<!\w)(?:{_INSULTS})s?(?!\w)",
+}
+
+# Those that count characters, none of them a space or a small letter.
+_CHARACTERS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_letter_words": r"\p{L}\S*",
     "n_capitals": r"\p{Lu}",
     "n_digits": r"\d",
-    "n_bullet_lines": r"(?dm)^[ \t]*+[-*•] ",
-    "n_ellipsis_lines": r"(?dm)(?:\.\.\.|…)[ \t\r]*+$",
-    "n_finished_lines": r"(?dm)[.!?\"'”。！？][ \t\r]*+$",
-    "n_placeholders": r"(?i)lorem ipsum",
-    "n_broken_chars": r"[\x00-\x08\x0E-\x1F�]",
-    "n_insults": rf"(?i)(?<!\w)(?:{_INSULTS})s?(?!\w)",
+    "n_broken_chars": r"[\x00-\x08\x0E-\x1F\x{FFFD}]",
 }
 
+# Those that count lines by their last three characters.
+_ENDINGS = {"n_ellipsis_lines": r"(\.\.\.|…)\z", "n_finished_lines": r"[.!?\"'”。！？]\z"}
+
 # When each rule fails. Its place here is its bit in stored ledgers, so add new rules at the end.
 RULES = {
     "too_short": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "100 * n_symbols > 10 * n_words",
-    "few_letters": "100 * n_letter_words < 80 * n_words",
+    "few_letters": "100 * n_letterless_words > 20 * n_words",
     "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
     "shouting": "100 * n_capitals > 50 * word_chars",
     "placeholder_text": "n_placeholders > 0",
@@ -99,25 +103,47 @@ STRICT = Policy(3, fatal=(*STANDARD.fatal, *STANDARD.minor))
 POLICIES = (MINIMAL, STANDARD, STRICT)
 
 
-def _sorted_windows(tokens: Column) -> Column:
-    """Return every three words in a row with their position, equal phrases side by side."""
+def _window(start: Column) -> list[Column]:
+    return [F.get("tokens", start + step) for step in range(3)]
+
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(tokens, start + step) for step in range(3)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the entries of a sorted array whose key is also that of a neighbour."""
 
-    starts = F.sequence(F.lit(0), F.size(tokens) - 3)
-    return F.when(F.size(tokens) >= 3, F.sort_array(F.transform(starts, window)))
+    def has_twin(entry: Column, place: Column) -> Column:
+        return key(entry).isin(key(F.get(entries, place - 1)), key(F.get(entries, place + 1)))
 
+    return F.filter(entries, has_twin)
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["phrase"] for step in (-1, 1))
-        return (window["phrase"] == before) | (window["phrase"] == after)
 
-    starts = F.filter(windows, has_twin)["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))
-    return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0))
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``repeated``, the positions of the ``tokens`` in three-word windows that occur twice.
+
+    Numbers sort much faster than phrases. So all windows are sorted by a hash, with their start
+    in its low bits, and only those that share a hash are compared as text.
+    """
+    low_bits = 2**31 - 1
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(start)), 31).bitwiseOR(start)
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(low_bits).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(start)).alias("phrase"), start.alias("start"))
+
+    starts = F.when(F.size("tokens") >= 3, F.sequence(F.lit(0), F.size("tokens") - 3))
+    suspects = _with_twin(F.col("hashes"), lambda entry: F.shiftright(entry, 31))
+    repeats = _with_twin(F.col("phrases"), lambda entry: entry["phrase"])["start"]
+    covered = F.flatten(F.transform(repeats, lambda start: F.array(start, start + 1, start + 2)))
+    return (
+        rows.withColumn("hashes", F.sort_array(F.transform(starts, hashed)))
+        .withColumn("phrases", F.sort_array(F.transform(suspects, spelled)))
+        .withColumn("repeated", F.array_distinct(covered))
+    )
+
+
+def _matching(strings: str, pattern: str) -> Column:
+    return F.size(F.filter(strings, lambda string: string.rlike(pattern)))
 
 
 def build_ledger(docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
@@ -128,18 +154,24 @@ def build_ledger(docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -
     A null or empty text measures zero throughout and is too short. Other columns are ignored.
     """
     text, tokens, lines = F.col("text"), F.col("tokens"), F.col("lines")
-    split = (
-        docs.select(F.struct(*carry).alias("carried"), F.coalesce(text, F.lit("")).alias("text"))
-        .withColumns({"tokens": words(text), "lines": F.filter(F.split(text, "\n"), has_word)})
-        .withColumn("windows", _sorted_windows(tokens))
-    )
+    parts = {
+        "tokens": words(text),
+        "lines": F.filter(F.split(text, "\n"), has_word),
+        "unusual": F.regexp_replace(text, "[a-z ]+", ""),
+    }
+    endings = F.transform(lines, lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3)))
+    texts = docs.select(F.struct(*carry).alias("carried"), text).fillna("", ["text"])
+    split = _with_repeats(texts.withColumns(parts)).withColumn("endings", endings)
     measures = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.concat_ws("", tokens)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
-        **{name: count_matches(text, pattern) for name, pattern in _COUNTED.items()},
+        "n_bullet_lines": _matching("lines", r"^[ \t]*+[-*•] "),
+        "n_repeat_words": F.coalesce(F.array_size("repeated"), F.lit(0)),
+        **{name: count_matches(text, pattern) for name, pattern in _PHRASES.items()},
+        **{name: count_matches(F.col("unusual"), pattern) for name, pattern in _CHARACTERS.items()},
+        **{name: _matching("endings", pattern) for name, pattern in _ENDINGS.items()},
     }
     # A filter on the ledger can't be pushed through this generator. Otherwise the optimizer would
     # copy the measuring into it, once for each rule and once for each word.

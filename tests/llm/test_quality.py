@@ -73,7 +73,7 @@ def test_filter_keeps_odd_rows_whole_and_measures_them_once(spark):
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(8,), (9,), (-10,), (None,), *[(30,)] * 4])
     plan = plan_of(kept)
-    assert plan.count("sort_array") == 1 and "Python" not in plan
+    assert plan.count("xxhash64") == 1 and "Python" not in plan
 
 
 def test_no_documents(spark):
