@@ -10,14 +10,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstrata.analytics import funnels, timings
+from clickstrata.analytics import drift, funnels, timings
 from clickstrata.analytics import queries as report_queries
 from clickstrata.models import queries as model_queries
 from clickstrata.operators.ordered import first_rows
 from clickstrata.plans import bronze, compaction, gates, gold, incremental, medallion, silver
 from clickstrata.plans import queries as job_queries
+from clickstrata.plans.attribute_repair import copy_with_known_attributes
 from clickstrata.plans.daily_sales import DailyBrandSales
 from clickstrata.plans.erasure import copy_without_users
+from clickstrata.plans.gold_refresh import refresh_gold
 from clickstrata.session import build_session
 from clickstrata.sources import exports, history
 from clickstrata.sources.partitioned import read_days, silver_table
@@ -99,6 +101,17 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     copy_without_users(events, spark.read.parquet(args.users), args.target)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Copy silver with unknown brands and categories filled from the same product."""
+    copy_with_known_attributes(silver_table(spark, args.silver).read(), args.target)
+
+
+def _drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure how far the values of a CSV export have moved from silver."""
+    raw = exports.read_bronze(spark, args.source, args.multiline)
+    return drift.export_drift(raw, silver_table(spark, args.silver).read())
+
+
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite the fragmented days of silver into large files."""
     return compaction.compact(silver_table(spark, args.silver), args.target_mb * 2**20)
@@ -119,6 +132,12 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the gold tables up to date from the changed days of silver, and print the rates."""
+    refresh_gold(silver_table(spark, args.silver), args.gold)
+    return gold.highlights(spark, args.gold)["Step rates"]
+
+
 def _daily_sales(spark: SparkSession, args: Arguments) -> None:
     """Rebuild daily sales per brand from silver, or upsert a late CSV delivery into them."""
     table = DailyBrandSales(silver_table(spark, args.silver).read(), args.gold)
@@ -219,6 +238,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("append", _append, "source", "silver", "set_aside")("--multiline", **multiline)
     command("merge", _merge, "source", "silver", "set_aside")("--multiline", **multiline)
     command("erase", _erase, "silver", "users", "target")
+    command("repair", _repair, "silver", "target")
+    command("drift", _drift, "source", "silver")("--multiline", **multiline)
     option = command("compact", _compact, "silver")
     option("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
     option = command("activity", _activity, "silver")
@@ -226,6 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("last", type=date.fromisoformat)
 
     command("gold", _gold, "silver", "gold")("--database", default=gold.DATABASE)
+    command("refresh", _refresh, "silver", "gold")
     option = command("daily-sales", _daily_sales, "silver", "gold")
     option("--late", help="a late CSV delivery")
     option("--multiline", **multiline)

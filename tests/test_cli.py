@@ -26,6 +26,9 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path, capsys):
         ["append", export(tmp_path / "next.csv", fields(9, event_type="cart")), silver, aside],
         ["merge", export(tmp_path / "late.csv", fields(5)), silver, aside],
         ["compact", silver],
+        ["repair", silver, f"{tmp_path}/repaired"],
+        ["drift", f"{tmp_path}/late.csv", silver, "--multiline"],
+        ["refresh", silver, gold],
         ["activity", silver, "2025-11-03", "2025-11-03"],
         ["gold", silver, gold, "--database", "shop"],
         ["compare", timings],
