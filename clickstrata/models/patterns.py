@@ -32,25 +32,32 @@ def frequent_baskets(events: DataFrame, at_least: int = 3, one_in: int = 2000) -
     """Find every set of products that is in ``at_least`` baskets, and in one of ``one_in``.
 
     Two frequent sets of a basket that differ only in their last product make a candidate of the
-    next size (Agrawal and Srikant, 1994). A very long basket is paired in tiles, by many tasks.
+    next size (Agrawal and Srikant, 1994). A set's largest basket isn't paired but only asked about
+    the candidates that it could make frequent, so one giant basket costs no more than its length.
     """
-    pattern, product = F.col("pattern"), F.col("product_id")
-    items = materialize(basket_items(events).select(*SESSION_KEY, product))
-    basket_count, needed = _threshold(items, at_least, one_in)
-    holders = items.select(*SESSION_KEY, F.array(product).alias("pattern"))
+    if at_least < 2:
+        raise ValueError("a frequent set needs at least two baskets")
+    pattern, product, basket = F.col("pattern"), F.col("product_id"), F.col("basket")
+    bought = materialize(basket_items(events).select(*SESSION_KEY, product))
+    basket_count, needed = _threshold(bought, at_least, one_in)
+    sized = lookup(bought, bought.groupBy(*SESSION_KEY).count(), SESSION_KEY)
+    items = materialize(sized.select(F.struct("count", *SESSION_KEY).alias("basket"), product))
+    holders = items.select(basket, F.array(product).alias("pattern"))
     levels, snapshots = [_frequent(holders, needed)], Snapshots()
-    holders = lookup(holders, levels[0], ["pattern"], "left_semi")
 
     stem, last = F.slice(pattern, 1, F.size(pattern) - 1), F.element_at(pattern, -1)
     extended = F.array_append(pattern, product).alias("pattern")
     while not levels[-1].isEmpty():
-        held = snapshots.advance(holders)
-        endings = held.select(*SESSION_KEY, stem.alias("stem"), last.alias("product_id"))
-        siblings = tiled_join(held.withColumn("stem", stem), endings, [*SESSION_KEY, "stem"])
-        levels.append(_frequent(siblings.where(last < product).select(extended), needed))
-        additions = levels[-1].select(stem.alias("pattern"), last.alias("product_id"))
+        held = snapshots.advance(lookup(holders, levels[-1], ["pattern"], "left_semi"))
+        largest = held.groupBy(pattern).agg(F.max(basket).alias("basket"))
+        others = held.join(largest, ["pattern", "basket"], "left_anti").withColumn("stem", stem)
+        endings = held.select(basket, stem.alias("stem"), last.alias("product_id"))
+        siblings = tiled_join(others, endings, ["basket", "stem"]).where(last < product)
+        candidates = _frequent(siblings.select(extended), needed - 1)
+        additions = candidates.select(stem.alias("pattern"), last.alias("product_id"))
         hopeful = lookup(held, additions, ["pattern"])
-        holders = hopeful.join(items, [*SESSION_KEY, "product_id"]).select(*SESSION_KEY, extended)
+        holders = hopeful.join(items, ["basket", "product_id"]).select(basket, extended)
+        levels.append(_frequent(holders, needed))
     return reduce(DataFrame.union, levels).select(
         F.array_join(pattern.cast("array<string>"), ",").alias("products"),
         F.size(pattern).alias("set_size"),
