@@ -74,11 +74,11 @@ class Sessionizer:
         # A lane's size is limited, so its slots fit into a hash table and nothing needs sorting.
         numbers = lanes.spread(slots.drop("events"), day, keys).hint("shuffle_hash")
         ordinary = (
-            lanes.spread(slotted.join(crowds, keys, "left_anti"), day, keys)
+            lanes.spread(lookup(slotted, crowds, keys, "left_anti"), day, keys)
             .join(numbers, [*keys, "lane"], "left")
             .distinct()
         )
-        merged = slotted.join(crowds, keys).distinct().withColumn("_day", day)
+        merged = lookup(slotted, crowds, keys).distinct().withColumn("_day", day)
         result = [*events.columns, self.session_id()]
         return ordinary.select(result).union(merged.hint("rebalance", "_day").select(result))
 
