@@ -60,11 +60,11 @@ def learn_vectors(
     return materialize(scaled.select("node", unit.alias("vector")))
 
 
-def _adjacent_by_signs(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Link each vector to the next in the order of their sign bits, which is likely to be close."""
-    bits = (f"if(vector[{bit}] > 0, {2**bit}, 0)" for bit in range(min(dimensions, 16)))
-    signed = vectors.select("node", F.expr(" + ".join(bits)).alias("signs"))
-    linked = with_neighbours_in_chunks(signed, [], "signs", ["signs", "node"])
+def _random_links(vectors: DataFrame, count: int) -> DataFrame:
+    """Link each node to the next in several hashed orders, so that no search starts in a corner."""
+    turn, draw = F.explode(F.lit(list(range(count)))).alias("turn"), F.xxhash64("turn", "node")
+    drawn = vectors.select("node", turn).withColumns({"draw": draw, "part": F.shiftright(draw, 54)})
+    linked = with_neighbours_in_chunks(drawn, ["turn"], "part", ["draw", "node"])
     return linked.select("node", "next.node").toDF("src", "dst")
 
 
@@ -73,8 +73,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Find about the k nodes with the highest cosine to each node, without comparing all pairs.
 
-    The search starts from the hinted pairs. Each pass lets the nodes that a node lists, and the k
-    closest that list it, meet each other, until no list changes (NN-descent; Dong et al., 2011).
+    The search starts from hinted and random pairs. Each pass lets the nodes that a node lists, and
+    the k closest that list it, meet, until no list changes (NN-descent; Dong et al., 2011).
     """
     closest = [F.desc("similarity"), "dst"]
 
@@ -89,7 +89,7 @@ def nearest_neighbours(
         return top_k_per_group(compared, ["src"], closest, k)
 
     snapshots, new = Snapshots(), F.lit(True).alias("new")
-    seeds = hints.union(_adjacent_by_signs(vectors, dimensions))
+    seeds = hints.union(_random_links(vectors, k))
     nearest = snapshots.advance(best(seeds.union(seeds.select("dst", "src")).select("*", new)))
     while not nearest.where("new").isEmpty():
         listed = nearest.select("src", "dst", "similarity", "new")
