@@ -1,6 +1,7 @@
 """Rewriting the many small files that repeated loads leave in silver into few large ones."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from clickstrata.operators.layout import day_table
 from clickstrata.schema import EVENT_COLUMNS
-from clickstrata.sources import files
 from clickstrata.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -17,24 +17,30 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def _file_sizes(silver: PartitionedTable) -> dict[date, list[int]]:
-    return {
-        date.fromisoformat(day): [entry.size for entry in files.data_files(silver.spark, folder)]
-        for day, folder in silver.partitions().items()
-    }
+@dataclass(frozen=True)
+class DayFiles:
+    """How many files a day has, and how large they are."""
 
+    count: int
+    total_bytes: int
+    largest_bytes: int
+
+    def wanted(self, target_bytes: int) -> int | None:
+        """Return the number of files to rewrite the day into, or None if they are good enough."""
+        wanted = max(1, round(self.total_bytes / target_bytes))
+        tolerated = 1 if self.total_bytes < target_bytes else 2 * wanted - 1
+        oversized = self.largest_bytes > 2 * target_bytes
+        return wanted if self.count > tolerated or oversized else None
 
-def _rows_per_day(events: DataFrame) -> dict[date, int]:
-    return dict(events.groupBy("event_date").count().collect())
 
+def _files_per_day(silver: PartitionedTable) -> dict[date, DayFiles]:
+    by_day = silver.stored_files().groupBy("partition")
+    sizes = by_day.agg(F.count("*"), F.sum("length"), F.max("length")).collect()
+    return {date.fromisoformat(day): DayFiles(*numbers) for day, *numbers in sorted(sizes)}
 
-def files_wanted(sizes: list[int], target_bytes: int) -> int | None:
-    """Return the number of files to rewrite a day into, or None if its files are good enough."""
-    total = sum(sizes)
-    wanted = max(1, round(total / target_bytes))
-    tolerated = 1 if total < target_bytes else 2 * wanted - 1
-    oversized = max(sizes, default=0) > 2 * target_bytes
-    return wanted if len(sizes) > tolerated or oversized else None
+
+def _rows_per_day(events: DataFrame) -> dict[date, int]:
+    return dict(events.groupBy("event_date").count().collect())
 
 
 def _rewrite(silver: PartitionedTable, wanted: dict[date, int]) -> None:
@@ -63,19 +69,19 @@ def compact(silver: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) ->
     counts have been checked, and a stop midway is repaired by the next run.
     """
     silver.recover()
-    before = _file_sizes(silver)
-    wanted = {day: n for day, sizes in before.items() if (n := files_wanted(sizes, target_bytes))}
+    before = _files_per_day(silver)
+    wanted = {day: n for day, files in before.items() if (n := files.wanted(target_bytes))}
     if wanted:
         _rewrite(silver, wanted)
     log.info("compacted %d of %d days in %s", len(wanted), len(before), silver.path)
 
-    after = _file_sizes(silver)
+    after = _files_per_day(silver)
     file_counts = day_table(
         silver.spark,
         "event_date",
         list(before),
-        files_before=[len(sizes) for sizes in before.values()],
-        files_after=[len(after[day]) for day in before],
+        files_before=[files.count for files in before.values()],
+        files_after=[after[day].count for day in before],
     )
     content = silver.read().groupBy("event_date")
     return content.agg(

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickstrata.schema import SILVER_SCHEMA
@@ -43,6 +44,13 @@ class PartitionedTable:
             if name.startswith(prefix)
         }
 
+    def stored_files(self) -> DataFrame:
+        """List each data file's ``partition``, ``name`` and ``length``, without opening any."""
+        listed = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        value = F.regexp_extract("path", rf"/{self.partition_column}=([^/]+)/[^/]+$", 1)
+        name = F.substring_index("path", "/", -1).alias("name")
+        return listed.where(value != "").select(value.alias("partition"), name, "length")
+
     def partitions_of(self, rows: DataFrame) -> list:
         """Return the partition values that the rows touch, one for each folder."""
         values = rows.select(self.partition_column).dropna().distinct()

@@ -16,10 +16,8 @@ _STAMPS = "_stamps.json"
 
 def _stamps(table: PartitionedTable) -> dict[str, int]:
     """Hash the file names of each day without opening a file. Every write brings new names."""
-    listed = table.spark.read.format("binaryFile").load(table.path, recursiveFileLookup=True)
-    day = F.regexp_extract("path", rf"/{table.partition_column}=([^/]+)/[^/]+$", 1)
-    stamp = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length"))
-    return dict(listed.where(day != "").groupBy(day).agg(stamp).collect())
+    stamp = F.bit_xor(F.xxhash64("name", "length"))
+    return dict(table.stored_files().groupBy("partition").agg(stamp).collect())
 
 
 @dataclass(frozen=True)
