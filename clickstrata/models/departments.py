@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.measures import department, sums
 from clickstrata.operators.joins import lookup
 from clickstrata.schema import SESSION_KEY, UNKNOWN
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # A brand's vote weighs as much as those of this many sessions.
 BRAND_WEIGHT = 2.0
@@ -43,6 +43,7 @@ def _votes(
     return lookup(unlabelled, ballots, group).select("product_id", "label", "vote")
 
 
+@keeps_only_result
 def infer_departments(events: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """Predict departments from the products that share a session or a brand.
 

@@ -14,7 +14,7 @@ from clickstrata.models.holdout import Holdout
 from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_running
 from clickstrata.schema import CART, PURCHASE, SESSION_KEY
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # The pull of estimates towards zero, counted in examples, so that it fades as the data grows.
 _PENALTY = 30.0
@@ -92,6 +92,7 @@ def _first_carts(events: DataFrame, test_start: date) -> DataFrame:
     )
 
 
+@keeps_only_result
 def cart_propensity(events: DataFrame, test_days: int = 14) -> DataFrame:
     """Predict, at the first cart of each session in the last days, whether a purchase follows.
 
@@ -139,6 +140,7 @@ def _user_profiles(active_days: DataFrame, as_of: date) -> tuple[DataFrame, list
     return profiles.where(F.isnotnull("idle_days")), list(features)
 
 
+@keeps_only_result
 def return_prediction(events: DataFrame, test_days: int = 14) -> DataFrame:
     """Predict which of the users known before the last days come back in them.
 

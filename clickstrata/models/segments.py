@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.measures import funnel_counts, sums
 from clickstrata.schema import SESSION_KEY
 from clickstrata.session import side_by_side
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 TRAITS = ("sessions", "active_days", "views", "carts", "purchases")
 
@@ -46,6 +46,7 @@ def _best_clustering(points: DataFrame, k: int, restarts: int) -> KMeansModel:
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
+@keeps_only_result
 def segment_users(events: DataFrame, k: int = 5, restarts: int = 6) -> DataFrame:
     """Return every user's profile and ``segment``. Segments are numbered by falling size.
 
