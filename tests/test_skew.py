@@ -20,6 +20,9 @@ from clickstrata.plans import incremental
 from clickstrata.plans.silver import with_load_columns
 from clickstrata.sources.partitioned import silver_table
 from clickstrata.sources.scratch import materialize
+from clickstrata.streaming.backfill import export_messages
+from clickstrata.streaming.bus import read_topic
+from clickstrata.streaming.ingestion import CleanEvents
 from tests.builders import NOON, fields, raw
 
 ROWS = 90_000
@@ -66,12 +69,12 @@ def events(spark):
 
 
 @pytest.fixture
-def largest_task(spark):
-    """Return a function that gives the most shuffled rows that a task of this test has read."""
+def rows_read(spark):
+    """Return a function that lists the rows that each task of this test has read, by metric."""
     (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     start = path.stat().st_size
 
-    def measure():
+    def measure(metric):
         # The log is written in the background, so a closing job marks where it is complete.
         spark.sparkContext.setJobDescription(f"closing {start}")
         spark.range(1).collect()
@@ -83,12 +86,18 @@ def largest_task(spark):
             time.sleep(0.1)
         assert closed
         tasks = [json.loads(line) for line in logged.splitlines()[1:] if b"ListenerTaskEnd" in line]
-        reads = [task.get("Task Metrics", {}).get("Shuffle Read Metrics", {}) for task in tasks]
-        return max(read.get("Total Records Read", 0) for read in reads)
+        reads = [task.get("Task Metrics", {}).get(metric, {}) for task in tasks]
+        return [read.get("Total Records Read", read.get("Records Read", 0)) for read in reads]
 
     return measure
 
 
+@pytest.fixture
+def largest_task(rows_read):
+    """Return a function that gives the most shuffled rows that a task of this test has read."""
+    return lambda: max(rows_read("Shuffle Read Metrics"))
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -132,3 +141,23 @@ def test_updating_a_hot_user_does_not_gather_their_past(spark, events, largest_t
     silver.overwrite(events)
     job(silver, raw(spark, fields()), str(tmp_path / "aside"))
     assert largest_task() < 0.7 * HOT_ROWS
+
+
+def publish(job, export):
+    export_messages(export).write.parquet(job.path("topic"), mode="append")
+    return job.catch_up(read_topic(job.spark, job.path("topic")))
+
+
+@pytest.fixture
+def busy_day(spark, tmp_path):
+    """A live job that has already stored many events of one day."""
+    job, accounts = CleanEvents(spark, str(tmp_path)), F.sequence(F.lit(1), F.lit(HOT_ROWS))
+    rush = raw(spark, fields()).withColumn("user_id", F.explode(accounts.cast("array<string>")))
+    publish(job, rush)
+    return job
+
+
+def test_a_small_batch_does_not_reread_its_whole_day(spark, busy_day, rows_read):
+    stored = publish(busy_day, raw(spark, fields(3600)))
+    assert 0 < sum(rows_read("Input Metrics")) < 100
+    assert stored.groupBy("event_date").count().first()["count"] == HOT_ROWS + 1
