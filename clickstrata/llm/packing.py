@@ -94,8 +94,8 @@ def measure(docs: DataFrame, tokenizer: Tokenizer, cluster: Column | None = None
     """
 
     def count(rows: pa.RecordBatch) -> Columns:
-        texts = rows["text"].to_pylist()
-        sizes = [len(tokenizer.encode(text)) + 1 if text else 0 for text in texts]
+        counts = tokenizer.encode_all(rows["text"]).value_lengths().to_numpy()
+        sizes = counts + (counts > 0)
         return {name: rows[name] for name in ("doc_id", "source", "cluster")} | {"size": sizes}
 
     cluster = F.xxhash64("text") if cluster is None else cluster

@@ -10,7 +10,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -68,13 +68,14 @@ def _stream(docs: DataFrame, tokenizer: Tokenizer, key: int) -> DataFrame:
     """Return each document's ``ids`` as bytes, their number ``size``, and their ``offset``."""
 
     def encode(rows: pa.RecordBatch) -> Columns:
-        closing, dtype = [tokenizer.end_of_text], tokenizer.dtype
-        encoded = [np.append(tokenizer.encode(text), closing) for text in rows["text"].to_pylist()]
+        closing = np.array(tokenizer.end_of_text, tokenizer.dtype).tobytes()
+        encoded = tokenizer.encode_all(rows["text"])
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         return {
             "doc_id": rows["doc_id"],
             "key": rows["key"],
-            "size": list(map(len, encoded)),
-            "ids": [ids.astype(dtype).tobytes() for ids in encoded],
+            "size": np.diff(bounds) + 1,
+            "ids": [ids[start:end].tobytes() + closing for start, end in pairwise(bounds)],
         }
 
     keyed = ids_and_texts(docs).withColumn("key", random_key(key))

@@ -3,11 +3,12 @@
 import base64
 import functools
 import os
-import re
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -15,16 +16,43 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How GPT-2 splits a text before it merges bytes. The group is matched without backtracking.
 _SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
-# The splitter overflows on huge runs of one kind of character, so it gets long texts in parts. A
-# part ends between a word and a space, where no token can be cut, unless it has no such place.
-_PART_CHARS = 100_000
-_PART = re.compile(rf"(?s).{{1,{_PART_CHARS}}}(?:\Z|(?<=\S)(?= ))|.{{{_PART_CHARS}}}")
+# A space before anything but white space always starts a token, whatever precedes it. Texts can thus
+# be cut there into words, and such words be joined in any order, without changing their tokens.
+_WORD_START = r"^ [^\x00-\x20\x{85}\p{Z}]"
+
+# The bytes with which white space can begin in UTF-8.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# The splitter overflows on huge runs of one kind of character, so it gets longer words in parts.
+_WORD_BYTES = 100_000
 
 
 @functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """Return the encoder, and the number of bytes that each id stands for."""
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=merges, special_tokens={})
+    encoder = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=merges, special_tokens={})
+    widths = np.zeros(encoder.n_vocab, np.int64)
+    widths[list(merges.values())] = list(map(len, merges))
+    return encoder, widths
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Return the words of all texts, with their white space, and the texts' bounds among them."""
+    spelled = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    codes, bounds = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
+    opens = np.zeros(len(codes) + 1, bool)
+    spaces = np.flatnonzero(codes[:-1] == ord(" "))
+    opens[spaces] = ~_MAY_OPEN_SPACE[codes[spaces + 1]]
+    opens[bounds] = True
+    cuts = np.flatnonzero(opens)
+    for word in np.flatnonzero(np.diff(cuts) > _WORD_BYTES):
+        for cut in range(cuts[word] + _WORD_BYTES, cuts[word + 1], _WORD_BYTES):
+            starts_character = codes[cut : cut - 4 : -1] & 0xC0 != 0x80
+            opens[cut - starts_character.argmax()] = True
+    cuts = np.flatnonzero(opens)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(codes))
+    return words, np.searchsorted(cuts, bounds)
 
 
 @dataclass(frozen=True)
@@ -45,7 +73,11 @@ class Tokenizer:
 
     @functools.cached_property
     def _merges(self) -> tiktoken.Encoding:
-        return _encoding(self.ranks)
+        return _vocabulary(self.ranks)[0]
+
+    @functools.cached_property
+    def _widths(self) -> np.ndarray:
+        return _vocabulary(self.ranks)[1]
 
     @property
     def end_of_text(self) -> int:
@@ -59,9 +91,27 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Return the ids of a whole text."""
-        encode = functools.partial(self._merges.encode_to_numpy, disallowed_special=())
-        return np.concatenate([encode(part) for part in _PART.findall(text) or [""]])
+        return self.encode_all(pa.array([text], pa.large_string())).values.to_numpy()
+
+    def encode_all(self, texts: pa.Array) -> pa.LargeListArray:
+        """Return the ids of each whole text, none for null. Each distinct word is encoded once."""
+        words, bounds = _cut_into_words(texts)
+        coded = words.dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def decode(self, ids: np.ndarray) -> str:
         """Return the text that the ids stand for."""
         return self._merges.decode(ids.tolist())
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Encode long runs of words in one call each, and part their ids again by byte counts."""
+        joinable = np.asarray(pc.match_substring_regex(words, _WORD_START))
+        heads = np.union1d(np.flatnonzero(~joinable), [0, len(words)])
+        in_runs = pa.LargeListArray.from_arrays(heads, words)
+        runs = pc.binary_join(in_runs, pa.scalar("", words.type)).to_pylist()
+        encode = functools.partial(self._merges.encode_to_numpy, disallowed_special=())
+        ids = np.concatenate([encode(run) for run in runs or [""]])
+        word_ends = np.append(0, pc.binary_length(words)).cumsum()
+        offsets = np.searchsorted(self._widths[ids].cumsum(), word_ends, "right")
+        return pa.LargeListArray.from_arrays(offsets, ids.astype(self.dtype))

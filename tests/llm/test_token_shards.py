@@ -1,10 +1,15 @@
 """Token shards are read back to the very texts, in an order that depends on the key alone."""
 
+import base64
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clickstrata.llm import queries, token_shards
 from clickstrata.llm.feistel import permute
@@ -14,6 +19,11 @@ from tests.llm.corpus import ODD, docs_of, prose
 
 SHAPE = {"sequence_length": 128, "shard_sequences": 200}
 
+# The split pattern of GPT-2 as published.
+PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FRAGMENTS = [*"    \n\t\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.7é«…の😀", "the", " the", "'s"]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), min_size=4).map("".join)
+
 
 def shard_bytes(folder: Path) -> list[bytes]:
     return [path.read_bytes() for path in sorted(folder.glob("*.bin"))]
@@ -39,6 +49,24 @@ def test_permutation_scatters_neighbours_and_follows_the_key():
     assert 0 <= permute(np.array([2**62]), 2**62 + 1, 1)[0] <= 2**62
 
 
+@pytest.fixture(scope="module")
+def plain_encoder(tokenizer):
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, tokenizer.ranks.splitlines())}
+    return tiktoken.Encoding("plain", pat_str=PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(TEXTS))
+def test_encoding_by_distinct_words_equals_plain_encoding(tokenizer, plain_encoder, texts):
+    encoded = tokenizer.encode_all(pa.array(["ahead", *texts], pa.string()).slice(1))
+    assert encoded.to_pylist() == [plain_encoder.encode_ordinary(text or "") for text in texts]
+
+
+def test_an_endless_word_is_cut_between_characters(tokenizer):
+    text = "x" + "の😀" * 40_000
+    assert tokenizer.decode(tokenizer.encode(text)) == text
+
+
 def test_long_texts_are_encoded_like_their_words(tokenizer):
     text = prose(1, 50_000).replace("\n", " ")
     first, *others = text.split(" ")
