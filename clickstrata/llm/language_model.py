@@ -6,13 +6,15 @@ counts go back to their documents to be scored and summed.
 
 A row per n-gram would shuffle many times the corpus. So a row carries, compressed, all distinct
 n-grams that a block of documents has in one hash partition. An n-gram counts once per block
-however frequent it is, which leaves no hot keys.
+however frequent it is, which leaves no hot keys. ``Routing`` keeps these rows full however many
+partitions the table needs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,12 @@ from clickstrata.sources.scratch import keeps_only_result
 BLOCK_BYTES = 4 * 2**20
 PARTITION_WORDS = 2_000_000
 
+# A block is cut into at most so many rows, which leaves hundreds of n-grams in each.
+MAX_FAN_OUT = 4096
+
 _BLOCK = "doc_ids array<long>, n_words long, vocabulary binary, ids binary, lengths binary"
 _MATCHES = "block long, part int, counts binary"
+_NGRAMS = f"{_MATCHES}, keys binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
 
 
@@ -60,6 +66,44 @@ def _words(blocks: pa.Table | pa.RecordBatch) -> Iterator[Words]:
         yield Words(vocabulary.view(np.uint64), ids, lengths)
 
 
+def _by_part(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> Columns:
+    """Cut sorted n-grams into one row for each hash partition that has any of them."""
+    part = ((keys >> 32) * np.uint64(parts) >> 32).astype(np.int32)
+    starts = run_starts(part)
+    runs = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+    return {
+        "block": [block] * len(runs),
+        "part": part[starts],
+        "counts": [_pack(counts[run]) for run in runs],
+        "keys": [_pack_keys(keys[run]) for run in runs],
+    }
+
+
+def _added_up(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct n-grams of some rows in order, and their total counts."""
+    keys = np.concatenate([_unpack_keys(packed.as_py()) for packed in ngrams["keys"]])
+    counts = np.concatenate([_unpack(packed.as_py()) for packed in ngrams["counts"]])
+    by_key = keys.argsort()
+    starts = run_starts(keys[by_key])
+    return keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
+
+
+def _looked_up(asked: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Answer each row with the counts that its n-grams have among these, or else with 0."""
+    # A closing entry gives the n-grams beyond the last something to land on.
+    keys, counts = np.append(keys, np.uint64(2**64 - 1)), np.append(counts, 0)
+    answers = []
+    for packed in asked["keys"]:
+        wanted = _unpack_keys(packed.as_py())
+        places = np.searchsorted(keys, wanted)
+        answers.append(_pack(np.where(keys[places] == wanted, counts[places], 0)))
+    return asked.select(["block", "part"]).append_column("counts", pa.array(answers, pa.binary()))
+
+
+def _in_key_order(matches: pa.Table) -> np.ndarray:
+    return np.concatenate(list(map(_unpack, matches.sort_by("part")["counts"].to_pylist())))
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents that have been split into words once, and stored in numbered blocks."""
@@ -83,40 +127,30 @@ class Corpus:
     def ngrams(self, order: int, parts: int) -> DataFrame:
         """Return the sorted hashes ``keys`` and their ``counts`` by ``block`` and hash ``part``."""
 
-        def explode(words: Words, block: int) -> Iterator[dict]:
+        def explode(words: Words, block: int) -> Columns:
             in_text = np.arange(len(words.ids)) - words.starts()[words.owners()]
             keys, counts = np.unique(words.windows(order)[in_text >= order - 1], return_counts=True)
-            part = (keys >> 32) * np.uint64(parts) >> 32
-            starts = run_starts(part).tolist()
-            for start, end in zip(starts, [*starts[1:], len(keys)]):
-                packed = {"keys": _pack_keys(keys[start:end]), "counts": _pack(counts[start:end])}
-                yield {"block": block, "part": int(part[start])} | packed
+            return _by_part(block, keys, counts, parts)
 
         def explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for words, block in zip(_words(batch), batch["block"].to_pylist()):
-                    yield pa.RecordBatch.from_pylist(list(explode(words, block)), schema)
+                    yield pa.RecordBatch.from_pydict(explode(words, block), schema)
 
-        columns = f"{_MATCHES}, keys binary"
-        schema = arrow_schema(columns)
-        exploded = self.blocks.drop("doc_ids").mapInArrow(explode_blocks, columns)
-        return exploded.repartition(shuffle_partitions(exploded.sparkSession), "part")
+        schema = arrow_schema(_NGRAMS)
+        return self.blocks.drop("doc_ids").mapInArrow(explode_blocks, _NGRAMS)
 
 
 def count_table(ngrams: DataFrame, min_count: int = 1) -> DataFrame:
     """Add up the n-grams of all blocks: sorted ``keys`` and their ``counts`` for each ``part``."""
 
     def add_up(part: pa.Table) -> Columns:
-        keys = np.concatenate([_unpack_keys(packed.as_py()) for packed in part["keys"]])
-        counts = np.concatenate([_unpack(packed.as_py()) for packed in part["counts"]])
-        by_key = keys.argsort()
-        starts = run_starts(keys[by_key])
-        totals = np.add.reduceat(counts[by_key], starts)
-        listed = totals >= min_count
+        keys, counts = _added_up(part)
+        listed = counts >= min_count
         return {
             "part": part["part"][:1],
-            "keys": [_pack_keys(keys[by_key[starts[listed]]])],
-            "counts": [_pack(totals[listed])],
+            "keys": [_pack_keys(keys[listed])],
+            "counts": [_pack(counts[listed])],
         }
 
     return map_groups(ngrams, ["part"], add_up, "part int, keys binary, counts binary")
@@ -124,23 +158,61 @@ def count_table(ngrams: DataFrame, min_count: int = 1) -> DataFrame:
 
 def _join(ngrams: DataFrame, table: DataFrame) -> DataFrame:
     """Replace the counts of the n-grams with those of the table, or with 0 where it has none."""
-    schema = arrow_schema(_MATCHES)
 
     def merge(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        # A closing entry gives the keys beyond the table something to land on.
-        last_key, no_count = np.array([2**64 - 1], np.uint64), [0]
-        keys = np.concatenate([*map(_unpack_keys, listed["keys"].to_pylist()), last_key])
-        counts = np.concatenate([*map(_unpack, listed["counts"].to_pylist()), no_count])
-        answers = []
-        for packed in asked["keys"]:
-            wanted = _unpack_keys(packed.as_py())
-            places = np.searchsorted(keys, wanted)
-            answers.append(_pack(np.where(keys[places] == wanted, counts[places], 0)))
-        return pa.table({"block": asked["block"], "part": asked["part"], "counts": answers}, schema)
+        if not len(listed):
+            return _looked_up(asked, np.empty(0, np.uint64), np.empty(0, np.int64))
+        (part,) = listed.to_pylist()
+        return _looked_up(asked, _unpack_keys(part["keys"]), _unpack(part["counts"]))
 
     return ngrams.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(merge, _MATCHES)
 
 
+def _merged_block(parts: int, pool: pa.Table) -> Columns:
+    return _by_part(pool["pool"][0].as_py(), *_added_up(pool), parts)
+
+
+@dataclass(frozen=True)
+class Routing:
+    """How n-grams reach their partition: in ``rounds`` shuffles that each divide by ``fan_out``.
+
+    Cut into millions of partitions at once, a block would give rows of a single n-gram. So it is
+    cut coarsely first, and the like parts of a pool of blocks are merged into a block of their own
+    to be cut further. One round serves about 50 GB of text, and two serve 200 TB.
+    """
+
+    fan_out: int
+    rounds: int
+
+    @classmethod
+    def to(cls, parts: int) -> "Routing":
+        """Reach at least so many partitions in as few rounds as possible."""
+        rounds = max(math.ceil(math.log(parts, MAX_FAN_OUT)), 1)
+        return cls(math.ceil(parts ** (1 / rounds)), rounds)
+
+    def send(self, corpus: Corpus, order: int) -> Iterator[DataFrame]:
+        """Yield the n-grams of a corpus as each round delivers them."""
+        tasks = shuffle_partitions(corpus.blocks.sparkSession)
+        ngrams = corpus.ngrams(order, self.fan_out)
+        for done in range(1, self.rounds):
+            pool = F.pmod(F.xxhash64("block"), F.lit(self.fan_out ** (self.rounds - done)))
+            pooled = ngrams.withColumn("pool", pool).repartition(tasks, "part", "pool")
+            yield pooled
+            merge = partial(_merged_block, self.fan_out ** (done + 1))
+            ngrams = map_groups(pooled, ["part", "pool"], merge, _NGRAMS)
+        yield ngrams.repartition(tasks, "part")
+
+    def hand_back(self, matches: DataFrame, pooled: DataFrame) -> DataFrame:
+        """Turn the matches of merged blocks into those of the blocks that they were made from."""
+
+        def share_out(asked: pa.Table, found: pa.Table) -> pa.Table:
+            return _looked_up(asked, _added_up(asked)[0], _in_key_order(found))
+
+        origin = F.floor(F.col("part") / self.fan_out).cast("int")
+        returning = matches.withColumn("origin", origin).groupBy("origin", "block")
+        return pooled.groupBy("part", "pool").cogroup(returning).applyInArrow(share_out, _MATCHES)
+
+
 @dataclass(frozen=True)
 class _Scorer:
     order: int
@@ -150,11 +222,10 @@ class _Scorer:
 
     def _counts(self, words: Words, order: int, whole: np.ndarray, matches: pa.Table) -> np.ndarray:
         """Return the model's count of the n-gram that ends at each word, where that is whole."""
-        answers = matches.filter(pc.field("order") == order).sort_by("part")["counts"]
         counts = np.zeros(len(whole), np.int64)
         if whole.any():
             keys, numbers = np.unique(words.windows(order)[whole], return_inverse=True)
-            counts[whole] = np.concatenate(list(map(_unpack, answers.to_pylist())))[numbers]
+            counts[whole] = _in_key_order(matches.filter(pc.field("order") == order))[numbers]
             if self.leave_out_own:
                 in_doc = words.owners()[whole] * len(keys) + numbers
                 _, numbers, own = np.unique(in_doc, return_inverse=True, return_counts=True)
@@ -205,13 +276,15 @@ def score_documents(
     scored = Corpus.of(docs)
     counted = scored if held_out else Corpus.of(training)
     needed = math.ceil(max(scored.n_words, counted.n_words) / PARTITION_WORDS)
-    parts = max(needed, shuffle_partitions(docs.sparkSession))
+    routing = Routing.to(max(needed, shuffle_partitions(docs.sparkSession)))
 
     def matches(length: int) -> DataFrame:
-        ngrams = scored.ngrams(length, parts)
+        *on_the_way, ngrams = routing.send(scored, length)
+        *_, known = [ngrams] if held_out else routing.send(counted, length)
         # What occurs once is the scored document's own, so a held-out model needn't list it.
-        table = count_table(ngrams, 2) if held_out else count_table(counted.ngrams(length, parts))
-        return staged(_join(ngrams, table)).withColumn("order", F.lit(length))
+        joined = _join(ngrams, count_table(known, min_count=2 if held_out else 1))
+        returned = reduce(routing.hand_back, reversed(on_the_way), joined)
+        return staged(returned).withColumn("order", F.lit(length))
 
     found = reduce(DataFrame.union, map(matches, range(1, order + 1)))
     scorer, schema = _Scorer(order, backoff, counted.n_words, held_out), arrow_schema(_SCORES)

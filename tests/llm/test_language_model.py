@@ -64,5 +64,28 @@ def test_documents_are_scored_by_another_corpus(spark, training):
     assert_rows(scores.select("doc_id", "log10_score"), expected)
 
 
+@pytest.mark.parametrize("training", [None, ROWS[-20:]], ids=["held out", "other corpus"])
+def test_scores_are_the_same_after_three_rounds_of_routing(spark, monkeypatch, training):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(language_model, "PARTITION_WORDS", 1000)
+    monkeypatch.setattr(language_model, "MAX_FAN_OUT", 4)
+    counts = counted(training or ROWS, 2)
+
+    def expected(row: tuple) -> tuple:
+        own = counted([] if training else [row], 2)
+        return row[0], log_score(row[1], lambda gram: counts[gram] - own[gram], 2)
+
+    other = training and docs_of(spark, training)
+    scores = language_model.score_documents(docs_of(spark, ROWS), other, order=2)
+    assert_rows(scores.select("doc_id", "log10_score"), map(expected, ROWS))
+
+
+@pytest.mark.parametrize(("parts", "rounds"), [(1, 1), (4096, 1), (4097, 2), (10**7, 2), (10**9, 3)])
+def test_no_block_is_cut_too_finely_however_large_the_table(parts, rounds):
+    routing = language_model.Routing.to(parts)
+    assert routing.rounds == rounds
+    assert routing.fan_out <= language_model.MAX_FAN_OUT and routing.fan_out**rounds >= parts
+
+
 def test_no_documents(spark):
     assert language_model.score_documents(docs_of(spark, [])).isEmpty()
