@@ -8,10 +8,10 @@ in the middle of a document.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.ordering import random_key, with_offsets
+from clickstrata.llm.ordering import crowded_keys, random_key, with_offsets
 from clickstrata.llm.tasks import staged
 from clickstrata.llm.text import first_words, has_word, word_count
 from clickstrata.operators.joins import lookup
@@ -56,6 +56,7 @@ class Mix:
 
     docs: DataFrame
     placed: DataFrame
+    crowded: DataFrame
     seed: int
 
     def quotas(self) -> DataFrame:
@@ -87,9 +88,9 @@ class Mix:
         times = (F.col("epochs") + (key < cut["key"]).cast("int")).cast("int")
         whole = joined.where(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times)))
         # Equal rows share their key, and the cut holds the offset of the last of them.
-        equal_after = F.row_number().over(Window.partitionBy("source").orderBy("key")) - 1
-        wanted = F.col("rest") - (cut["offset"] - equal_after * cut["size"])
-        last = joined.where(key == cut["key"]).withColumn("words", _part_of(cut["size"], wanted))
+        equals = joined.where(key == cut["key"]).withColumn("size", cut["size"])
+        words = _part_of(cut["size"], F.col("rest") - (cut["offset"] - offset))
+        last = with_offsets(equals, self.crowded, ["source"]).withColumn("words", words)
         shortened = last.where(F.col("words") > 0).select(
             F.col("doc").withField("text", first_words(text, F.col("words"))),
             (F.col("epochs") + 1).cast("int"),
@@ -115,7 +116,9 @@ def plan_mix(
     if share < 0 or max_epochs <= 0:
         raise ValueError("share must not be negative, and max_epochs must be positive")
     size, key = word_count(F.col("text")).alias("size"), random_key(seed).alias("key")
-    ordered = with_offsets(docs.select("doc_id", "source", size, key), ["source"])
+    sized = staged(docs.select("doc_id", "source", size, key))
+    crowded = crowded_keys(sized)
+    ordered = with_offsets(sized, crowded, ["source"])
     weight = F.greatest(F.nanvl(F.sum("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     sources = staged(
         ordered.select("source", "size")
@@ -128,4 +131,4 @@ def plan_mix(
     budgets = _targets(sources, share, max_epochs).withColumns(
         {"epochs": F.call_function("div", budget, whole_source), "rest": budget % whole_source}
     )
-    return Mix(docs, lookup(ordered, staged(budgets), ["source"]), seed)
+    return Mix(docs, lookup(ordered, staged(budgets), ["source"]), crowded, seed)

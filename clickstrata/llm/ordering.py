@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrata.llm.tasks import staged
 from clickstrata.operators.joins import lookup
 from clickstrata.session import shuffle_partitions
 
+CELL = ("range", "crowds_passed", "lane")
+
 _RANGES_PER_PARTITION = 4
 
 
@@ -17,23 +19,52 @@ def random_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), "doc_id", "text")
 
 
-def _sum_before(groups: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(so_far) - F.col("size")
+def _range_bits(spark: SparkSession) -> int:
+    return (_RANGES_PER_PARTITION * shuffle_partitions(spark)).bit_length()
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("range", F.shiftright("key", 64 - _range_bits(rows.sparkSession)))
+
+
+def _sum_before(groups: Sequence[str], order: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*groups).orderBy(*map(F.asc_nulls_last, order))
+    return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+
+def crowded_keys(rows: DataFrame) -> DataFrame:
+    """List by ``range`` each ``key`` that alone would overfill it, with the lanes that it needs.
+
+    Only equal rows share a key. There can't be as many such keys as ranges, whatever the data.
+    """
+    range_rows = max(rows.count() >> _range_bits(rows.sparkSession), 1)
+    crowded = _with_range(rows.groupBy("key").count().where(F.col("count") > range_rows))
+    lanes = F.collect_list(F.struct("key", F.ceil(F.col("count") / range_rows)))
+    return staged(crowded.groupBy("range").agg(F.map_from_entries(lanes).alias("lanes")))
+
+
+def with_cells(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the columns of ``CELL``, which cut the order by ``key`` into evenly filled stretches.
+
+    Keys are uniform, so their leading bits make equally filled ranges without any sampling. A
+    crowded key parts its range, and its rows are dealt into lanes by the task that holds them.
+    """
+    key = F.col("key")
+    passed = F.array_size(F.filter(F.map_keys("lanes"), lambda other: other <= key))
+    lane = F.pmod(F.spark_partition_id(), F.try_element_at("lanes", key))
+    ranged = _with_range(rows).join(F.broadcast(crowded), "range", "left")
+    return ranged.withColumns({"crowds_passed": passed, "lane": lane}).drop("lanes")
 
 
-def with_offsets(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def with_offsets(rows: DataFrame, crowded: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``offset``, the total ``size`` of the rows of the group that come earlier by ``key``.
 
-    Keys are uniform, so their leading bits cut even the largest group into equally filled ranges
-    without any sampling. Each range is sorted and summed on its own, and only its total travels
-    on. The rows are computed and shuffled once.
+    Each cell is sorted and summed on its own, and only its total travels on, so that neither a
+    large group nor the ``crowded_keys`` load one task. The rows are computed and shuffled once.
     """
-    bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    ranges = [*groups, "range"]
-    ranged = rows.withColumn("range", F.shiftright("key", 64 - bits))
-    summed = staged(ranged.withColumn("offset", _sum_before(ranges, "key")))
-    totals = summed.groupBy(*ranges).agg(F.sum("size").alias("size"))
-    bases = staged(totals.select(*ranges, _sum_before(groups, "range").alias("base")))
-    placed = lookup(summed, bases, ranges)
+    cells = [*groups, *CELL]
+    summed = staged(with_cells(rows, crowded).withColumn("offset", _sum_before(cells, ["key"])))
+    totals = summed.groupBy(*cells).agg(F.sum("size").alias("size"))
+    bases = staged(totals.select(*cells, _sum_before(groups, CELL).alias("base")))
+    placed = lookup(summed, bases, cells)
     return placed.select(*rows.columns, (F.col("base") + F.col("offset")).alias("offset"))

@@ -7,6 +7,7 @@ trainer reads the files front to back, and resumes at any slot with one seek.
 """
 
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from clickstrata.llm import storage
 from clickstrata.llm.feistel import permute
-from clickstrata.llm.ordering import random_key, with_offsets
+from clickstrata.llm.ordering import crowded_keys, random_key, with_offsets
 from clickstrata.llm.tables import ids_and_texts
 from clickstrata.llm.tasks import Columns, arrow_schema, map_slices, staged
 from clickstrata.llm.tokenizer import Tokenizer
+from clickstrata.session import shuffle_partitions
 from clickstrata.sources import files
 from clickstrata.sources.scratch import working_tables
 
@@ -79,7 +81,8 @@ def _stream(docs: DataFrame, tokenizer: Tokenizer, key: int) -> DataFrame:
         }
 
     keyed = ids_and_texts(docs).withColumn("key", random_key(key))
-    return with_offsets(map_slices(keyed, encode, "doc_id long, key long, size long, ids binary"))
+    encoded = map_slices(keyed, encode, "doc_id long, key long, size long, ids binary")
+    return with_offsets(encoded, crowded_keys(keyed))
 
 
 def _pieces(stream: DataFrame, layout: Layout, shards: range) -> DataFrame:
@@ -111,7 +114,7 @@ def _pieces(stream: DataFrame, layout: Layout, shards: range) -> DataFrame:
 
 
 def _write(pieces: DataFrame, folder: str, layout: Layout, shards: range) -> DataFrame:
-    """Let one task stream each shard to its file, and return the pieces without their ids."""
+    """Let each task stream a range of shards to their files, and return the pieces without ids."""
     schema = arrow_schema(_INDEX_COLUMNS)
     padding = np.full(layout.sequence_length, layout.end_of_text, layout.dtype).tobytes()
 
@@ -128,7 +131,9 @@ def _write(pieces: DataFrame, folder: str, layout: Layout, shards: range) -> Dat
                 file.publish(shard_name(shard))
             yield pa.RecordBatch.from_pylist(written, schema)
 
-    ranges = pieces.repartitionById(len(shards), F.col("shard") - shards.start)
+    per_task = math.ceil(len(shards) / shuffle_partitions(pieces.sparkSession))
+    task = F.floor((F.col("shard") - shards.start) / per_task).cast("int")
+    ranges = pieces.repartitionById(math.ceil(len(shards) / per_task), task)
     return staged(ranges.sortWithinPartitions("slot", "position").mapInArrow(write, _INDEX_COLUMNS))
 
 
