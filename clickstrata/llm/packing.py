@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from clickstrata.llm.tasks import Columns, map_groups, map_slices, staged
 from clickstrata.llm.tokenizer import Tokenizer
+from clickstrata.session import shuffle_partitions
 
 SHARD_PIECES = 4096
 
+_STRIDE = 2**16
 _PIECE = "doc_id long, copy long, source string, cluster long, start long, tokens long"
 
 
@@ -103,11 +105,15 @@ def measure(docs: DataFrame, tokenizer: Tokenizer, cluster: Column | None = None
     return map_slices(rows, count, "doc_id long, source string, cluster long, size long")
 
 
-def _counting(rows: DataFrame, name: str, count: Column) -> DataFrame:
-    """Repeat each row with the numbers below ``count``, without one array of them all."""
-    step, first = 2**16, F.col("first")
-    strides = rows.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(step))))
-    numbers = F.sequence(first, F.least(first + step, count) - 1)
+def _strides(rows: DataFrame, count: Column) -> DataFrame:
+    """Repeat each row with the ``first`` number of each stride, so that no array holds them all."""
+    return rows.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_STRIDE))))
+
+
+def _numbered(strides: DataFrame, name: str, count: Column) -> DataFrame:
+    """Repeat each stride with its numbers below ``count``."""
+    first = F.col("first")
+    numbers = F.sequence(first, F.least(first + _STRIDE, count) - 1)
     return strides.withColumn(name, F.explode(numbers)).drop("first")
 
 
@@ -130,7 +136,11 @@ def pack(
     total = distinct.agg(F.sum(n_pieces * F.col("count"))).first()[0] or 1
     shards = F.lit(math.ceil(total / shard_pieces))
     start = F.col("piece") * capacity
-    pieces = _counting(_counting(distinct, "copy", F.col("count")), "piece", n_pieces).withColumns(
+    # The strides of a much repeated row are dealt out, or one task would number all its copies.
+    tasks = shuffle_partitions(items.sparkSession)
+    dealt = _strides(distinct, F.col("count")).repartition(tasks, *identity, "first")
+    copies = _numbered(dealt, "copy", F.col("count"))
+    pieces = _numbered(_strides(copies, n_pieces), "piece", n_pieces).withColumns(
         {
             "start": start,
             "tokens": F.least(size - start, F.lit(capacity)),
