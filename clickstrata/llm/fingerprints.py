@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickstrata.llm.tables import ids_and_texts
 from clickstrata.llm.tasks import Columns, arrow_schema, map_slices
 from clickstrata.llm.words import Words
+from clickstrata.session import shuffle_partitions
 
 IDENTITY_LANES = 16
 WORDING_LANES = 192
@@ -159,7 +160,8 @@ def source_fingerprints(docs: DataFrame) -> DataFrame:
     """Return one ``fingerprint`` of all paragraphs of each ``source``; null is a source too.
 
     It stays the same however documents are ordered, split or joined at line ends, and so shows
-    whether two copies of a corpus agree. Only one sum per source and slice is shuffled.
+    whether two copies of a corpus agree. Only one sum per source and slice is shuffled, and those
+    of a large source are added up by many tasks before they meet.
     """
     columns = "source string, fingerprint binary"
     schema = arrow_schema(columns)
@@ -174,10 +176,12 @@ def source_fingerprints(docs: DataFrame) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.RecordBatch.from_pylist([], schema)
         for batch in batches:
-            rows = pa.concat_batches([total, batch.cast(schema)])
+            rows = pa.concat_batches([total, batch.select(schema.names).cast(schema)])
             total = pa.record_batch(totals(rows["source"], _decoded(rows["fingerprint"])), schema)
         yield total
 
     texts = docs.select("source", "text")
     sums = map_slices(texts, lambda rows: totals(rows["source"], _of_texts(rows["text"])), columns)
-    return sums.groupBy("source").applyInArrow(add_up, columns)
+    salt = F.spark_partition_id() % shuffle_partitions(docs.sparkSession)
+    partial = sums.withColumn("salt", salt).groupBy("source", "salt").applyInArrow(add_up, columns)
+    return partial.groupBy("source").applyInArrow(add_up, columns)
