@@ -6,8 +6,9 @@ choice of so many symbols, with those left out. Every pair within the radius the
 a key, and only signatures that share one are ever compared.
 """
 
+import math
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from clickstrata.operators.joins import lookup
 
 TILE_SIGNATURES = 512
 
+# How often a pair that is only just alike enough may lie beyond the radius.
+MAX_MISS_CHANCE = 2e-4
+
 # So many signatures are compared with a whole tile in one step.
 _STRIP = 16
 
@@ -43,6 +47,19 @@ class MultiIndex:
         if self.chunks < 1 or not 0 <= self.errors < self.chunk_symbols:
             raise ValueError("there must be a chunk, and it needs more symbols than errors")
 
+    @classmethod
+    def covering(cls, percent: int) -> "MultiIndex":
+        """Shorten the chunks, and add some if need be, for sets that are only so much alike."""
+        chunk_symbols = min(max(120 // max(100 - percent, 1), 2), cls.chunk_symbols)
+        shapes = (cls(chunks, chunk_symbols) for chunks in count(cls.chunks))
+        return next(shape for shape in shapes if shape.miss_chance(percent) <= MAX_MISS_CHANCE)
+
+    def miss_chance(self, percent: int) -> float:
+        """Return how often the signatures of two sets so much alike lie beyond the radius."""
+        same, n = percent / 100, self.symbols
+        beyond = range(self.radius + 1, n + 1)
+        return sum(math.comb(n, k) * (1 - same) ** k * same ** (n - k) for k in beyond)
+
     @property
     def symbols(self) -> int:
         return self.chunks * self.chunk_symbols

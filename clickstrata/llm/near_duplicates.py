@@ -40,14 +40,21 @@ _BYTES_PER_NODE = 8192
 class Similarity:
     """Texts are linked if ``min_percent`` of all their shingles are common to both.
 
-    ``block_nodes`` bounds the work of one task and has no effect on the result.
+    Unless an ``index`` is given, one is chosen whose radius covers that share. ``block_nodes``
+    bounds the work of one task and has no effect on the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
-    index: MultiIndex = MultiIndex()
+    index: MultiIndex | None = None
     block_nodes: int = 512
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.block_nodes) < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError("sizes must be positive, and min_percent from 1 to 100")
+        if self.index is None:
+            object.__setattr__(self, "index", MultiIndex.covering(self.min_percent))
+
 
 def _row_key() -> Column:
     """Tell rows apart even where ids are null or repeated.

@@ -44,6 +44,19 @@ def test_signatures_estimate_the_similarity():
     assert abs(errors.mean()) < 0.01 and errors.std() < 1.15 * np.sqrt(0.8 * 0.2 / 144)
 
 
+@pytest.mark.parametrize("percent", [10, 50, 60, 70, 80, 100])
+def test_the_radius_follows_the_wanted_similarity(percent):
+    index, own = Similarity(min_percent=percent).index, 100 - percent
+    unions = np.random.default_rng(percent).integers(0, 2**63, (50, 200), np.uint64)
+    left, right = (
+        pa.array([row.tobytes() for row in minhash.signatures(sets, index.symbols, index.dtype)])
+        for sets in (unions[:, own:], unions[:, : 200 - own])
+    )
+    assert index.within_radius(left, right).diagonal().all()
+    assert (index.keys(left) == index.keys(right)).any(1).all()
+    assert (index == MultiIndex()) == (percent >= 80)
+
+
 @pytest.mark.parametrize("index", [MultiIndex(3, 4, 1, 16), MultiIndex(2, 5, 2, 8)], ids=str)
 def test_hamming_join_finds_exactly_the_pairs_within_the_radius(spark, index):
     symbols = np.random.default_rng(1).integers(0, 3, (90, index.symbols)).astype(index.dtype)
