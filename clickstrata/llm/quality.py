@@ -54,6 +54,7 @@ RULES = {
     "trailing_off": "100 * n_ellipsis_lines > 30 * n_lines",
     "unfinished_lines": "100 * n_finished_lines < 12 * n_lines",
     "abusive": "n_insults > 1 AND 200 * n_insults > n_words",
+    "any_insult": "n_insults > 0",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -100,7 +101,8 @@ STANDARD = Policy(
     ),
 )
 STRICT = Policy(3, fatal=(*STANDARD.fatal, *STANDARD.minor))
-POLICIES = (MINIMAL, STANDARD, STRICT)
+INOFFENSIVE = Policy(4, fatal=(*STANDARD.fatal, "any_insult"), minor=STANDARD.minor)
+POLICIES = (MINIMAL, STANDARD, STRICT, INOFFENSIVE)
 
 
 def _window(start: Column) -> list[Column]:
@@ -176,7 +178,11 @@ def build_ledger(docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -
     # A filter on the ledger can't be pushed through this generator. Otherwise the optimizer would
     # copy the measuring into it, once for each rule and once for each word.
     entry = F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
-    measured = split.select("carried.*", F.inline_outer(F.array(entry)))
+    return mark_failures(split.select("carried.*", F.inline_outer(F.array(entry))))
+
+
+def mark_failures(measured: DataFrame) -> DataFrame:
+    """Set ``failed_bits`` from the measurements. A stored ledger so catches up with new rules."""
     bits = [F.when(F.expr(RULES[name]), bit).otherwise(0) for name, bit in BITS.items()]
     return measured.withColumn("failed_bits", reduce(operator.add, bits).cast("long"))
 

@@ -26,10 +26,11 @@ WITH split AS (
                || '|pathetic|scum|stupid|trash|worthless)s?\b')) AS n_insults
     FROM split LEFT JOIN repeats USING (doc_id)
 ), tested AS (
-    SELECT * EXCLUDE (body), unnest(range(15)) AS bit, unnest([
+    SELECT * EXCLUDE (body), unnest(range(16)) AS bit, unnest([
         'too_short', 'repeated_phrases', 'many_symbols', 'few_letters', 'odd_word_length',
         'shouting', 'placeholder_text', 'broken_encoding', 'too_long', 'repeated_lines',
-        'many_digits', 'mostly_bullets', 'trailing_off', 'unfinished_lines', 'abusive'
+        'many_digits', 'mostly_bullets', 'trailing_off', 'unfinished_lines', 'abusive',
+        'any_insult'
     ]) AS rule, unnest([
         n_words < 50,
         100 * n_repeat_words > 50 * n_words,
@@ -45,13 +46,15 @@ WITH split AS (
         100 * len(regexp_extract_all(body, '(?m)^[ \t]*[-*•] ')) > 90 * n_lines,
         100 * len(regexp_extract_all(body, '(?m)(\.\.\.|…)[ \t\r]*$')) > 30 * n_lines,
         100 * len(regexp_extract_all(body, '(?m)[.!?"''”。！？][ \t\r]*$')) < 12 * n_lines,
-        n_insults > 1 AND 200 * n_insults > n_words
+        n_insults > 1 AND 200 * n_insults > n_words,
+        n_insults > 0
     ]) AS failed
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        bool_or(failed AND bit < 2) AS base_failed,
-       NOT bool_or(failed AND bit < 8) AND count_if(failed AND bit >= 8) <= 1 AS kept,
+       NOT bool_or(failed AND bit < 8)
+           AND count_if(failed AND bit BETWEEN 8 AND 14) <= 1 AS kept,
        2 AS policy_version,
        sum(failed::BIGINT << bit)::BIGINT AS failed_bits,
        coalesce(string_agg(rule, ',' ORDER BY bit) FILTER (failed), '') AS failed_rules

@@ -23,9 +23,14 @@ FAILING = {
     "trailing_off": GOOD.replace(".", "..."),
     "unfinished_lines": GOOD.replace(".", ""),
     "abusive": f"Stupid idiots, {GOOD}",
+    "any_insult": f"Idiots, {GOOD}",
 }
 TWO_MINOR = FAILING["abusive"].replace(".", "")
 ROWS = list(enumerate([*FAILING.values(), GOOD, TWO_MINOR]))
+FAILED = [
+    names.replace("abusive", "abusive,any_insult")
+    for names in [*FAILING, "", "unfinished_lines,abusive"]
+]
 
 
 @pytest.fixture(scope="module")
@@ -43,25 +48,30 @@ def test_verdicts_are_as_stated(spark, request, tables):
 def test_each_rule_sets_its_own_bit(ledger):
     assert list(FAILING) == list(quality.RULES)
     named = ledger.select("doc_id", quality.rule_names(ledger.failed_bits))
-    assert_rows(named, enumerate([*FAILING, "", "unfinished_lines,abusive"]))
+    assert_rows(named, enumerate(FAILED))
+
+
+def test_a_stored_ledger_catches_up_with_new_rules(ledger):
+    older = ledger.withColumn("failed_bits", ledger.failed_bits % quality.BITS["any_insult"])
+    assert_rows(quality.mark_failures(older), ledger)
 
 
 def test_policies_are_compared_from_the_bits_alone(ledger):
     compared = quality.compare_policies(ledger.select("failed_bits", "n_words"))
     counts = compared.select("policy_version", "kept_docs", "gained_docs", "lost_docs")
-    assert_rows(counts, [(1, 15, 7, 0), (2, 8, 0, 0), (3, 1, 0, 7)])
+    assert_rows(counts, [(1, 16, 7, 0), (2, 9, 0, 0), (3, 2, 0, 7), (4, 7, 0, 2)])
 
 
 def test_ablations_equal_judging_without_the_rule(ledger):
     policy = quality.STANDARD
-    failures = [*({name} for name in FAILING), set(), {"abusive", "unfinished_lines"}]
+    failures = [set(names.split(",")) & {*policy.fatal, *policy.minor} for names in FAILED]
 
     def kept(without: set) -> int:
         left = [failed - without for failed in failures]
         return sum(not failed & {*policy.fatal} and len(failed) <= 1 for failed in left)
 
     expected = [
-        (rule, sum(rule in failed for failed in failures), kept({rule}) - kept(set()))
+        (rule, sum(rule in names for names in FAILED), kept({rule}) - kept(set()))
         for rule in quality.RULES
     ]
     assert_rows(quality.ablations(ledger).select("rule", "failed_docs", "rescued_docs"), expected)
