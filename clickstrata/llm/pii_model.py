@@ -4,7 +4,8 @@ MLlib fits the trees. They are then kept as plain arrays, so that a task can jud
 of a text while it holds that text, and nothing needs to be shuffled.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,20 @@ class Detector:
         """Return how often candidates like these were personal among the held-out ones."""
         return np.interp(self.forest.margins(rows), *self.curve)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the detector to a new JSON file, so that later runs redact exactly alike."""
+        content = json.dumps(asdict(self), default=np.ndarray.tolist)
+        files.write_text(spark, path, content, overwrite=False)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Detector":
+        """Read a detector that ``save`` has written."""
+        saved = json.loads(files.read_text(spark, path))
+        depth = saved["forest"].pop("depth")
+        nodes = {name: np.array(values) for name, values in saved["forest"].items()}
+        curve = tuple(map(np.array, saved["curve"]))
+        return cls(Forest(**nodes, depth=depth), curve, saved["thresholds"])
+
 
 def _labelled_candidates(rows: pa.RecordBatch) -> Columns:
     found = {"text_hash": [], "number": [], "kind": [], "features": [], "label": []}

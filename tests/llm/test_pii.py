@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from clickstrata.llm import pii, queries
 from clickstrata.llm.pii_candidates import BASE_KINDS, certain_spans
 from clickstrata.llm.pii_examples import made_up_examples
-from clickstrata.llm.pii_model import fit_detector, general_detector
+from clickstrata.llm.pii_model import Detector, fit_detector, general_detector
 from clickstrata.llm.tables import documents
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD, docs_of
@@ -97,6 +97,13 @@ def test_redaction_changes_personal_data_and_nothing_else(spark, detector):
     assert_rows(redacted.select("doc_id", "text"), expected)
 
 
+def test_a_saved_detector_redacts_alike(spark, detector, tmp_path):
+    detector.save(spark, f"{tmp_path}/detector.json")
+    loaded = Detector.load(spark, f"{tmp_path}/detector.json")
+    examples = made_up_examples(spark, 200, first_seed=10**6).select("text")
+    assert_rows(pii.redact(examples, loaded), pii.redact(examples, detector))
+
+
 def test_odd_and_huge_texts_give_one_row_each(spark, detector):
     rows = [*ODD, *enumerate(HUGE, 100)]
     found = pii.find_personal_data(docs_of(spark, rows), detector).collect()
