@@ -16,8 +16,8 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How GPT-2 splits a text before it merges bytes. The group is matched without backtracking.
 _SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
-# A space before anything but white space always starts a token, whatever precedes it. Texts can thus
-# be cut there into words, and such words be joined in any order, without changing their tokens.
+# A space before anything but white space always starts a token, whatever precedes it. Texts can
+# thus be cut there into words, and such words be joined in any order, with the same tokens.
 _WORD_START = r"^ [^\x00-\x20\x{85}\p{Z}]"
 
 # The bytes with which white space can begin in UTF-8.

@@ -80,7 +80,7 @@ def test_scores_are_the_same_after_three_rounds_of_routing(spark, monkeypatch, t
     assert_rows(scores.select("doc_id", "log10_score"), map(expected, ROWS))
 
 
-@pytest.mark.parametrize(("parts", "rounds"), [(1, 1), (4096, 1), (4097, 2), (10**7, 2), (10**9, 3)])
+@pytest.mark.parametrize("parts, rounds", [(1, 1), (4096, 1), (4097, 2), (10**7, 2), (10**9, 3)])
 def test_no_block_is_cut_too_finely_however_large_the_table(parts, rounds):
     routing = language_model.Routing.to(parts)
     assert routing.rounds == rounds
