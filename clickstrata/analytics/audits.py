@@ -13,7 +13,7 @@ from clickstrata.operators.joins import lookup
 from clickstrata.operators.quantiles import order_statistics, percentile_rank
 from clickstrata.operators.sessions import sessionize
 from clickstrata.schema import PURCHASE
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # Unlike the mean of the middle two, this is always a price that was really asked.
 _LOWER_MEDIAN = percentile_rank(50)
@@ -60,6 +60,7 @@ def _folded(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFKC", name).casefold().strip())
 
 
+@keeps_only_result
 def brand_spellings(events: DataFrame) -> DataFrame:
     """Map each stray spelling of a brand to the usual one, with the revenue that it splits off.
 

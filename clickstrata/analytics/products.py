@@ -11,7 +11,7 @@ from clickstrata.operators.calendar import week_before
 from clickstrata.operators.ordered import with_neighbours
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.schema import SESSION_KEY, VIEW
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 
 def product_views(events: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def _merged_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@keeps_only_result
 def price_history(events: DataFrame) -> DataFrame:
     """Return the periods in which each product kept one price, without gaps or overlaps.
 

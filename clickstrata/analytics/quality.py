@@ -13,7 +13,7 @@ from clickstrata.functions.utc import HOUR, day_of, period_start
 from clickstrata.operators.cleaning import NullPolicy, drop_null_keys, fill_unknown, type_events
 from clickstrata.operators.quantiles import order_statistics, percentile_rank
 from clickstrata.schema import EVENT_COLUMNS, FUNNEL_TYPES, KEY_COLUMNS, LATENESS_SECONDS
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # The columns that every silver row must have.
 REQUIRED_IN_SILVER = ("event_time", "event_type", "user_id", "session_id")
@@ -134,6 +134,7 @@ def reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def message_delays(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Report by hour of arrival how late and how broken messages are, with exact percentiles."""
     micros = F.unix_micros("received_at") - F.unix_micros(parse_time(F.col("fields.event_time")))

@@ -11,7 +11,7 @@ from clickstrata.operators.quantiles import exact_median
 from clickstrata.operators.ranking import top_k
 from clickstrata.operators.sessions import Sessionizer, opens_session
 from clickstrata.schema import FUNNEL_TYPES, PURCHASE, SESSION_KEY
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 
 def _duration() -> Column:
@@ -45,6 +45,7 @@ def summary(events: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def daily_metrics(events: DataFrame) -> DataFrame:
     """Return visits, bounce rate, conversion and visit length by the day on which visits start."""
     second = F.unix_seconds("event_time")

@@ -10,7 +10,7 @@ from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_running
 from clickstrata.operators.quantiles import order_statistics, percentile_rank
 from clickstrata.schema import PURCHASE
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # The lengths, in days, of the periods over which active users are counted.
 ACTIVITY_SPANS = (1, 7, 30)
@@ -19,6 +19,7 @@ ACTIVITY_SPANS = (1, 7, 30)
 CRAWLER_DAILY_EVENTS = 50
 
 
+@keeps_only_result
 def rfm_scores(events: DataFrame) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend.
 
@@ -57,6 +58,7 @@ def rfm_scores(events: DataFrame) -> DataFrame:
     return buyers.withColumns({name: score(name) for name in merits})
 
 
+@keeps_only_result
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """Follow the users first seen in each week through every later week, idle ones included."""
 

@@ -11,7 +11,7 @@ from clickstrata.functions.utc import HOUR, WEEK, period_number
 from clickstrata.models.holdout import Holdout
 from clickstrata.operators.joins import lookup
 from clickstrata.schema import CART, PURCHASE, VIEW
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import keeps_only_result, materialize
 
 # In a forecast, each week counts this much of the week after it.
 WEEKLY_DECAY = 0.85
@@ -39,6 +39,7 @@ def _weekly_pattern(weighted_by_hour: dict[int, float], history_days: int) -> li
     return [level * share for level in levels for share in hour_shares]
 
 
+@keeps_only_result
 def sales_forecast(events: DataFrame) -> DataFrame:
     """Forecast each department's hourly purchases in the last seven days from the days before.
 
