@@ -5,18 +5,30 @@ matrix of which product is viewed next to which captures the same contexts (Levy
 2014), and alternating least squares keeps the vectors spread over the cluster.
 """
 
+import itertools
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstrata.models.cells import CELL_NODES, closer_pairs, with_cells
 from clickstrata.models.networks import browse_edges, viewed_nodes
 from clickstrata.operators.graph import undirected
+from clickstrata.operators.joins import lookup
 from clickstrata.operators.ordered import with_neighbours_in_chunks, with_position
 from clickstrata.operators.ranking import top_k_per_group
 from clickstrata.sources.scratch import Snapshots, keeps_only_result, materialize
 
 DIMENSIONS = 16
 
+# The fields of a link in a node's list. The distance is the negated similarity, so that links sort
+# closest first, and ``found`` is the number of the pass that found the link.
+_LINK = ["distance", "dst", "dst_cell", "found"]
+
+# While fewer than this share of the lists change, only those are written, and only the nodes around
+# them are sent to their cells. The many late passes thus move next to nothing.
+_FEW_CHANGES = 0.1
+
 
 def _dot(left: str, right: str, dimensions: int) -> Column:
     """Spell out a dot product, which Spark compiles, unlike a loop over the arrays."""
@@ -68,38 +80,124 @@ def _random_links(vectors: DataFrame, count: int) -> DataFrame:
     return linked.select("node", "next.node").toDF("src", "dst")
 
 
+def _first_lists(placed: DataFrame, seeds: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Give each node its k closest seed pairs as ``links``. A pair is compared once for both."""
+    ends = F.least("src", "dst").alias("node"), F.greatest("src", "dst").alias("dst")
+    distance = -_dot("vector", "dst_vector", dimensions)
+    there, back = ["node", "cell", "dst", "dst_cell"], ["dst", "dst_cell", "node", "cell"]
+    turned = F.struct(*(F.col(old).alias(new) for old, new in zip(back, there, strict=True)))
+    compared = (
+        seeds.where("src != dst")
+        .select(*ends)
+        .distinct()
+        .join(placed, "node")
+        .join(placed.toDF("dst", "dst_vector", "dst_cell"), "dst")
+        .select(*there, distance.alias("distance"))
+        .select("distance", F.inline(F.array(F.struct(*there), turned)))
+    )
+    closest = top_k_per_group(compared, ["node"], ["distance", "dst"], k)
+    links = F.sort_array(F.collect_list(F.struct(*_LINK))).alias("links")
+    return closest.withColumn("found", F.lit(0)).groupBy("node", "cell").agg(links)
+
+
+def _visits(lists: DataFrame, changed: DataFrame | None, k: int) -> DataFrame:
+    """List as ``hosts`` the cells that need a node, to work on the changed nodes or else on all."""
+
+    def links(rows: DataFrame) -> DataFrame:
+        return rows.select("node", "cell", F.inline("links"))
+
+    if changed is None:
+        vias = lists
+        listed = listing = links(lists).where("cell != dst_cell")
+    else:
+        vias = lists.join(changed, "node", "semi")
+        listed, listing = links(vias), lookup(links(lists), changed.toDF("dst"), ["dst"], "semi")
+    closest = top_k_per_group(listing, ["dst"], ["distance", "node"], k)
+    return (
+        vias.select("node", "cell")
+        .union(listed.select("dst", "cell"))
+        .union(closest.select("node", "dst_cell"))
+        .groupBy("node")
+        .agg(F.collect_set("cell").alias("hosts"))
+    )
+
+
+def _offers(
+    placed: DataFrame, lists: DataFrame, visits: DataFrame, cells: int, k: int, turn: int
+) -> DataFrame:
+    """Make one pass in the cells, and return the links that are ``offered`` to each node."""
+    summaries = lists.select(
+        "node",
+        F.col("links.dst").alias("listed"),
+        F.transform("links.found", lambda found: found == turn - 1).alias("new"),
+        (-F.element_at("links.distance", -1)).alias("floor"),
+    )
+    pair = lists.select("node", F.inline("links")).drop("found").schema.simpleString()
+    return (
+        placed.join(visits, "node")
+        .join(summaries.join(visits, "node", "semi"), "node")
+        .withColumn("host", F.explode("hosts"))
+        .drop("hosts")
+        .repartitionById(cells, "host")
+        .groupBy("host")
+        .applyInArrow(lambda rows: closer_pairs(rows, k), pair)
+        .withColumn("found", F.lit(turn))
+        .groupBy("node")
+        .agg(F.slice(F.sort_array(F.collect_set(F.struct(*_LINK))), 1, k).alias("offered"))
+    )
+
+
+def _improved(lists: DataFrame, offers: DataFrame, k: int, how: str) -> DataFrame:
+    """Keep the k closest of each node's listed and offered links."""
+    # One array for each field takes less room in a shuffle than an array of structs.
+    fields = lists.select("node", "cell", *(F.col("links")[name].alias(name) for name in _LINK))
+    links = F.arrays_zip(*_LINK)
+    merged = F.slice(F.sort_array(F.concat("offered", links)), 1, k)
+    joined = fields.join(offers, "node", how)
+    return joined.select("node", "cell", F.coalesce(merged, links).alias("links"))
+
+
 def nearest_neighbours(
-    vectors: DataFrame, hints: DataFrame, k: int, dimensions: int = DIMENSIONS
+    vectors: DataFrame,
+    hints: DataFrame,
+    k: int,
+    dimensions: int = DIMENSIONS,
+    cell_nodes: int = CELL_NODES,
 ) -> DataFrame:
     """Find about the k nodes with the highest cosine to each node, without comparing all pairs.
 
     The search starts from hinted and random pairs. Each pass lets the nodes that a node lists, and
-    the k closest that list it, meet, until no list changes (NN-descent; Dong et al., 2011).
+    the k closest that list it, meet, until no list changes (NN-descent; Dong et al., 2011). They
+    meet in that node's cell, which only the pairs that improve a list leave again.
     """
-    closest = [F.desc("similarity"), "dst"]
-
-    def best(pairs: DataFrame) -> DataFrame:
-        distinct = pairs.where("src != dst").groupBy("src", "dst").agg(F.min("new").alias("new"))
-        similarity = _dot("src_vector", "dst_vector", dimensions).alias("similarity")
-        compared = (
-            distinct.join(vectors.toDF("src", "src_vector"), "src")
-            .join(vectors.toDF("dst", "dst_vector"), "dst")
-            .select("src", "dst", similarity, "new")
-        )
-        return top_k_per_group(compared, ["src"], closest, k)
-
-    snapshots, new = Snapshots(), F.lit(True).alias("new")
+    nodes = vectors.count()
+    placed, cells = with_cells(vectors.toDF("node", "vector"), nodes, cell_nodes)
+    placed = materialize(placed)
+    states, patches, routes, proposals = Snapshots(), Snapshots(), Snapshots(), Snapshots()
     seeds = hints.union(_random_links(vectors, k))
-    nearest = snapshots.advance(best(seeds.union(seeds.select("dst", "src")).select("*", new)))
-    while not nearest.where("new").isEmpty():
-        listed = nearest.select("src", "dst", "similarity", "new")
-        turned = listed.toDF("dst", "src", "similarity", "new")
-        listing = top_k_per_group(turned, ["src"], closest, k)
-        around = listed.unionByName(listing.drop("place")).select("src", "dst", "new").distinct()
-        met = around.toDF("via", "src", "one").join(around.toDF("via", "dst", "other"), "via")
-        untried = met.where("one OR other").select("src", "dst", new)
-        nearest = snapshots.advance(best(untried.union(nearest.select("src", "dst", F.lit(False)))))
-    return nearest.drop("new")
+    lists = stored = states.advance(_first_lists(placed, seeds, k, dimensions))
+    patch, patched, changed = stored.limit(0), 0, None
+    for turn in itertools.count(1):
+        visits = routes.advance(_visits(lists, changed, k))
+        offers = proposals.advance(_offers(placed, lists, visits, cells, k, turn))
+        if not (improvable := offers.count()):
+            break
+        patched += improvable
+        if patched < _FEW_CHANGES * nodes:
+            recent = patch.join(offers, "node", "anti").union(_improved(lists, offers, k, "inner"))
+            patch = patches.advance(recent.hint("rebalance"))
+            lists = stored.join(patch, "node", "anti").union(patch)
+        else:
+            lists = stored = states.advance(_improved(lists, offers, k, "left"))
+            patch, patched = stored.limit(0), 0
+        ends = F.explode(F.array_append("offered.dst", F.col("node"))).alias("node")
+        changed = offers.select(ends) if improvable < _FEW_CHANGES * nodes else None
+    return lists.select(F.col("node").alias("src"), F.posexplode("links")).select(
+        "src",
+        (F.col("pos") + 1).alias("place"),
+        "col.dst",
+        (-F.col("col.distance")).alias("similarity"),
+    )
 
 
 def product_vectors(events: DataFrame) -> DataFrame:
