@@ -43,6 +43,18 @@ class Sessionizer:
         """
         return self.look_up(events, self.number(self.slots(events), standing))
 
+    def assign_by_walk(self, events: DataFrame) -> DataFrame:
+        """Do what ``assign`` does by walking through each user's events, which must have a time.
+
+        Events that are partitioned by user need no shuffle for it, but a user must fit one task.
+        """
+        in_order = Window.partitionBy(self.user).orderBy(self.time)
+        opens = opens_session(F.lag(self.time).over(in_order), F.col(self.time), self.gap_seconds)
+        numbered = events.withColumn("_opens", opens).withColumn(
+            "session_no", F.count_if("_opens").over(in_order)
+        )
+        return numbered.select(*events.columns, self.session_id())
+
     def standing(self, earlier: DataFrame) -> DataFrame:
         """Reduce events that have sessions to each user's last time and number of sessions."""
         return earlier.groupBy(self.user).agg(

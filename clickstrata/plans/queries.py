@@ -31,9 +31,9 @@ def _lake(spark: SparkSession) -> Lake:
 
 
 @contextmanager
-def _csv_export(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, bool]]:
+def _csv_export(spark: SparkSession, data_dir: str, **options: str) -> Iterator[tuple[str, bool]]:
     with temporary_folder(spark, "export") as path:
-        yield path, exports.write_export(load(spark, data_dir, "raw_events"), path)
+        yield path, exports.write_export(load(spark, data_dir, "raw_events"), path, **options)
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> PartitionedTable:
@@ -97,7 +97,7 @@ def silver_variant_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     Both variants first run once unrecorded, so that neither pays for warming up the JVM.
     """
     rehearsal, lake = _lake(spark), _lake(spark)
-    with _csv_export(spark, data_dir) as (bronze, multiline):
+    with _csv_export(spark, data_dir, **exports.COMPRESSED) as (bronze, multiline):
         for record in (rehearsal.history, lake.history):
             paths = bronze, lake.silver, record
             build_silver(spark, *paths, BASELINE, multiline=multiline)

@@ -15,6 +15,8 @@ from clickstrata.operators.cleaning import (
     fill_unknown,
     type_events,
 )
+from clickstrata.operators.joins import lookup
+from clickstrata.operators.ordered import LARGE_GROUP_ROWS
 from clickstrata.operators.sessions import Sessionizer, sessionize
 from clickstrata.plans.stopwatch import Stopwatch
 from clickstrata.session import cached
@@ -22,7 +24,7 @@ from clickstrata.sources import files
 from clickstrata.sources.exports import read_bronze
 from clickstrata.sources.history import BASELINE
 from clickstrata.sources.partitioned import silver_table
-from clickstrata.sources.scratch import working_tables
+from clickstrata.sources.scratch import materialize, working_tables
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +37,32 @@ def with_load_columns(events: DataFrame, loaded_at: datetime | None = None) -> D
     return events.withColumns({"ingestion_ts": load_time, "event_date": day_of("event_time")})
 
 
+def _distinct_with_sessions(events: DataFrame) -> DataFrame:
+    """Drop repeats and add sessions. Copies share their user, so one shuffle by user serves both.
+
+    Only users with too many events for one task take a shuffle for each of the two steps.
+    """
+    user = ["user_id"]
+    busy = materialize(events.groupBy(user).count().where(F.col("count") > LARGE_GROUP_ROWS))
+
+    def walked(rows: DataFrame) -> DataFrame:
+        return Sessionizer().assign_by_walk(drop_repeats(rows.repartition(*user)))
+
+    if busy.isEmpty():
+        return walked(events)
+    ordinary = walked(lookup(events, busy, user, "left_anti"))
+    return ordinary.union(sessionize(drop_repeats(lookup(events, busy, user, "left_semi"))))
+
+
 def _refine(keyed: DataFrame, policy: NullPolicy, one_shuffle: bool = False) -> DataFrame:
     filled = fill_unknown(policy.apply(keyed))
     if one_shuffle:
         return with_load_columns(Sessionizer().assign_distinct(filled))
-    return with_load_columns(sessionize(drop_repeats(filled)))
+    return with_load_columns(_distinct_with_sessions(filled))
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
-    """Turn raw text events into silver rows. Choosing the price policy takes one pass at once."""
+    """Turn raw text events into silver rows. Prices and users' events are counted at once."""
     keyed = drop_null_keys(type_events(bronze))
     return _refine(keyed, NullPolicy.measure(keyed))
 

@@ -8,10 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickstrata.models import embeddings
-from tests.builders import table
-from tests.compare import rows_of
+from clickstrata.operators.ordered import LARGE_GROUP_ROWS
+from clickstrata.plans import queries
+from clickstrata.plans.silver import build_silver, to_silver
+from tests.builders import export, fields, raw, table
+from tests.compare import assert_rows, rows_of
 
 PAIRS = "src bigint, dst bigint"
 
@@ -95,3 +99,32 @@ def test_small_cells_and_equal_vectors_change_no_neighbour(spark):
     seeds = {*hints, *rows_of(embeddings._random_links(vectors, 4).dropna())}
     found = embeddings.nearest_neighbours(vectors, table(spark, PAIRS, hints), 4, 4, cell_nodes=40)
     assert sorted(rows_of(found)) == descended(points, seeds, 4)
+
+
+def test_the_plain_silver_build_shuffles_events_twice(spark, tmp_path, shuffled_rows):
+    events = [fields(second, user_id=str(user)) for user in range(20) for second in range(100)]
+    bronze = export(tmp_path / "bronze.csv", *events)
+    build_silver(spark, bronze, f"{tmp_path}/silver", f"{tmp_path}/timings")
+    assert spark.read.parquet(f"{tmp_path}/silver").count() == len(events)
+    assert shuffled_rows() < 2.2 * len(events)
+
+
+def test_busy_and_ordinary_users_get_the_same_sessions(spark):
+    events = raw(spark, *(fields(time, user_id=user) for user in "12" for time in (0, 1800, 3601)))
+    copies = F.sequence(F.lit(1), F.when(F.col("user_id") == "1", LARGE_GROUP_ROWS).otherwise(2))
+    silver = to_silver(events.withColumn("copy", F.explode(copies)).drop("copy"))
+    expected = [(f"{user}_{number}",) for user in "12" for number in (1, 1, 2)]
+    assert_rows(silver.select("session_id"), expected)
+
+
+def test_the_benchmark_builds_four_times_from_a_compressed_export(spark, tmp_path, monkeypatch):
+    raw(spark, fields()).write.parquet(f"{tmp_path}/raw_events.parquet")
+    suffixes = []
+
+    def build(spark, bronze, *args, **kwargs):
+        suffixes.append({Path(file).suffix for file in spark.read.text(bronze).inputFiles()})
+        assert build_silver(spark, bronze, *args, **kwargs).rows == 1
+
+    monkeypatch.setattr(queries, "build_silver", build)
+    queries.silver_variant_benchmark(spark, str(tmp_path))
+    assert suffixes == [{".gz"}] * 4
