@@ -4,16 +4,23 @@ No node's neighbours are ever gathered in one row or window, so a hub costs no m
 edges. Each iteration continues from a written table, and so survives lost executors.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.measures import sums
 from clickstrata.operators.joins import lookup, tiled_join
+from clickstrata.session import cached
 from clickstrata.sources.scratch import Snapshots, materialize
 
 # PageRank takes this many steps in one Spark query before it writes and checks its scores.
 _STEPS_PER_QUERY = 8
 
+# A task of PageRank holds about this many links at most, and a hub's are cut into such pieces.
+_TASK_LINKS = 4_000_000
+_PIECE_LINKS = 10_000
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Return every edge in both directions, with the weights of the two directions added."""
@@ -30,32 +37,56 @@ def pagerank(
     mass = 1 + damping * inflow and needs no global sum. Between queries the masses are rescaled so
     that as much jumps as lands, which removes the slowest part of the error. The iteration stops
     when a query changes no mass by more than ``tolerance`` of itself.
+
+    The links are shuffled once and stay on the executors, in few and large partitions. A step
+    moves only the masses, and one sum for each receiver and partition.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
     mass, out_weight = F.col("mass"), F.col("out_weight")
-    leaving = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
-    snapshots = Snapshots()
-    state = snapshots.advance(nodes.join(leaving, "node", "left").fillna(0, ["out_weight"]))
-    # A link to itself that carries nothing keeps a node without inflow in every step's result.
-    links = materialize(
-        edges.join(state, F.col("src") == F.col("node"))
-        .select("node", "dst", (damping * F.col("weight") / out_weight).alias("share"))
-        .union(state.select("node", "node", F.lit(0.0)))
+    leaving = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / _PIECE_LINKS).alias("pieces")
     )
-    receiver, received = F.col("dst").alias("node"), 1 + F.sum(mass * F.col("share"))
+    dead_end = {"out_weight": 0, "pieces": 1}
+    senders = materialize(nodes.join(leaving, "node", "left").fillna(dead_end))
+    piece = F.pmod(F.xxhash64("dst"), "pieces").alias("piece")
+    share = (damping * F.col("weight") / out_weight).alias("share")
+    # A link to itself that carries nothing keeps a node without inflow in every step's result,
+    # and tells the next step how many pieces need its mass.
+    links = (
+        edges.join(senders, F.col("src") == F.col("node"))
+        .select("node", piece, "dst", share, F.lit(0).alias("pieces"))
+        .union(senders.select("node", F.lit(0), "node", F.lit(0.0), "pieces"))
+    )
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((edges.count() + senders.count()) / _TASK_LINKS))
+    links = links.repartition(tasks, "node", "piece")
     jumping = F.sum(F.when(out_weight > 0, (1 - damping) * mass).otherwise(mass))
 
-    state, change = state.withColumn("mass", F.lit(1 / (1 - damping))), float("inf")
-    while change and change > tolerance:
-        moved = state
-        for _ in range(_STEPS_PER_QUERY):
-            moved = lookup(links, moved, ["node"]).groupBy(receiver).agg(received.alias("mass"))
-        state = snapshots.advance(state.withColumnRenamed("mass", "before").join(moved, "node"))
-        change, balance = state.agg(
-            F.max(F.abs(F.col("before") / mass - 1)), F.count("*") / jumping
-        ).first()
-        state = state.drop("before").withColumn("mass", mass * balance)
+    def step(masses: DataFrame) -> DataFrame:
+        each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+        sent = masses.select("node", each_piece, mass).hint("shuffle_hash")
+        return (
+            links.join(sent, ["node", "piece"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg((1 + F.sum(mass * F.col("share"))).alias("mass"), F.max("pieces").alias("pieces"))
+        )
+
+    snapshots = Snapshots()
+    state, change = senders.withColumn("mass", F.lit(1 / (1 - damping))), float("inf")
+    with cached(links):
+        # Spark relies on the partitioning of a cache only once that is filled.
+        links.count()
+        while change and change > tolerance:
+            moved = state
+            for _ in range(_STEPS_PER_QUERY):
+                moved = step(moved)
+            before = state.select("node", out_weight, mass.alias("before"))
+            state = snapshots.advance(before.join(moved, "node"))
+            change, balance = state.agg(
+                F.max(F.abs(F.col("before") / mass - 1)), F.count("*") / jumping
+            ).first()
+            state = state.drop("before").withColumn("mass", mass * balance)
     return state.select("node", out_weight, (mass / state.agg(F.sum(mass)).scalar()).alias("score"))
 
 

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstrata.models import embeddings
+from clickstrata.operators import graph
 from clickstrata.operators.ordered import LARGE_GROUP_ROWS
 from clickstrata.plans import queries
 from clickstrata.plans.silver import build_silver, to_silver
+from clickstrata.session import settings
 from tests.builders import export, fields, raw, table
 from tests.compare import assert_rows, rows_of
 
@@ -128,3 +130,24 @@ def test_the_benchmark_builds_four_times_from_a_compressed_export(spark, tmp_pat
     monkeypatch.setattr(queries, "build_silver", build)
     queries.silver_variant_benchmark(spark, str(tmp_path))
     assert suffixes == [{".gz"}] * 4
+
+
+def test_pagerank_does_not_shuffle_its_links_in_every_step(spark, shuffled_rows):
+    nodes = spark.range(100).toDF("node")
+    edges = nodes.toDF("src").crossJoin(nodes.toDF("dst")).withColumn("weight", F.lit(1))
+    wide = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, wide):
+        scores = [row.score for row in graph.pagerank(nodes, edges).collect()]
+    assert scores == pytest.approx([0.01] * 100)
+    assert shuffled_rows() < 1.6 * 100 * 100
+
+
+def test_a_hub_with_many_links_passes_its_score_to_all(spark):
+    leaves = 25_000
+    edges = spark.range(1, leaves + 1).selectExpr("0L AS src", "id AS dst", "1L AS weight")
+    hub, *others = sorted(rows_of(graph.pagerank(spark.range(leaves + 1).toDF("node"), edges)))
+    gains = [score / hub[-1] - 1 for *_, score in others]
+    assert gains == pytest.approx([0.85 / leaves] * leaves)
